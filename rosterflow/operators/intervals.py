@@ -1,0 +1,86 @@
+"""Range and interval lookups on integer coordinates, without pairwise joins.
+
+Spark has no native range join.  Here each integer range is split into
+its canonical dyadic blocks (at most two per level) and each point is
+mapped to the blocks that contain it (one per level).  Aggregates are
+combined per block before the join, so the join meets every point with at
+most one pre-aggregated row per level: the work is linear in
+``rows x levels`` whatever the overlap, and no group of pairs is ever
+materialised.  All of it is built-in expressions, aggregates and
+equi-joins, so Catalyst and adaptive execution plan it (including skew
+splitting on popular high-level blocks).
+
+Coordinates must lie in ``[0, 2**levels)``.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Timestamps in microseconds since 1900 stay below 2**53 until the year 2185.
+DEFAULT_LEVELS = 53
+
+
+def _blocks_expr(lo: str, hi: str, levels: int) -> str:
+    l_j = f"shiftright({lo} + (shiftleft(1L, j) - 1L), j)"
+    r_j = f"shiftright({hi} + 1L, j)"
+    return (
+        f"filter(flatten(transform(sequence(0, {levels}), j -> array("
+        f"IF({l_j} < {r_j} AND {l_j} % 2 = 1, named_struct('lvl', j, 'idx', {l_j}), NULL), "
+        f"IF({l_j} < {r_j} AND {r_j} % 2 = 1, named_struct('lvl', j, 'idx', {r_j} - 1L), NULL)))), "
+        f"b -> b IS NOT NULL)"
+    )
+
+
+def _ancestors_expr(x: str, levels: int) -> str:
+    return f"transform(sequence(0, {levels}), j -> named_struct('lvl', j, 'idx', shiftright({x}, j)))"
+
+
+def range_blocks(df: DataFrame, lo: str, hi: str, levels: int = DEFAULT_LEVELS) -> DataFrame:
+    """One row per canonical block of ``[lo, hi]`` (inclusive), with columns ``_lvl`` and ``_idx``."""
+    return (df.where(F.col(lo) <= F.col(hi))
+            .withColumn("_b", F.explode(F.expr(_blocks_expr(lo, hi, levels))))
+            .withColumn("_lvl", F.col("_b.lvl")).withColumn("_idx", F.col("_b.idx")).drop("_b"))
+
+
+def point_blocks(df: DataFrame, x: str, levels: int = DEFAULT_LEVELS) -> DataFrame:
+    """One row per block containing ``x`` (one per level), with columns ``_lvl`` and ``_idx``."""
+    return (df.withColumn("_b", F.explode(F.expr(_ancestors_expr(x, levels))))
+            .withColumn("_lvl", F.col("_b.lvl")).withColumn("_idx", F.col("_b.idx")).drop("_b"))
+
+
+def _agg(name: str):
+    return {"max": F.max, "min": F.min}[name]
+
+
+def stab(points: DataFrame, keys: Sequence[str], x: str, intervals: DataFrame, lo: str, hi: str, value: str,
+         agg: str = "max", out: str = "stab_value", levels: int = DEFAULT_LEVELS) -> DataFrame:
+    """For each point, ``agg`` of ``value`` over the intervals ``[lo, hi]`` that contain ``x``.
+
+    Returns ``keys`` plus ``out`` for points with at least one containing
+    interval.  ``value`` may be a struct (compared field by field).
+    """
+    f = _agg(agg)
+    per_block = (range_blocks(intervals.select(lo, hi, value), lo, hi, levels)
+                 .groupBy("_lvl", "_idx").agg(f(value).alias("_v")))
+    probes = point_blocks(points.select(*keys, x), x, levels)
+    return (probes.join(per_block, ["_lvl", "_idx"], "inner")
+            .groupBy(*keys).agg(f("_v").alias(out)))
+
+
+def range_aggregate(ranges: DataFrame, keys: Sequence[str], lo: str, hi: str, points: DataFrame, x: str,
+                    value: str, agg: str = "min", out: str = "range_value",
+                    levels: int = DEFAULT_LEVELS) -> DataFrame:
+    """For each range ``[lo, hi]``, ``agg`` of ``value`` over the points whose ``x`` lies in it.
+
+    Returns ``keys`` plus ``out`` for ranges holding at least one point.
+    """
+    f = _agg(agg)
+    per_block = (point_blocks(points.select(x, value), x, levels)
+                 .groupBy("_lvl", "_idx").agg(f(value).alias("_v")))
+    probes = range_blocks(ranges.select(*keys, lo, hi), lo, hi, levels)
+    return (probes.join(per_block, ["_lvl", "_idx"], "inner")
+            .groupBy(*keys).agg(f("_v").alias(out)))
