@@ -311,3 +311,43 @@ def staff_extract_run(src: Sources, out_root: str, as_of: str = DEFAULT_AS_OF, t
 
 def read_staff_roster(spark, out_root: str) -> DataFrame:
     return read_table(spark, f"{out_root.rstrip('/')}/staff_roster")
+
+
+# ---------------------------------------------------------------- reports over the roster
+
+def staff_feed_delta(src: Sources, as_of_1: str = "2026-07-01 00:00:00", term_1: str = "202620",
+                     as_of_2: str = DEFAULT_AS_OF, term_2: str = "202630") -> DataFrame:
+    """Feed lines added and removed between the exports at two cut-offs (exact text)."""
+    l1 = staff_extract_file(staff_extract_table(src, as_of_1, term_1))
+    l2 = staff_extract_file(staff_extract_table(src, as_of_2, term_2))
+    added = l2.join(l1, "line", "left_anti").withColumn("change", F.lit("added"))
+    removed = l1.join(l2, "line", "left_anti").withColumn("change", F.lit("removed"))
+    return added.unionByName(removed)
+
+
+def staff_contact_gaps(src: Sources, as_of: str = DEFAULT_AS_OF, term: str = DEFAULT_TERM) -> DataFrame:
+    """Per department: roster rows, and those lacking each kind of contact detail."""
+    t = staff_extract_table(src, as_of, term)
+
+    def none_of(*cols: str) -> Column:
+        cond = F.lit(True)
+        for c in cols:
+            cond = cond & F.col(c).isNull()
+        return F.count(F.when(cond, 1))
+
+    return t.groupBy("department").agg(
+        F.count(F.lit(1)).alias("roster_rows"),
+        none_of("email").alias("no_email"),
+        none_of("home_line1", "home_line2", "home_city", "home_state", "home_postal").alias("no_home_address"),
+        none_of("home_phone").alias("no_home_phone"),
+        none_of("work_line1", "work_city", "work_state", "work_postal").alias("no_work_address"),
+        none_of("emergency_name").alias("no_emergency"))
+
+
+def staff_multi_row_people(src: Sources, as_of: str = DEFAULT_AS_OF, term: str = DEFAULT_TERM) -> DataFrame:
+    """Public ids with two or more roster rows, with their distinct titles and departments."""
+    t = staff_extract_table(src, as_of, term)
+    return (t.groupBy("public_id").agg(F.count(F.lit(1)).alias("roster_rows"),
+                                       F.countDistinct("title").alias("titles"),
+                                       F.countDistinct("department").alias("departments"))
+            .where(F.col("roster_rows") >= 2))
