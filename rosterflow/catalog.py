@@ -67,19 +67,19 @@ def staff_lookup_conflicts(spark, root) -> DataFrame:
 
 def staff_extract_table(spark, root) -> DataFrame:
     """Publish the roster table as a new version and return the stored rows."""
-    version = publish_table(staff.staff_extract_table(_src(spark, root)), output_root(spark, "staff_roster"))
+    version = publish_table(staff.staff_extract_table(_src(spark, root)), output_root(spark, "staff_roster", root))
     return spark.read.parquet(version)
 
 
 def staff_extract_file(spark, root) -> DataFrame:
     """Write the feed rendered from the roster and return its distinct lines."""
     table = staff.staff_extract_table(_src(spark, root))
-    staff.write_staff_feed(table, output_root(spark, "staff_feed"))
+    staff.write_staff_feed(table, output_root(spark, "staff_feed", root))
     return staff.staff_extract_file(table)
 
 
 def staff_extract_run(spark, root) -> DataFrame:
-    return staff.staff_extract_run(_src(spark, root), output_root(spark, "staff_extract_run"))
+    return staff.staff_extract_run(_src(spark, root), output_root(spark, "staff_extract_run", root))
 
 
 def staff_feed_delta(spark, root) -> DataFrame:
@@ -192,7 +192,7 @@ def current_addresses(spark, root) -> DataFrame:
 
 def current_addresses_upsert(spark, root) -> DataFrame:
     return addresses.current_addresses_upsert(_src(spark, root),
-                                              table_root=output_root(spark, "current_addresses"))
+                                              table_root=output_root(spark, "current_addresses", root))
 
 
 def student_mailing_address(spark, root) -> DataFrame:
@@ -200,24 +200,24 @@ def student_mailing_address(spark, root) -> DataFrame:
 
 
 def student_table_maintain(spark, root) -> DataFrame:
-    version = publish_table(student.student_table_maintain(_src(spark, root)), output_root(spark, "student_roster"))
+    version = publish_table(student.student_table_maintain(_src(spark, root)), output_root(spark, "student_roster", root))
     return spark.read.parquet(version)
 
 
 def student_tables_current_term(spark, root) -> DataFrame:
     version = publish_table(student.student_tables_current_term(_src(spark, root)),
-                            output_root(spark, "student_roster"))
+                            output_root(spark, "student_roster", root))
     return spark.read.parquet(version)
 
 
 def student_extract_file(spark, root) -> DataFrame:
     table = student.student_table_maintain(_src(spark, root))
-    student.write_student_feed(table, output_root(spark, "student_feed"))
+    student.write_student_feed(table, output_root(spark, "student_feed", root))
     return student.student_extract_file(table)
 
 
 def student_extract_run(spark, root) -> DataFrame:
-    return student.student_extract_run(_src(spark, root), output_root(spark, "student_extract_run"))
+    return student.student_extract_run(_src(spark, root), output_root(spark, "student_extract_run", root))
 
 
 def student_headcount_by_program(spark, root) -> DataFrame:
@@ -248,7 +248,7 @@ def auth_pending_counts(spark, root) -> DataFrame:
 
 def auth_ledger_retention(spark, root) -> DataFrame:
     """Publish the retained ledger as the new ledger snapshot and return it."""
-    version = publish_table(ledger.auth_ledger_retention(_src(spark, root)), output_root(spark, "token_ledger"))
+    version = publish_table(ledger.auth_ledger_retention(_src(spark, root)), output_root(spark, "token_ledger", root))
     return spark.read.parquet(version)
 
 
@@ -266,5 +266,26 @@ def auth_active_token_reads(spark, root) -> DataFrame:
 
 def auth_call_quarantine(spark, root) -> DataFrame:
     """Write the quarantined calls to a side table and return them."""
-    version = publish_table(ledger.auth_call_quarantine(_src(spark, root)), output_root(spark, "call_quarantine"))
+    version = publish_table(ledger.auth_call_quarantine(_src(spark, root)), output_root(spark, "call_quarantine", root))
     return spark.read.parquet(version)
+
+
+# ---------------------------------------------------------------- streams over the source tables
+
+def _table_pattern(root: str, name: str) -> str:
+    # A glob makes the stream source accept a table stored as one file or as a folder of files.
+    return f"{root.rstrip('/')}/{name}.parquet*"
+
+
+def current_addresses_stream(spark, root) -> DataFrame:
+    """Maintain the current-address table from the address table read as a stream."""
+    from rosterflow.streaming.addresses import current_addresses_stream as run
+    out = output_root(spark, "current_addresses_stream", root)
+    return run(spark, _table_pattern(root, "postal_addresses"), f"{out}/table", f"{out}/checkpoint")
+
+
+def auth_ledger_stream(spark, root) -> DataFrame:
+    """Maintain the token ledger from the call log read as a stream."""
+    from rosterflow.streaming.ledger import auth_ledger_stream as run
+    out = output_root(spark, "auth_ledger_stream", root)
+    return run(spark, _table_pattern(root, "auth_calls"), out, f"{out}/checkpoint")

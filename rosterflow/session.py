@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 # Settings the jobs are tuned for; callers may override any of them.
@@ -34,6 +36,12 @@ def shared_dir(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
-def output_root(spark: SparkSession, job: str) -> str:
-    """Stable output folder of a job under the shared folder; runs publish new versions inside it."""
-    return f"{shared_dir(spark)}/rosterflow/{job}"
+def output_root(spark: SparkSession, job: str, source: str | None = None) -> str:
+    """Stable output folder of a job under the shared folder; runs publish new versions inside it.
+
+    ``source`` (the input root) scopes the folder, so streams over different
+    inputs never share a checkpoint and tables from different inputs never
+    mix versions.
+    """
+    scope = "" if source is None else "/" + hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+    return f"{shared_dir(spark)}/rosterflow/{job}{scope}"

@@ -58,16 +58,27 @@ def current_version(spark: SparkSession, root: str) -> str | None:
     return versions[-1] if versions else None
 
 
-def publish_table(df: DataFrame, root: str) -> str:
+def is_committed(spark: SparkSession, version: str) -> bool:
+    fs, jpath = _fs(spark, version)
+    return bool(fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(jpath, COMMIT_MARKER)))
+
+
+def publish_table(df: DataFrame, root: str, version_name: str | None = None) -> str:
     """Write ``df`` as a new Parquet snapshot under ``root`` and make it current.
 
     Returns the version folder.  If the write fails (for example because a
     guard expression raised), no marker is written and the previous
-    snapshot stays current.
+    snapshot stays current.  A caller that replays work (a streaming
+    micro-batch) passes a deterministic ``version_name``: a version that is
+    already committed is kept as it is, and an uncommitted leftover is
+    overwritten.
     """
     spark = df.sparkSession
-    version = f"{root.rstrip('/')}/{_new_version_name()}"
-    df.write.mode("errorifexists").parquet(version)
+    name = version_name or _new_version_name()
+    version = f"{root.rstrip('/')}/{name if name.startswith(VERSION_PREFIX) else VERSION_PREFIX + name}"
+    if version_name is not None and is_committed(spark, version):
+        return version
+    df.write.mode("overwrite" if version_name is not None else "errorifexists").parquet(version)
     _mark_committed(spark, version)
     return version
 
