@@ -14,11 +14,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterflow.functions.columns import concat_present, concat_text, recode_foreign_state
-from rosterflow.operators.combine import enrich_unique, guard_unique, keep_matched, keep_unmatched
+from rosterflow.operators.combine import guard_unique, keep_matched
 from rosterflow.operators.filters import still_open
 from rosterflow.operators.temporal import keep_max, latest_with_default, snapshot_as_of
 from rosterflow.plans.common import (DEFAULT_AS_OF, DEFAULT_TERM, current_name_rows, org_versions,
@@ -141,9 +141,28 @@ def _with_person(jobs: DataFrame, src: Sources, term: str) -> DataFrame:
 
 
 def _tiers(src: Sources, as_of: str, term: str) -> DataFrame:
-    """Both tiers in one plan: job rows with person attributes and their contract type."""
+    """Both tiers in one plan: distinct roster rows with their contract type."""
     jobs = tier_jobs(src, as_of, (PRIMARY, SECONDARY)).select("person_id", "title", "department", "contract_type")
-    return _with_person(jobs, src, term)
+    return _with_person(jobs, src, term).distinct()
+
+
+def _tiers_marked(src: Sources, as_of: str, term: str) -> DataFrame:
+    """Tier rows flagged with whether their net id also holds a primary-tier row.
+
+    One window over net id answers that for every row, so the roster needs
+    no second pass over the tiers and no anti join.  Rows without a net id
+    never match anything; they get a per-row salt in the window key so
+    they spread over partitions instead of forming one large group.
+    """
+    both = _tiers(src, as_of, term)
+    salt = F.when(F.col("net_id").isNull(), F.xxhash64(*ROSTER_COLUMNS, "contract_type"))
+    w = Window.partitionBy("net_id", salt)
+    return both.withColumn("_net_id_in_primary",
+                           F.max((F.col("contract_type") == PRIMARY).cast("int")).over(w) == 1)
+
+
+def _is_addition() -> Column:
+    return (F.col("contract_type") == SECONDARY) & (F.col("net_id").isNull() | ~F.col("_net_id_in_primary"))
 
 
 def staff_primary_jobs(src: Sources, as_of: str = DEFAULT_AS_OF, term: str = DEFAULT_TERM,
@@ -153,22 +172,15 @@ def staff_primary_jobs(src: Sources, as_of: str = DEFAULT_AS_OF, term: str = DEF
     return _with_person(jobs, src, term).select(*ROSTER_COLUMNS).distinct()
 
 
-def _split_tiers(src: Sources, as_of: str, term: str) -> tuple[DataFrame, DataFrame]:
-    both = _tiers(src, as_of, term)
-    primary = both.where(F.col("contract_type") == PRIMARY).select(*ROSTER_COLUMNS).distinct()
-    secondary = both.where(F.col("contract_type") == SECONDARY).select(*ROSTER_COLUMNS).distinct()
-    return primary, keep_unmatched(secondary, primary, "net_id")
-
-
 def staff_secondary_additions(src: Sources, as_of: str = DEFAULT_AS_OF, term: str = DEFAULT_TERM) -> DataFrame:
     """Secondary-tier rows whose net id is NULL or absent from the primary tier."""
-    return _split_tiers(src, as_of, term)[1]
+    return _tiers_marked(src, as_of, term).where(_is_addition()).select(*ROSTER_COLUMNS).distinct()
 
 
 def staff_roster_base(src: Sources, as_of: str = DEFAULT_AS_OF, term: str = DEFAULT_TERM) -> DataFrame:
     """Distinct union of the primary tier and the secondary additions."""
-    primary, additions = _split_tiers(src, as_of, term)
-    return primary.unionByName(additions).distinct()
+    marked = _tiers_marked(src, as_of, term)
+    return marked.where((F.col("contract_type") == PRIMARY) | _is_addition()).select(*ROSTER_COLUMNS).distinct()
 
 
 # ---------------------------------------------------------------- strict lookups by public id
@@ -247,35 +259,112 @@ def staff_lookups(src: Sources) -> list[tuple[str, DataFrame, list[str]]]:
 
 CONFLICT_MESSAGE = "staff roster: a strict lookup found several values for one roster public id"
 
+# Raw value columns of the five lookups, as carried in the combined lookup rows.
+_LOOKUP_VALUES = {
+    "email": ["email"],
+    "home_address": ["home_line1", "home_line2", "home_city", "home_state", "home_postal"],
+    "home_phone": ["hp_area", "hp_number"],
+    "work_address": ["work_line1", "work_city", "work_state", "work_postal"],
+    "emergency_contact": ["ec_last", "ec_first", "ec_area", "ec_number"],
+}
+_ALL_VALUES = [c for cols in _LOOKUP_VALUES.values() for c in cols]
+
+
+def _lookup_rows_by_person(src: Sources) -> DataFrame:
+    """The five lookups as one long frame: (person_id, lookup, raw value columns).
+
+    Mailing and office addresses come from one pass over the address table
+    (one ranking per person and type), and emails and phones are read with
+    their channel filter pushed into the scan.
+    """
+    cp = blank_to_null(src.contact_points.select("person_id", "channel", "preferred_ind", "email_address",
+                                                 "address_type", "address_seq", "primary_ind", "area", "number"))
+    is_email = (F.col("channel") == "EMAIL") & (F.col("preferred_ind") == "Y")
+    is_phone = (F.col("channel") == "PHONE") & (F.col("address_type") == "MA")
+    # Emails are all kept (a constant rank key); phones keep the greatest address sequence, then primary only.
+    contacts = (cp.where(is_email | is_phone)
+                .withColumn("lookup", F.when(is_email, F.lit("email")).otherwise(F.lit("home_phone")))
+                .withColumn("_rank_key", F.when(is_email, F.lit(0)).otherwise(F.col("address_seq"))))
+    contacts = keep_max(contacts, ["person_id", "lookup"], "_rank_key",
+                        then=(F.col("lookup") == "email") | (F.col("primary_ind") == "Y"))
+    email_or_phone = contacts.select(
+        "person_id", "lookup",
+        F.when(F.col("lookup") == "email", F.col("email_address")).alias("email"),
+        F.when(F.col("lookup") == "home_phone", F.col("area")).alias("hp_area"),
+        F.when(F.col("lookup") == "home_phone", F.col("number")).alias("hp_number"))
+    pa = blank_to_null(src.postal_addresses.select("person_id", "address_type", "seq", "status", "line1", "line2",
+                                                   "city", "state", "postal", "nation"))
+    top = keep_max(pa.where(F.col("address_type").isin("MA", "EO")), ["person_id", "address_type"], "seq",
+                   then=F.col("status").isNull())
+    home, work = F.col("address_type") == "MA", F.col("address_type") == "EO"
+    addresses = top.select(
+        "person_id", F.when(home, F.lit("home_address")).otherwise(F.lit("work_address")).alias("lookup"),
+        F.when(home, F.col("line1")).alias("home_line1"), F.when(home, F.col("line2")).alias("home_line2"),
+        F.when(home, F.col("city")).alias("home_city"),
+        F.when(home, recode_foreign_state("state", "nation")).alias("home_state"),
+        F.when(home, F.col("postal")).alias("home_postal"),
+        F.when(work, F.col("line1")).alias("work_line1"), F.when(work, F.col("city")).alias("work_city"),
+        F.when(work, F.col("state")).alias("work_state"), F.when(work, F.col("postal")).alias("work_postal"))
+    ec = blank_to_null(src.emergency_contacts.select("person_id", "priority", "last_name", "first_name", "area",
+                                                     "number"))
+    emergency = (keep_max(ec, "person_id", "priority")
+                 .select("person_id", F.lit("emergency_contact").alias("lookup"), F.col("last_name").alias("ec_last"),
+                         F.col("first_name").alias("ec_first"), F.col("area").alias("ec_area"),
+                         F.col("number").alias("ec_number")))
+    parts = [email_or_phone, addresses, emergency]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p, allowMissingColumns=True)
+    return out.select("person_id", "lookup", *[F.col(c).cast("string").alias(c) for c in _ALL_VALUES])
+
+
+def lookup_rows(src: Sources) -> DataFrame:
+    """Distinct (public_id, lookup, raw values) rows of the five strict lookups."""
+    return _by_public_id(_lookup_rows_by_person(src), src).distinct()
+
+
+def _wide_lookups(src: Sources) -> DataFrame:
+    """One row per public id: per lookup, its row count and (for a single row) its values."""
+    rows = lookup_rows(src)
+    aggs = []
+    for name, cols in _LOOKUP_VALUES.items():
+        hit = F.col("lookup") == name
+        aggs.append(F.count(F.when(hit, 1)).alias(f"_n_{name}"))
+        aggs.extend(F.max(F.when(hit, F.col(c))).alias(c) for c in cols)
+    return rows.groupBy("public_id").agg(*aggs)
+
 
 def staff_extract_table(src: Sources, as_of: str = DEFAULT_AS_OF, term: str = DEFAULT_TERM) -> DataFrame:
     """The 22-column staff roster: roster rows extended by the five strict lookups.
 
-    Each lookup is collapsed to one row per public id with its row count,
-    left-joined, and a guard fails the job if a roster row meets a count
-    above one.  Keys outside the roster never reach the guard.
+    The lookups are gathered into one row per public id (one join to the
+    id links, one aggregation), left-joined to the roster once, and a
+    guard fails the job if a roster row meets a lookup with more than one
+    row.  Public ids outside the roster never reach the guard.
     """
-    out = staff_roster_base(src, as_of, term)
-    n_cols = []
-    for name, rows, cols in staff_lookups(src):
-        n_col = f"_n_{name}"
-        out = enrich_unique(out, rows, "public_id", cols, n_col)
-        n_cols.append(n_col)
-    return guard_unique(out, n_cols, CONFLICT_MESSAGE).select(*EXTRACT_COLUMNS)
+    wide = _wide_lookups(src)
+    n_cols = [f"_n_{name}" for name in _LOOKUP_VALUES]
+    joined = staff_roster_base(src, as_of, term).join(wide, "public_id", "left")
+    for c in n_cols:
+        joined = joined.withColumn(c, F.coalesce(F.col(c), F.lit(0)))
+    rendered = joined.select(
+        "net_id", "last_name", "first_name", "middle_name", "email", "title", "department", "public_id",
+        "home_line1", "home_line2", "home_city", "home_state", "home_postal",
+        concat_present("hp_area", "hp_number").alias("home_phone"),
+        "work_line1", "work_city", "work_state", "work_postal",
+        F.when(F.col("_n_emergency_contact") > 0, concat_text("ec_last", F.lit(", "), "ec_first"))
+        .alias("emergency_name"),
+        concat_present("ec_area", "ec_number").alias("emergency_phone"),
+        "college", "hr_flag", *n_cols)
+    return guard_unique(rendered, n_cols, CONFLICT_MESSAGE).select(*EXTRACT_COLUMNS)
 
 
 def staff_lookup_conflicts(src: Sources, as_of: str = DEFAULT_AS_OF, term: str = DEFAULT_TERM) -> DataFrame:
     """Roster public ids for which a strict lookup has two or more rows."""
     ids = staff_roster_base(src, as_of, term).where(F.col("public_id").isNotNull()).select("public_id").distinct()
-    parts = []
-    for name, rows, _ in staff_lookups(src):
-        counts = rows.groupBy("public_id").agg(F.count(F.lit(1)).alias("n_values")).where(F.col("n_values") >= 2)
-        parts.append(counts.join(ids, "public_id", "left_semi")
-                     .select("public_id", F.lit(name).alias("lookup"), "n_values"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    counts = (lookup_rows(src).groupBy("public_id", "lookup").agg(F.count(F.lit(1)).alias("n_values"))
+              .where(F.col("n_values") >= 2))
+    return counts.join(ids, "public_id", "left_semi").select("public_id", "lookup", "n_values")
 
 
 # ---------------------------------------------------------------- feed
