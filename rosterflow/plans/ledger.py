@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from rosterflow.functions.columns import shift_seconds, ts_micros
 from rosterflow.operators.intervals import DEFAULT_LEVELS, range_aggregate, stab
 from rosterflow.plans.common import DEFAULT_AS_OF, ts_lit
+from rosterflow.session import materialize
 from rosterflow.sources.tables import Sources
 
 # Seconds a token stays valid (0.99 day).
@@ -64,9 +65,12 @@ def ledger_calls(src: Sources, until: str | None = None) -> DataFrame:
 class LedgerModel:
     """The intermediate frames of one replay, built lazily from a call log."""
 
-    def __init__(self, calls: DataFrame):
-        self.calls = calls
-        self.state_rows = self._state_rows()
+    def __init__(self, calls: DataFrame, shared: bool = True):
+        # The call log and the per-row model feed many branches; computing each once
+        # keeps the log from being re-read and re-deduplicated per branch.
+        self.calls = materialize(calls) if shared else calls
+        rows = self._state_rows()
+        self.state_rows = materialize(rows) if shared else rows
 
     # -- purge: first token call (any token call purges) with ts > entered + 30 days
     def _purge_positions(self, rows: DataFrame) -> DataFrame:

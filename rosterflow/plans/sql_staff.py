@@ -387,4 +387,5 @@ STAFF_SQL: dict[str, str] = {
     "duplicate_net_ids": DUPLICATE_NET_IDS_SQL,
     "org_titles_as_of": ORG_TITLES_AS_OF_SQL,
     "org_version_overlaps": ORG_VERSION_OVERLAPS_SQL,
+    "approx_department_headcount": APPROX_DEPARTMENT_HEADCOUNT_SQL,
 }

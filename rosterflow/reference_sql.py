@@ -8,7 +8,8 @@ calls (the token ledger) are checked against a sequential replay instead.
 
 from __future__ import annotations
 
+from rosterflow.plans.sql_audit import AUDIT_SQL
 from rosterflow.plans.sql_staff import STAFF_SQL
 from rosterflow.plans.sql_student import STUDENT_SQL
 
-REFERENCE_SQL: dict[str, str] = {**STAFF_SQL, **STUDENT_SQL}
+REFERENCE_SQL: dict[str, str] = {**STAFF_SQL, **STUDENT_SQL, **AUDIT_SQL}

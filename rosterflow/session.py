@@ -45,3 +45,18 @@ def output_root(spark: SparkSession, job: str, source: str | None = None) -> str
     """
     scope = "" if source is None else "/" + hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/rosterflow/{job}{scope}"
+
+
+def materialize(df):
+    """Cut a plan's lineage so several consumers read one computed result.
+
+    Uses a reliable checkpoint in the session's checkpoint folder (shared by
+    the cluster), so a lost executor does not force recomputation from the
+    sources.  Without a checkpoint folder the result is persisted instead,
+    which Spark recomputes from lineage if an executor is lost.
+    """
+    from pyspark import StorageLevel
+
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)

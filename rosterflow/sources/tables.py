@@ -45,10 +45,9 @@ def scan_table(spark: SparkSession, root: str, name: str, schema: T.StructType |
     so column pruning and filter pushdown reach the Parquet scan.
     """
     wanted = schema or SCHEMAS[name]
-    path = table_path(root, name)
-    found = spark.read.parquet(path).schema
+    df = spark.read.parquet(table_path(root, name))
+    found = df.schema
     check_schema(name, found, wanted)
-    df = spark.read.parquet(path)
     casts = [
         F.col(f.name).cast(f.dataType).alias(f.name) if found[f.name].dataType != f.dataType else F.col(f.name)
         for f in wanted.fields
