@@ -289,3 +289,8 @@ def auth_ledger_stream(spark, root) -> DataFrame:
     from rosterflow.streaming.ledger import auth_ledger_stream as run
     out = output_root(spark, "auth_ledger_stream", root)
     return run(spark, _table_pattern(root, "auth_calls"), out, f"{out}/checkpoint")
+
+
+def approx_registrants_by_term(spark, root) -> DataFrame:
+    from rosterflow.plans.registrations import approx_registrants_by_term as run
+    return run(_src(spark, root))

@@ -33,7 +33,12 @@ def _dup_table(name: str) -> str:
 
 DUPLICATE_ROW_REPORT_SQL = "\nUNION ALL\n".join(_dup_table(n) for n in SOURCE_TABLES)
 
+APPROX_REGISTRANTS_BY_TERM_SQL = """
+SELECT term, CAST(count(DISTINCT person_id) AS DOUBLE) AS registrants_estimate FROM registrations
+WHERE term IS NOT NULL AND status IN ('RE', 'RW', 'AU', 'FL') GROUP BY term"""
+
 AUDIT_SQL: dict[str, str] = {
+    "approx_registrants_by_term": APPROX_REGISTRANTS_BY_TERM_SQL,
     "source_profile": SOURCE_PROFILE_SQL,
     "duplicate_row_report": DUPLICATE_ROW_REPORT_SQL,
 }

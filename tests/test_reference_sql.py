@@ -10,7 +10,7 @@ from rosterflow import catalog
 from rosterflow.reference_sql import REFERENCE_SQL
 
 # Results equal their exact reference only for the small groups; the rest are checked in test_sketch.
-APPROXIMATE = {"approx_department_headcount"}
+APPROXIMATE = {"approx_department_headcount", "approx_registrants_by_term"}
 # Jobs built on the strictly enriched staff roster.
 CONFLICT_GUARDED = {"staff_extract_table", "staff_extract_file", "staff_extract_run", "staff_feed_delta",
                     "staff_contact_gaps", "staff_multi_row_people"}

@@ -26,3 +26,12 @@ def test_large_groups_use_the_sketch(spark):
     got = {r.g: r.estimate for r in approx_distinct_by(df, ["g"], "v").collect()}
     assert got["small"] == 7
     assert abs(got["large"] - 150_000) <= 0.05 * 150_000
+
+
+def test_registrant_estimate_bounds(spark):
+    root = data_dir("sf0.1")
+    exact = {r[0]: r[1] for r in duck(root).sql(REFERENCE_SQL["approx_registrants_by_term"]).fetchall()}
+    got = {r.term: r.registrants_estimate for r in catalog.approx_registrants_by_term(spark, root).collect()}
+    assert set(got) == set(exact)
+    for term, n in exact.items():
+        assert abs(got[term] - n) <= 0.05 * n
