@@ -104,7 +104,7 @@ def write_feed(lines: DataFrame, header: str, root: str, line_col: str = "line",
     Returns the committed version folder.
     """
     spark = lines.sparkSession
-    head = spark.range(1).select(F.lit(0).alias("_k"), F.lit(header).alias("value"))
+    head = spark.range(0, 1, 1, 1).select(F.lit(0).alias("_k"), F.lit(header).alias("value"))
     body = lines.select(F.lit(1).alias("_k"), F.col(line_col).alias("value"))
     both = head.unionByName(body)
     if single_file:
@@ -117,6 +117,6 @@ def write_feed(lines: DataFrame, header: str, root: str, line_col: str = "line",
 
 def read_feed_text(spark: SparkSession, version: str) -> str:
     """The whole feed in one string (for small feeds and tests only)."""
-    rows = (spark.read.option("wholetext", True).text(version)
-            .withColumn("_f", F.input_file_name()).orderBy("_f").collect())
-    return "".join(r.value for r in rows)
+    rows = (spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(version)
+            .select("path", "content").orderBy("path").collect())
+    return b"".join(bytes(r.content) for r in rows).decode("utf-8")
