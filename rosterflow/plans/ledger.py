@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from rosterflow.functions.columns import shift_seconds, ts_micros
 from rosterflow.operators.intervals import DEFAULT_LEVELS, range_aggregate, stab
+from rosterflow.operators.scan import chunk_by_time, keyed_running_max, running_max_in_chunks
 from rosterflow.plans.common import DEFAULT_AS_OF, ts_lit
 from rosterflow.session import materialize
 from rosterflow.sources.tables import Sources
@@ -65,7 +66,8 @@ def ledger_calls(src: Sources, until: str | None = None) -> DataFrame:
 class LedgerModel:
     """The intermediate frames of one replay, built lazily from a call log."""
 
-    def __init__(self, calls: DataFrame, shared: bool = True):
+    def __init__(self, calls: DataFrame, shared: bool = True, chunk_rows: int = 1_000_000):
+        self.chunk_rows = chunk_rows
         # The call log and the per-row model feed many branches; computing each once
         # keeps the log from being re-read and re-deduplicated per branch.
         self.calls = materialize(calls) if shared else calls
@@ -82,57 +84,69 @@ class LedgerModel:
         return range_aggregate(ranges, ["row_id"], "_lo", "_hi", tokens, "_x", "_pos", agg="min", out="purged_at")
 
     def _state_rows(self) -> DataFrame:
+        """One row per registered state code, with its purge position and whether and by whom it got a token.
+
+        Rows of one code are ordered by their position ``(entered_ts, row_id)``.
+        Every per-code step is a chunked running maximum, an aggregate or a
+        one-to-one join on (code, position), so a code with very many rows is
+        still processed in parallel.
+        """
         states = (self.calls.where((F.col("call_kind") == "STATE") & F.col("code").isNotNull())
                   .select(F.col("call_id").alias("row_id"), "code", F.col("call_ts").alias("entered_ts")))
-        states = states.join(self._purge_positions(states), "row_id", "left")
-        w = Window.partitionBy("code").orderBy("entered_ts", "row_id")
-        states = states.withColumn("k", F.row_number().over(w)).withColumn("prev_entered", F.lag("entered_ts").over(w))
+        states = (states.join(self._purge_positions(states), "row_id", "left")
+                  .withColumn("pos", F.struct(F.col("entered_ts").alias("ts"), F.col("row_id").alias("id"))))
+        states = chunk_by_time(states, ["code"], "entered_ts", self.chunk_rows)
+        states = running_max_in_chunks(states, ["code"], "entered_ts", "row_id", {"prev_pos": "pos"}, inclusive=False)
+        prev = states.select("code", F.col("pos").alias("prev_pos"), F.col("entered_ts").alias("prev_entered"))
+        states = states.join(prev, ["code", "prev_pos"], "left")
 
         # Valid token calls, each placed in the segment of the latest row of its code before it.
         tokens = (self.calls.where((F.col("call_kind") == "TOKEN") & F.col("code").isNotNull()
                                    & F.col("token").isNotNull())
                   .select("code", F.col("call_ts").alias("ts"), F.col("call_id").alias("id"), "token"))
         seg = self._segment_of(tokens, states)
-        seg = seg.join(states.select("code", F.col("k").alias("seg_k"), "entered_ts", "prev_entered"),
-                       ["code", "seg_k"], "inner")
+        seg = seg.join(states.select("code", F.col("pos").alias("seg_pos"), "entered_ts", "prev_entered"),
+                       ["code", "seg_pos"], "inner")
         alive = F.col("ts") <= shift_seconds("entered_ts", RETENTION_SECONDS)
         prev_gone = F.col("prev_entered").isNull() | (F.col("ts") > shift_seconds("prev_entered", RETENTION_SECONDS))
-        pos = F.struct(F.col("ts"), F.col("id"), F.col("token"))
-        witnesses = seg.groupBy("code", "seg_k").agg(
-            F.min(pos).alias("first_call"), F.min(F.when(prev_gone, pos)).alias("first_clear_call"))
+        call = F.struct(F.col("ts"), F.col("id"), F.col("token"))
+        witnesses = seg.groupBy("code", "seg_pos").agg(
+            F.min(call).alias("first_call"), F.min(F.when(prev_gone, call)).alias("first_clear_call"))
 
         ttl = shift_seconds("entered_ts", RETENTION_SECONDS)
-        rows = (states.join(witnesses.withColumnRenamed("seg_k", "k"), ["code", "k"], "left")
+        rows = (states.join(witnesses.withColumnRenamed("seg_pos", "pos"), ["code", "pos"], "left")
                 .withColumn("y", F.coalesce(F.col("first_call.ts") <= ttl, F.lit(False)))
                 .withColumn("x", F.coalesce(F.col("first_clear_call.ts") <= ttl, F.lit(False))))
-        run = Window.partitionBy("code").orderBy("k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        rows = (rows.withColumn("_last_x", F.max(F.when(F.col("x"), F.col("k"))).over(run))
-                .withColumn("_last_not_y", F.max(F.when(~F.col("y"), F.col("k"))).over(run))
-                .withColumn("assigned", F.col("_last_x").isNotNull()
-                            & (F.col("_last_x") > F.coalesce(F.col("_last_not_y"), F.lit(0)))))
-        byk = Window.partitionBy("code").orderBy("k")
-        rows = (rows.withColumn("prev_assigned", F.coalesce(F.lag("assigned").over(byk), F.lit(False)))
-                .withColumn("prev_purged_at", F.lag("purged_at").over(byk))
-                .withColumn("has_prev", F.col("k") > 1))
+        # A_k = X_k or (Y_k and A_{k-1}): row k is assigned when the latest X at or before it
+        # comes after the latest failed Y at or before it.
+        rows = running_max_in_chunks(rows.withColumn("_xv", F.when(F.col("x"), F.col("pos")))
+                                     .withColumn("_nyv", F.when(~F.col("y"), F.col("pos"))),
+                                     ["code"], "entered_ts", "row_id", {"_last_x": "_xv", "_last_not_y": "_nyv"})
+        rows = rows.withColumn("assigned", F.col("_last_x").isNotNull()
+                               & (F.col("_last_not_y").isNull() | (F.col("_last_x") > F.col("_last_not_y"))))
+        prev_flags = rows.select("code", F.col("pos").alias("prev_pos"), F.col("assigned").alias("prev_assigned"),
+                                 F.col("purged_at").alias("prev_purged_at"))
+        rows = (rows.join(prev_flags, ["code", "prev_pos"], "left")
+                .withColumn("prev_assigned", F.coalesce("prev_assigned", F.lit(False)))
+                .withColumn("has_prev", F.col("prev_pos").isNotNull()))
         witness = F.when(F.col("assigned"), F.when(F.col("prev_assigned"), F.col("first_call"))
                          .otherwise(F.col("first_clear_call")))
         return (rows.withColumn("by_call", witness)
-                .select("row_id", "code", "entered_ts", "k", "purged_at", "assigned", "has_prev", "prev_assigned",
+                .select("row_id", "code", "entered_ts", "pos", "purged_at", "assigned", "has_prev", "prev_assigned",
                         "prev_purged_at",
                         F.col("by_call.id").alias("assigned_by"), F.col("by_call.ts").alias("assigned_ts"),
                         F.col("by_call.token").alias("access_token"),
                         shift_seconds(F.col("by_call.ts"), TOKEN_TTL_SECONDS).alias("expires_ts")))
 
-    @staticmethod
-    def _segment_of(events: DataFrame, states: DataFrame) -> DataFrame:
-        """Attach ``seg_k``: the number of the latest row of the same code ordered before each event."""
+    def _segment_of(self, events: DataFrame, states: DataFrame) -> DataFrame:
+        """Attach ``seg_pos``: the position of the latest row of the same code ordered before each event."""
         marks = states.select("code", F.col("entered_ts").alias("ts"), F.col("row_id").alias("id"),
-                              F.col("k").alias("_k"), F.lit(True).alias("_is_row"))
-        ev = events.withColumn("_k", F.lit(None).cast("int")).withColumn("_is_row", F.lit(False))
+                              F.col("pos").alias("_v"), F.lit(True).alias("_is_row"))
+        ev = (events.withColumn("_v", F.lit(None).cast(marks.schema["_v"].dataType))
+              .withColumn("_is_row", F.lit(False)))
         both = ev.unionByName(marks, allowMissingColumns=True)
-        w = Window.partitionBy("code").orderBy("ts", "id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return (both.withColumn("seg_k", F.max("_k").over(w))
-                .where(~F.col("_is_row") & F.col("seg_k").isNotNull()).drop("_k", "_is_row"))
+        both = keyed_running_max(both, ["code"], "ts", "id", "_v", "seg_pos", chunk_rows=self.chunk_rows)
+        return both.where(~F.col("_is_row") & F.col("seg_pos").isNotNull()).drop("_v", "_is_row")
 
     def ledger(self) -> DataFrame:
         """Rows left after the last call: never purged, with their token if one was attached."""
@@ -154,9 +168,9 @@ class LedgerModel:
         checks = self.calls.where(F.col("call_kind") == "CHECK").select(
             F.col("call_id").alias("id"), F.col("call_ts").alias("ts"), "code", "state_code")
         placed = self._segment_of(checks.where(F.col("code").isNotNull()), self.state_rows)
-        r = self.state_rows.select("code", F.col("k").alias("seg_k"), "purged_at", "assigned", "assigned_by",
+        r = self.state_rows.select("code", F.col("pos").alias("seg_pos"), "purged_at", "assigned", "assigned_by",
                                    "assigned_ts", "has_prev", "prev_assigned", "prev_purged_at")
-        c = placed.join(r, ["code", "seg_k"], "inner")
+        c = placed.join(r, ["code", "seg_pos"], "inner")
 
         def alive(purged: str) -> Column:
             return F.col(purged).isNull() | _before(F.col("ts"), F.col("id"), F.col(f"{purged}.ts"),

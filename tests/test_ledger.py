@@ -89,3 +89,20 @@ def test_retention_is_idempotent(spark):
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
     cutoff = dt.datetime(2026, 11, 15) - dt.timedelta(days=30)
     assert all(r.entered_ts >= cutoff for r in once.collect())
+
+
+def test_hot_state_codes_split_into_chunks(spark):
+    """Force every state code with more than 2 rows through the chunked scans."""
+    src = Sources(spark, data_dir("odd"))
+    calls = [r.asDict() for r in src.auth_calls.collect()]
+    # Made-up retries: one state code registered and tokened many times over the whole period.
+    hot = [dict(c, call_id=10_000_000 + i, state_code="hot-code", call_kind=("STATE" if i % 3 else "TOKEN"),
+                access_token=(None if i % 3 else f"t{i}")) for i, c in enumerate(calls)]
+    frame = spark.createDataFrame([tuple(c[f] for f in SCHEMAS["auth_calls"].fieldNames()) for c in calls + hot],
+                                  SCHEMAS["auth_calls"])
+    model = L.LedgerModel(L.ledger_calls(Sources.from_frames(spark, {"auth_calls": frame})), chunk_rows=2)
+    led, checks, assigns, reads = replay(calls + hot)
+    assert _ledger_map(model.ledger()) == _model_map(led)
+    assert {r.call_id: (r.state_code, r.result) for r in model.state_checks().collect()} == checks
+    assert {r.call_id: (r.assigned, r.target_call_id, r.expires_ts) for r in model.token_assignments().collect()} == assigns
+    assert {r.call_id: r.token for r in model.active_token_reads().collect()} == reads
