@@ -24,21 +24,36 @@ from rosterflow.session import materialize
 CHUNKS = 256
 
 
-def chunk_by_time(df: DataFrame, keys: Sequence[str], time_col: str, chunk_rows: int) -> DataFrame:
-    """Add ``_chunk``: 0 for ordinary keys, the time-quantile chunk for keys with more than ``chunk_rows`` rows."""
+def time_chunk_bounds(df: DataFrame, keys: Sequence[str], time_col: str, chunk_rows: int) -> DataFrame:
+    """Chunk boundaries (microsecond quantiles of ``time_col``) of the keys with more than ``chunk_rows`` rows.
+
+    The result has one row per such key and is small (at most
+    ``rows / chunk_rows`` keys); it is fixed once, because approximate
+    quantiles need not be identical when recomputed, and every scan that
+    uses it must see the same chunks.
+    """
     ks = list(keys)
     x = ts_micros(time_col)
     hot = df.groupBy(*ks).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > chunk_rows).select(*ks)
     fractions = [i / CHUNKS for i in range(1, CHUNKS)]
     bounds = (df.join(hot, ks, "left_semi").groupBy(*ks)
               .agg(F.percentile_approx(x, fractions, 10_000).alias("_bounds")))
-    # The bounds are approximate; fixing them once keeps every consumer on the same chunks.
-    bounds = materialize(bounds)
-    return (df.join(bounds, ks, "left")
+    return materialize(bounds)
+
+
+def assign_chunks(df: DataFrame, keys: Sequence[str], time_col: str, bounds: DataFrame) -> DataFrame:
+    """Add ``_chunk``: 0 for ordinary keys, the number of boundaries at or before the row's time otherwise."""
+    x = ts_micros(time_col)
+    return (df.join(bounds, list(keys), "left")
             .withColumn("_chunk", F.coalesce(F.size(F.filter("_bounds", lambda b: b <= x)), F.lit(0)))
             .drop("_bounds"))
 
 
+def chunk_by_time(df: DataFrame, keys: Sequence[str], time_col: str, chunk_rows: int) -> DataFrame:
+    """:func:`assign_chunks` with boundaries computed from ``df`` itself."""
+    return assign_chunks(df, keys, time_col, time_chunk_bounds(df, keys, time_col, chunk_rows))
+
+
 def running_max_in_chunks(chunked: DataFrame, keys: Sequence[str], time_col: str, tiebreak: str,
                           values: dict[str, str], inclusive: bool = True) -> DataFrame:
     """Running maxima over a frame that already carries ``_chunk`` (see :func:`chunk_by_time`).
@@ -65,9 +80,11 @@ def running_max_in_chunks(chunked: DataFrame, keys: Sequence[str], time_col: str
 
 
 def keyed_running_max(df: DataFrame, keys: Sequence[str], time_col: str, tiebreak: str, value: str, out: str,
-                      inclusive: bool = True, chunk_rows: int = 1_000_000) -> DataFrame:
+                      inclusive: bool = True, chunk_rows: int = 1_000_000, bounds: DataFrame | None = None) -> DataFrame:
     """Per key, ordered by ``(time_col, tiebreak)``: the maximum of ``value`` over the rows up to
-    this one (``inclusive``) or strictly before it.  NULL values are ignored.
+    this one (``inclusive``) or strictly before it.  NULL values are ignored.  Pass ``bounds``
+    (from :func:`time_chunk_bounds`) to reuse chunk boundaries across scans.
     """
-    chunked = chunk_by_time(df, keys, time_col, chunk_rows)
+    chunked = (chunk_by_time(df, keys, time_col, chunk_rows) if bounds is None
+               else assign_chunks(df, keys, time_col, bounds))
     return running_max_in_chunks(chunked, keys, time_col, tiebreak, {out: value}, inclusive).drop("_chunk")

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from rosterflow.functions.columns import shift_seconds, ts_micros
 from rosterflow.operators.intervals import DEFAULT_LEVELS, range_aggregate, stab
-from rosterflow.operators.scan import chunk_by_time, keyed_running_max, running_max_in_chunks
+from rosterflow.operators.scan import assign_chunks, keyed_running_max, running_max_in_chunks, time_chunk_bounds
 from rosterflow.plans.common import DEFAULT_AS_OF, ts_lit
 from rosterflow.session import materialize
 from rosterflow.sources.tables import Sources
@@ -71,6 +71,9 @@ class LedgerModel:
         # The call log and the per-row model feed many branches; computing each once
         # keeps the log from being re-read and re-deduplicated per branch.
         self.calls = materialize(calls) if shared else calls
+        # Codes with very many calls are scanned in time chunks; one set of boundaries serves every scan.
+        coded = self.calls.where(F.col("code").isNotNull())
+        self.bounds = time_chunk_bounds(coded, ["code"], "call_ts", chunk_rows)
         rows = self._state_rows()
         self.state_rows = materialize(rows) if shared else rows
 
@@ -95,7 +98,7 @@ class LedgerModel:
                   .select(F.col("call_id").alias("row_id"), "code", F.col("call_ts").alias("entered_ts")))
         states = (states.join(self._purge_positions(states), "row_id", "left")
                   .withColumn("pos", F.struct(F.col("entered_ts").alias("ts"), F.col("row_id").alias("id"))))
-        states = chunk_by_time(states, ["code"], "entered_ts", self.chunk_rows)
+        states = assign_chunks(states, ["code"], "entered_ts", self.bounds)
         states = running_max_in_chunks(states, ["code"], "entered_ts", "row_id", {"prev_pos": "pos"}, inclusive=False)
         prev = states.select("code", F.col("pos").alias("prev_pos"), F.col("entered_ts").alias("prev_entered"))
         states = states.join(prev, ["code", "prev_pos"], "left")
@@ -145,7 +148,7 @@ class LedgerModel:
         ev = (events.withColumn("_v", F.lit(None).cast(marks.schema["_v"].dataType))
               .withColumn("_is_row", F.lit(False)))
         both = ev.unionByName(marks, allowMissingColumns=True)
-        both = keyed_running_max(both, ["code"], "ts", "id", "_v", "seg_pos", chunk_rows=self.chunk_rows)
+        both = keyed_running_max(both, ["code"], "ts", "id", "_v", "seg_pos", bounds=self.bounds)
         return both.where(~F.col("_is_row") & F.col("seg_pos").isNotNull()).drop("_v", "_is_row")
 
     def ledger(self) -> DataFrame:
