@@ -294,3 +294,11 @@ def auth_ledger_stream(spark, root) -> DataFrame:
 def approx_registrants_by_term(spark, root) -> DataFrame:
     from rosterflow.plans.registrations import approx_registrants_by_term as run
     return run(_src(spark, root))
+
+
+def student_feed_delta(spark, root) -> DataFrame:
+    return student.student_feed_delta(_src(spark, root))
+
+
+def auth_token_lifetimes(spark, root) -> DataFrame:
+    return ledger.auth_token_lifetimes(_src(spark, root))

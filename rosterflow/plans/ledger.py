@@ -220,6 +220,20 @@ class LedgerModel:
                 .select(F.col("rid").alias("call_id"), F.coalesce(F.col("best.t"), F.lit(NO_ACTIVE)).alias("token")))
 
 
+def auth_token_lifetimes(src: Sources) -> DataFrame:
+    """Every token attachment: the row, the attaching call, expiry, and whether a purge removed it first.
+
+    ``purged_ts`` is the time of the token call that purged the row (NULL if
+    it is still in the ledger); ``purged_before_expiry`` tells whether the
+    token stopped being readable before it expired.
+    """
+    rows = LedgerModel(ledger_calls(src)).state_rows.where(F.col("assigned"))
+    purged_ts = F.col("purged_at.ts")
+    return rows.select(F.col("row_id").alias("call_id"), F.col("code").alias("state_code"), "assigned_by",
+                       "assigned_ts", "expires_ts", purged_ts.alias("purged_ts"),
+                       F.coalesce(purged_ts < F.col("expires_ts"), F.lit(False)).alias("purged_before_expiry"))
+
+
 def auth_ledger_replay(src: Sources) -> DataFrame:
     """The ledger after the whole call log."""
     return LedgerModel(ledger_calls(src)).ledger()

@@ -147,7 +147,15 @@ STUDENT_TABLE_MAINTAIN_SQL = f"WITH {_roster(TERM)} SELECT {ROSTER19} FROM roste
 STUDENT_EXTRACT_FILE_SQL = (f"WITH {_roster(TERM)} SELECT DISTINCT {FEED_LINE} AS line FROM roster "
                             "WHERE program IS NOT NULL")
 
+STUDENT_FEED_DELTA_SQL = f"""
+WITH l1 AS (WITH {_roster("202620")} SELECT DISTINCT {FEED_LINE} AS line FROM roster WHERE program IS NOT NULL),
+     l2 AS (WITH {_roster(TERM)} SELECT DISTINCT {FEED_LINE} AS line FROM roster WHERE program IS NOT NULL)
+SELECT line, 'added' AS change FROM l2 WHERE line NOT IN (SELECT line FROM l1)
+UNION ALL
+SELECT line, 'removed' AS change FROM l1 WHERE line NOT IN (SELECT line FROM l2)"""
+
 STUDENT_SQL: dict[str, str] = {
+    "student_feed_delta": STUDENT_FEED_DELTA_SQL,
     "student_current_curriculum": f"WITH {_curriculum()} SELECT person_id, program, seq, activity_day FROM cc",
     "student_latest_record": f"WITH {_latest_record(TERM)} SELECT * FROM lr",
     "student_required_profile": f"WITH {_profile()} SELECT * FROM prof",

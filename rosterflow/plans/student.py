@@ -284,3 +284,12 @@ def student_drop_reasons(src: Sources, term: str = DEFAULT_TERM, programs=None)
               .when(F.col("_prog").isNull(), "unknown_program")
               .otherwise("kept"))
     return flags.select("person_id", reason.alias("reason"))
+
+
+def student_feed_delta(src: Sources, term_1: str = "202620", term_2: str = DEFAULT_TERM, programs=None) -> DataFrame:
+    """Student feed lines added and removed between the rosters of two terms (exact text)."""
+    l1 = student_extract_file(student_table_maintain(src, term_1, programs))
+    l2 = student_extract_file(student_table_maintain(src, term_2, programs))
+    added = l2.join(l1, "line", "left_anti").withColumn("change", F.lit("added"))
+    removed = l1.join(l2, "line", "left_anti").withColumn("change", F.lit("removed"))
+    return added.unionByName(removed)

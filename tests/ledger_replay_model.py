@@ -21,6 +21,7 @@ def replay(calls, until=None):
     if until is not None:
         ordered = [c for c in ordered if c["call_ts"] <= until]
     ledger = {}
+    purged = {}
     checks, assigns, reads = {}, {}, {}
     for c in ordered:
         kind, ts, cid = c["call_kind"], c["call_ts"], c["call_id"]
@@ -29,7 +30,7 @@ def replay(calls, until=None):
             ledger[cid] = {"state_code": code, "entered_ts": ts, "access_token": None, "expires_ts": None}
         elif kind == "TOKEN":
             for rid in [r for r, row in ledger.items() if row["entered_ts"] < ts - RETENTION]:
-                del ledger[rid]
+                purged[rid] = (ledger.pop(rid), ts)
             result = (False, None, None)
             if code is not None and token is not None:
                 pending = [r for r, row in ledger.items() if row["state_code"] == code and row["access_token"] is None]
@@ -46,4 +47,19 @@ def replay(calls, until=None):
             live = [(row["expires_ts"], row["access_token"]) for row in ledger.values()
                     if row["access_token"] is not None and row["expires_ts"] > ts]
             reads[cid] = max(live)[1] if live else "NoActive"
+    replay.purged = purged
     return ledger, checks, assigns, reads
+
+
+def lifetimes(calls):
+    """Per attached token: (state_code, attaching call, attach time, expiry, purge time, purged before expiry)."""
+    ledger, _, assigns, _ = replay(calls)
+    rows = {rid: (row, None) for rid, row in ledger.items()}
+    rows.update(replay.purged)
+    out = {}
+    for tok_id, (ok, rid, expires) in assigns.items():
+        if ok:
+            row, purged_ts = rows[rid]
+            out[rid] = (row["state_code"], tok_id, expires - TTL, expires, purged_ts,
+                        purged_ts is not None and purged_ts < expires)
+    return out

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from conftest import data_dir
-from ledger_replay_model import replay
+from ledger_replay_model import lifetimes, replay
 from rosterflow.plans import ledger as L
 from rosterflow.sources.schemas import SCHEMAS
 from rosterflow.sources.tables import Sources
@@ -106,3 +106,12 @@ def test_hot_state_codes_split_into_chunks(spark):
     assert {r.call_id: (r.state_code, r.result) for r in model.state_checks().collect()} == checks
     assert {r.call_id: (r.assigned, r.target_call_id, r.expires_ts) for r in model.token_assignments().collect()} == assigns
     assert {r.call_id: r.token for r in model.active_token_reads().collect()} == reads
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_token_lifetimes_match_replay(spark, scale):
+    src = Sources(spark, data_dir(scale))
+    calls = [r.asDict() for r in src.auth_calls.collect()]
+    got = {r.call_id: (r.state_code, r.assigned_by, r.assigned_ts, r.expires_ts, r.purged_ts, r.purged_before_expiry)
+           for r in L.auth_token_lifetimes(src).collect()}
+    assert got == lifetimes(calls)
