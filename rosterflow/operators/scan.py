@@ -15,8 +15,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rosterflow.functions.columns import ts_micros
 from rosterflow.session import materialize
@@ -24,16 +25,31 @@ from rosterflow.session import materialize
 CHUNKS = 256
 
 
-def time_chunk_bounds(df: DataFrame, keys: Sequence[str], time_col: str, chunk_rows: int) -> DataFrame:
-    """Chunk boundaries (microsecond quantiles of ``time_col``) of the keys with more than ``chunk_rows`` rows.
+def _coord(df: DataFrame, col: str) -> Column:
+    """The order column as a number: microseconds for timestamps, the value itself otherwise."""
+    if isinstance(df.schema[col].dataType, (T.TimestampNTZType, T.TimestampType)):
+        return ts_micros(col)
+    return F.col(col).cast("long")
 
-    The result has one row per such key and is small (at most
-    ``rows / chunk_rows`` keys); it is fixed once, because approximate
-    quantiles need not be identical when recomputed, and every scan that
-    uses it must see the same chunks.
+
+def has_hot_keys(df: DataFrame, keys: Sequence[str], chunk_rows: int) -> bool:
+    """Whether some key has more than ``chunk_rows`` rows (one aggregate, combined map-side)."""
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    return bool(counts.where(F.col("_n") > chunk_rows).take(1))
+
+
+def time_chunk_bounds(df: DataFrame, keys: Sequence[str], time_col: str, chunk_rows: int) -> DataFrame | None:
+    """Chunk boundaries (quantiles of the order column) of the keys with more than ``chunk_rows`` rows.
+
+    Returns None when no key is that large.  Otherwise the result has one
+    row per such key (at most ``rows / chunk_rows``); it is fixed once,
+    because approximate quantiles need not be identical when recomputed,
+    and every scan that uses it must see the same chunks.
     """
+    if not has_hot_keys(df, keys, chunk_rows):
+        return None
     ks = list(keys)
-    x = ts_micros(time_col)
+    x = _coord(df, time_col)
     hot = df.groupBy(*ks).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > chunk_rows).select(*ks)
     fractions = [i / CHUNKS for i in range(1, CHUNKS)]
     bounds = (df.join(hot, ks, "left_semi").groupBy(*ks)
@@ -41,29 +57,32 @@ def time_chunk_bounds(df: DataFrame, keys: Sequence[str], time_col: str, chunk_r
     return materialize(bounds)
 
 
-def assign_chunks(df: DataFrame, keys: Sequence[str], time_col: str, bounds: DataFrame) -> DataFrame:
+def assign_chunks(df: DataFrame, keys: Sequence[str], time_col: str, bounds: DataFrame | None) -> DataFrame:
     """Add ``_chunk``: 0 for ordinary keys, the number of boundaries at or before the row's time otherwise."""
-    x = ts_micros(time_col)
+    if bounds is None:
+        return df.withColumn("_chunk", F.lit(0))
+    x = _coord(df, time_col)
     return (df.join(bounds, list(keys), "left")
             .withColumn("_chunk", F.coalesce(F.size(F.filter("_bounds", lambda b: b <= x)), F.lit(0)))
             .drop("_bounds"))
 
 
-def chunk_by_time(df: DataFrame, keys: Sequence[str], time_col: str, chunk_rows: int) -> DataFrame:
-    """:func:`assign_chunks` with boundaries computed from ``df`` itself."""
-    return assign_chunks(df, keys, time_col, time_chunk_bounds(df, keys, time_col, chunk_rows))
-
-
 def running_max_in_chunks(chunked: DataFrame, keys: Sequence[str], time_col: str, tiebreak: str,
-                          values: dict[str, str], inclusive: bool = True) -> DataFrame:
-    """Running maxima over a frame that already carries ``_chunk`` (see :func:`chunk_by_time`).
+                          values: dict[str, str], inclusive: bool = True, split: bool = True) -> DataFrame:
+    """Running maxima over a frame that already carries ``_chunk`` (see :func:`assign_chunks`).
 
     ``values`` maps output column to input column; all maxima share one
-    window pass and one per-chunk summary.  The ``_chunk`` column is kept.
+    window pass and one per-chunk summary.  With ``split=False`` (no key
+    was chunked) the carry step is skipped.  The ``_chunk`` column is kept.
     """
     ks = list(keys)
     end = Window.currentRow if inclusive else -1
     w = Window.partitionBy(*ks, "_chunk").orderBy(time_col, tiebreak).rowsBetween(Window.unboundedPreceding, end)
+    if not split:
+        out = chunked
+        for name, v in values.items():
+            out = out.withColumn(name, F.max(v).over(w))
+        return out
     local = chunked
     for out, v in values.items():
         local = local.withColumn(f"_local_{out}", F.max(v).over(w))
@@ -79,12 +98,26 @@ def running_max_in_chunks(chunked: DataFrame, keys: Sequence[str], time_col: str
     return joined
 
 
+AUTO = "auto"
+
+
 def keyed_running_max(df: DataFrame, keys: Sequence[str], time_col: str, tiebreak: str, value: str, out: str,
-                      inclusive: bool = True, chunk_rows: int = 1_000_000, bounds: DataFrame | None = None) -> DataFrame:
+                      inclusive: bool = True, chunk_rows: int = 1_000_000, bounds=AUTO) -> DataFrame:
     """Per key, ordered by ``(time_col, tiebreak)``: the maximum of ``value`` over the rows up to
-    this one (``inclusive``) or strictly before it.  NULL values are ignored.  Pass ``bounds``
-    (from :func:`time_chunk_bounds`) to reuse chunk boundaries across scans.
+    this one (``inclusive``) or strictly before it.  NULL values are ignored.
+
+    By default one aggregate checks for keys with more than ``chunk_rows``
+    rows; only if there are any is the input materialised (so the boundary
+    pass and the scan read one computed result) and cut into chunks.  Pass
+    ``bounds`` from :func:`time_chunk_bounds` to reuse one chunking (None
+    meaning no key is chunked).
     """
-    chunked = (chunk_by_time(df, keys, time_col, chunk_rows) if bounds is None
-               else assign_chunks(df, keys, time_col, bounds))
-    return running_max_in_chunks(chunked, keys, time_col, tiebreak, {out: value}, inclusive).drop("_chunk")
+    if isinstance(bounds, str):
+        if has_hot_keys(df, keys, chunk_rows):
+            df = materialize(df)
+            bounds = time_chunk_bounds(df, keys, time_col, chunk_rows)
+        else:
+            bounds = None
+    chunked = assign_chunks(df, keys, time_col, bounds)
+    return running_max_in_chunks(chunked, keys, time_col, tiebreak, {out: value}, inclusive,
+                                 split=bounds is not None).drop("_chunk")

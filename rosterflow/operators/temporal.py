@@ -84,21 +84,27 @@ def latest_composite(df: DataFrame, keys: str | Sequence[str], parts: Sequence[s
 
 
 def validity_intervals(df: DataFrame, keys: str | Sequence[str], effective: str,
-                       valid_from: str = "valid_from", valid_to: str = "valid_to") -> DataFrame:
+                       valid_from: str = "valid_from", valid_to: str = "valid_to",
+                       chunk_rows: int = 1_000_000) -> DataFrame:
     """Add ``[valid_from, valid_to)`` per row: its effective time and the key's next greater one.
 
     Tied rows share their bounds; the last version is open (``valid_to`` NULL).
-    Computed with one running-minimum range frame over the key, ordered by
-    descending time, so each key is sorted once and no self-join is needed.
+    The distinct effective times of each key are scanned in descending
+    order (a running maximum of the negated time over strictly earlier
+    entries) and joined back, so a key with very many versions is split
+    into time chunks instead of occupying one task.
     """
+    from rosterflow.operators.scan import keyed_running_max
+
     ks = _cols(keys)
     micros = F.timestamp_diff("MICROSECOND", F.lit("1900-01-01 00:00:00").cast("timestamp_ntz"), F.col(effective))
-    w = (Window.partitionBy(*ks).orderBy(F.col("_neg"))
-         .rangeBetween(Window.unboundedPreceding, -1))
-    return (df.withColumn("_neg", -micros)
-            .withColumn(valid_to, F.min(F.col(effective)).over(w))
-            .withColumn(valid_from, F.col(effective))
-            .drop("_neg"))
+    times = df.select(*ks, effective).where(F.col(effective).isNotNull()).distinct().withColumn("_neg", -micros)
+    nxt = keyed_running_max(times, ks, "_neg", "_neg", "_neg", "_next_neg", inclusive=False, chunk_rows=chunk_rows)
+    base = F.lit("1900-01-01 00:00:00").cast("timestamp_ntz")
+    bounds = nxt.select(*ks, effective, F.when(F.col("_next_neg").isNotNull(), F.timestamp_add(
+        "MICROSECOND", -F.col("_next_neg"), base)).alias(valid_to))
+    return (df.join(bounds, [*ks, effective], "left")
+            .withColumn(valid_from, F.col(effective)))
 
 
 def pick_one(df: DataFrame, where: Column, order: Sequence[Column]) -> DataFrame:

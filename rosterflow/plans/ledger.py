@@ -99,7 +99,9 @@ class LedgerModel:
         states = (states.join(self._purge_positions(states), "row_id", "left")
                   .withColumn("pos", F.struct(F.col("entered_ts").alias("ts"), F.col("row_id").alias("id"))))
         states = assign_chunks(states, ["code"], "entered_ts", self.bounds)
-        states = running_max_in_chunks(states, ["code"], "entered_ts", "row_id", {"prev_pos": "pos"}, inclusive=False)
+        split = self.bounds is not None
+        states = running_max_in_chunks(states, ["code"], "entered_ts", "row_id", {"prev_pos": "pos"},
+                                       inclusive=False, split=split)
         prev = states.select("code", F.col("pos").alias("prev_pos"), F.col("entered_ts").alias("prev_entered"))
         states = states.join(prev, ["code", "prev_pos"], "left")
 
@@ -124,7 +126,8 @@ class LedgerModel:
         # comes after the latest failed Y at or before it.
         rows = running_max_in_chunks(rows.withColumn("_xv", F.when(F.col("x"), F.col("pos")))
                                      .withColumn("_nyv", F.when(~F.col("y"), F.col("pos"))),
-                                     ["code"], "entered_ts", "row_id", {"_last_x": "_xv", "_last_not_y": "_nyv"})
+                                     ["code"], "entered_ts", "row_id", {"_last_x": "_xv", "_last_not_y": "_nyv"},
+                                     split=split)
         rows = rows.withColumn("assigned", F.col("_last_x").isNotNull()
                                & (F.col("_last_not_y").isNull() | (F.col("_last_x") > F.col("_last_not_y"))))
         prev_flags = rows.select("code", F.col("pos").alias("prev_pos"), F.col("assigned").alias("prev_assigned"),
