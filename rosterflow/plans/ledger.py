@@ -89,51 +89,67 @@ class LedgerModel:
     def _state_rows(self) -> DataFrame:
         """One row per registered state code, with its purge position and whether and by whom it got a token.
 
-        Rows of one code are ordered by their position ``(entered_ts, row_id)``.
-        Every per-code step is a chunked running maximum, an aggregate or a
-        one-to-one join on (code, position), so a code with very many rows is
-        still processed in parallel.
+        Rows and valid token calls of one code are ordered by position
+        ``(ts, id)``.  One exclusive running maximum of a row struct gives each
+        row its predecessor and each call the row whose segment it falls in;
+        a second pass with the same window carries that row's predecessor.
+        The recurrence then needs one more per-code pass.  Each pass is a
+        (chunked, if a code is very large) running maximum, so no step joins
+        a code's rows with each other.
         """
+        split = self.bounds is not None
         states = (self.calls.where((F.col("call_kind") == "STATE") & F.col("code").isNotNull())
                   .select(F.col("call_id").alias("row_id"), "code", F.col("call_ts").alias("entered_ts")))
-        states = (states.join(self._purge_positions(states), "row_id", "left")
-                  .withColumn("pos", F.struct(F.col("entered_ts").alias("ts"), F.col("row_id").alias("id"))))
-        states = assign_chunks(states, ["code"], "entered_ts", self.bounds)
-        split = self.bounds is not None
-        states = running_max_in_chunks(states, ["code"], "entered_ts", "row_id", {"prev_pos": "pos"},
-                                       inclusive=False, split=split)
-        prev = states.select("code", F.col("pos").alias("prev_pos"), F.col("entered_ts").alias("prev_entered"))
-        states = states.join(prev, ["code", "prev_pos"], "left")
-
-        # Valid token calls, each placed in the segment of the latest row of its code before it.
+        states = states.join(self._purge_positions(states), "row_id", "left")
+        pos = F.struct(F.col("entered_ts").alias("ts"), F.col("row_id").alias("id"))
+        row = F.struct(pos.alias("pos"), F.col("entered_ts").alias("entered_ts"), F.col("purged_at").alias("purged_at"))
+        marks = states.select("code", F.col("entered_ts").alias("ts"), F.col("row_id").alias("id"),
+                              row.alias("_row"), F.lit(True).alias("_is_row"))
         tokens = (self.calls.where((F.col("call_kind") == "TOKEN") & F.col("code").isNotNull()
                                    & F.col("token").isNotNull())
-                  .select("code", F.col("call_ts").alias("ts"), F.col("call_id").alias("id"), "token"))
-        seg = self._segment_of(tokens, states)
-        seg = seg.join(states.select("code", F.col("pos").alias("seg_pos"), "entered_ts", "prev_entered"),
-                       ["code", "seg_pos"], "inner")
-        alive = F.col("ts") <= shift_seconds("entered_ts", RETENTION_SECONDS)
-        prev_gone = F.col("prev_entered").isNull() | (F.col("ts") > shift_seconds("prev_entered", RETENTION_SECONDS))
+                  .select("code", F.col("call_ts").alias("ts"), F.col("call_id").alias("id"), "token",
+                          F.lit(None).cast(marks.schema["_row"].dataType).alias("_row"),
+                          F.lit(False).alias("_is_row")))
+        events = assign_chunks(tokens.unionByName(marks, allowMissingColumns=True), ["code"], "ts", self.bounds)
+        events = running_max_in_chunks(events, ["code"], "ts", "id", {"_before": "_row"}, inclusive=False,
+                                       split=split)
+        with_prev = F.when(F.col("_is_row"), F.struct(F.col("_row.pos").alias("pos"),
+                                                      F.col("_row.entered_ts").alias("entered_ts"),
+                                                      F.col("_before.entered_ts").alias("prev_entered")))
+        events = running_max_in_chunks(events.withColumn("_row2", with_prev), ["code"], "ts", "id",
+                                       {"_seg": "_row2"}, inclusive=False, split=split)
+
+        # Valid token calls grouped by the row whose segment they fall in.
+        seg = events.where(~F.col("_is_row") & F.col("_seg").isNotNull())
+        prev_gone = (F.col("_seg.prev_entered").isNull()
+                     | (F.col("ts") > F.col("_seg.prev_entered") + F.make_dt_interval(secs=F.lit(RETENTION_SECONDS))))
         call = F.struct(F.col("ts"), F.col("id"), F.col("token"))
-        witnesses = seg.groupBy("code", "seg_pos").agg(
-            F.min(call).alias("first_call"), F.min(F.when(prev_gone, call)).alias("first_clear_call"))
+        witnesses = (seg.groupBy("code", F.col("_seg.pos").alias("pos")).agg(
+                         F.min(call).alias("first_call"), F.min(F.when(prev_gone, call)).alias("first_clear_call")))
 
+        rows = (events.where(F.col("_is_row"))
+                .select("code", F.col("id").alias("row_id"), F.col("ts").alias("entered_ts"),
+                        F.col("_row.pos").alias("pos"), F.col("_row.purged_at").alias("purged_at"),
+                        F.col("_before.pos").alias("prev_pos"), F.col("_before.purged_at").alias("prev_purged_at")))
         ttl = shift_seconds("entered_ts", RETENTION_SECONDS)
-        rows = (states.join(witnesses.withColumnRenamed("seg_pos", "pos"), ["code", "pos"], "left")
+        rows = (rows.join(witnesses, ["code", "pos"], "left")
                 .withColumn("y", F.coalesce(F.col("first_call.ts") <= ttl, F.lit(False)))
-                .withColumn("x", F.coalesce(F.col("first_clear_call.ts") <= ttl, F.lit(False))))
-        # A_k = X_k or (Y_k and A_{k-1}): row k is assigned when the latest X at or before it
-        # comes after the latest failed Y at or before it.
-        rows = running_max_in_chunks(rows.withColumn("_xv", F.when(F.col("x"), F.col("pos")))
-                                     .withColumn("_nyv", F.when(~F.col("y"), F.col("pos"))),
-                                     ["code"], "entered_ts", "row_id", {"_last_x": "_xv", "_last_not_y": "_nyv"},
-                                     split=split)
-        rows = rows.withColumn("assigned", F.col("_last_x").isNotNull()
-                               & (F.col("_last_not_y").isNull() | (F.col("_last_x") > F.col("_last_not_y"))))
-        prev_flags = rows.select("code", F.col("pos").alias("prev_pos"), F.col("assigned").alias("prev_assigned"),
-                                 F.col("purged_at").alias("prev_purged_at"))
-        rows = (rows.join(prev_flags, ["code", "prev_pos"], "left")
-                .withColumn("prev_assigned", F.coalesce("prev_assigned", F.lit(False)))
+                .withColumn("x", F.coalesce(F.col("first_clear_call.ts") <= ttl, F.lit(False)))
+                .withColumn("_xv", F.when(F.col("x"), F.col("pos")))
+                .withColumn("_nyv", F.when(~F.col("y"), F.col("pos"))))
+        # A_k = X_k or (Y_k and A_{k-1}): row k is assigned when the latest X at or before it comes
+        # after the latest failed Y at or before it; the same over earlier rows gives A_{k-1}.
+        rows = assign_chunks(rows, ["code"], "entered_ts", self.bounds)
+        rows = running_max_in_chunks(rows, ["code"], "entered_ts", "row_id",
+                                     {"_last_x": "_xv", "_last_not_y": "_nyv"}, split=split)
+        rows = running_max_in_chunks(rows, ["code"], "entered_ts", "row_id",
+                                     {"_prev_x": "_xv", "_prev_not_y": "_nyv"}, inclusive=False, split=split)
+
+        def holds(last_x: str, last_not_y: str) -> Column:
+            return F.col(last_x).isNotNull() & (F.col(last_not_y).isNull() | (F.col(last_x) > F.col(last_not_y)))
+
+        rows = (rows.withColumn("assigned", holds("_last_x", "_last_not_y"))
+                .withColumn("prev_assigned", holds("_prev_x", "_prev_not_y"))
                 .withColumn("has_prev", F.col("prev_pos").isNotNull()))
         witness = F.when(F.col("assigned"), F.when(F.col("prev_assigned"), F.col("first_call"))
                          .otherwise(F.col("first_clear_call")))
