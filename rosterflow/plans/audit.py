@@ -17,34 +17,62 @@ def _union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+# Typed slots of the unpivoted value: each column lands in the slot of its type, so values are
+# compared as their own type, never through a text rendering.
+_SLOTS = {"s": T.StringType(), "l": T.LongType(), "d": T.DoubleType(), "t": T.TimestampNTZType(), "dt": T.DateType()}
+
+
+def _slot_of(dtype: T.DataType) -> str:
+    if isinstance(dtype, T.StringType):
+        return "s"
+    if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
+        return "l"
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        return "d"
+    if isinstance(dtype, (T.TimestampNTZType, T.TimestampType)):
+        return "t"
+    if isinstance(dtype, T.DateType):
+        return "dt"
+    raise TypeError(f"no profile slot for {dtype}")
+
+
 def source_profile(src: Sources) -> DataFrame:
     """Per table and column: rows, NULLs, blank strings and distinct non-NULL values.
 
-    Each table is scanned once: the per-column counts are one aggregate
-    (Catalyst expands the distinct counts into one shuffle with map-side
-    de-duplication), and the result is unpivoted to one row per column.
-    Every table is read with its fixed schema, so a changed file fails.
+    Every table is scanned once under its fixed schema (a changed file
+    fails) and unpivoted to one row per (column, value); all tables then go
+    through one aggregation by (table, column, value), combined map-side,
+    and one small roll-up per column.
     """
-    parts = []
+    longs = []
     for name in SOURCE_TABLES:
-        df = src.table(name)
-        aggs = [F.count(F.lit(1)).alias("n_rows")]
-        for f in SCHEMAS[name].fields:
-            c = F.col(f.name)
-            aggs.append(F.count(F.when(c.isNull(), 1)).alias(f"{f.name}__nulls"))
-            if isinstance(f.dataType, T.StringType):
-                aggs.append(F.count(F.when(F.btrim(c, F.lit(" ")) == "", 1)).alias(f"{f.name}__blanks"))
-            else:
-                aggs.append(F.lit(0).cast("long").alias(f"{f.name}__blanks"))
-            aggs.append(F.countDistinct(c).alias(f"{f.name}__distinct"))
-        stats = df.agg(*aggs)
-        rows = F.explode(F.array(*[
-            F.struct(F.lit(f.name).alias("column_name"), F.col(f"{f.name}__nulls").alias("nulls"),
-                     F.col(f"{f.name}__blanks").alias("blanks"), F.col(f"{f.name}__distinct").alias("n_distinct"))
-            for f in SCHEMAS[name].fields]))
-        parts.append(stats.select(F.lit(name).alias("table_name"), "n_rows", rows.alias("c"))
-                     .select("table_name", "c.column_name", "n_rows", "c.nulls", "c.blanks", "c.n_distinct"))
-    return _union_all(parts)
+        fields = SCHEMAS[name].fields
+        cells = []
+        for f in fields:
+            slot = _slot_of(f.dataType)
+            cells.append(F.struct(F.lit(f.name).alias("column_name"),
+                                  *[(F.col(f.name).cast(t) if k == slot else F.lit(None).cast(t)).alias(k)
+                                    for k, t in _SLOTS.items()]))
+        longs.append(src.table(name).select(F.lit(name).alias("table_name"), F.explode(F.array(*cells)).alias("c"))
+                     .select("table_name", "c.*"))
+    cells = _union_all(longs)
+    values = list(_SLOTS)
+    per_value = cells.groupBy("table_name", "column_name", *values).agg(F.count(F.lit(1)).alias("_c"))
+    all_null = F.lit(True)
+    for v in values:
+        all_null = all_null & F.col(v).isNull()
+    blank = F.col("s").isNotNull() & (F.btrim(F.col("s"), F.lit(" ")) == "")
+    stats = (per_value.groupBy("table_name", "column_name")
+             .agg(F.sum("_c").alias("n_rows"), F.sum(F.when(all_null, F.col("_c")).otherwise(0)).alias("nulls"),
+                  F.sum(F.when(blank, F.col("_c")).otherwise(0)).alias("blanks"),
+                  F.count(F.when(~all_null, 1)).alias("n_distinct")))
+    # Every documented column gets a row, also for an empty table (the spine is schema metadata).
+    spine = src.spark.createDataFrame([(n, f.name) for n in SOURCE_TABLES for f in SCHEMAS[n].fields],
+                                      "table_name string, column_name string")
+    return (spine.join(stats, ["table_name", "column_name"], "left")
+            .select("table_name", "column_name",
+                    *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+                      for c in ("n_rows", "nulls", "blanks", "n_distinct")]))
 
 
 ID_COLUMNS = ("person_id", "call_id")
