@@ -284,14 +284,17 @@ def auth_ledger_retention(src: Sources, as_of: str = RETENTION_AS_OF) -> DataFra
 
 
 def auth_state_checks(src: Sources) -> DataFrame:
+    """Every check call answered: Valid when exactly one pending row holds its code at that point, else Invalid."""
     return LedgerModel(ledger_calls(src)).state_checks()
 
 
 def auth_token_assignments(src: Sources) -> DataFrame:
+    """Every token call: whether it attached its token, to which registered row, and the expiry."""
     return LedgerModel(ledger_calls(src)).token_assignments()
 
 
 def auth_active_token_reads(src: Sources) -> DataFrame:
+    """Every active-token read: the unexpired visible token with the latest expiry, else NoActive."""
     return LedgerModel(ledger_calls(src)).active_token_reads()
 
 
