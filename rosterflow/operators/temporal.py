@@ -105,8 +105,3 @@ def validity_intervals(df: DataFrame, keys: str | Sequence[str], effective: str,
         "MICROSECOND", -F.col("_next_neg"), base)).alias(valid_to))
     return (df.join(bounds, [*ks, effective], "left")
             .withColumn(valid_from, F.col(effective)))
-
-
-def pick_one(df: DataFrame, where: Column, order: Sequence[Column]) -> DataFrame:
-    """One qualifying row, the first by ``order``."""
-    return df.where(where).orderBy(*order).limit(1)

@@ -163,6 +163,7 @@ STUDENT_SQL: dict[str, str] = {
     "student_secondary_email": f"WITH {_contacts()} SELECT person_id, secondary_email FROM sec",
     "student_phones": f"WITH {_contacts()} SELECT person_id, phone, cell_phone FROM phones",
     "current_addresses": f"WITH {_addresses()} SELECT * FROM ca",
+    "current_addresses_stream": f"WITH {_addresses()} SELECT * FROM ca",
     "student_mailing_address": f"WITH {_addresses()} SELECT person_id, street1, city, state, postal FROM mail",
     "student_table_maintain": STUDENT_TABLE_MAINTAIN_SQL,
     "student_tables_current_term": STUDENT_TABLE_MAINTAIN_SQL,

@@ -16,12 +16,29 @@ RECOMMENDED_CONF = {
 }
 
 
+# Sizing for large inputs: splits and shuffle partitions of about 256 MB (adaptive execution
+# coalesces small ones and splits skewed ones), broadcasts only below a size measured at run time,
+# and an on-disk state store for the streaming jobs.
+CLUSTER_CONF = {
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8192",
+    "spark.sql.shuffle.partitions": "2000",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "rosterflow", conf: dict[str, str] | None = None,
-                  ) -> SparkSession:
+                  cluster: bool = False) -> SparkSession:
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for k, v in {**RECOMMENDED_CONF, **(conf or {})}.items():
+    base = {**RECOMMENDED_CONF, **(CLUSTER_CONF if cluster else {})}
+    for k, v in {**base, **(conf or {})}.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()
 
