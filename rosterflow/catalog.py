@@ -302,3 +302,7 @@ def student_feed_delta(spark, root) -> DataFrame:
 
 def auth_token_lifetimes(spark, root) -> DataFrame:
     return ledger.auth_token_lifetimes(_src(spark, root))
+
+
+def contact_point_quality(spark, root) -> DataFrame:
+    return audit.contact_point_quality(_src(spark, root))

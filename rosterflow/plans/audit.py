@@ -150,3 +150,23 @@ def org_version_overlaps(src: Sources) -> DataFrame:
     return pairs.select(F.col("a.org_code").alias("org_code"),
                         F.col("a.valid_from").alias("first_from"), F.col("a.valid_to").alias("first_to"),
                         F.col("b.valid_from").alias("second_from"), F.col("b.valid_to").alias("second_to"))
+
+
+def contact_point_quality(src: Sources) -> DataFrame:
+    """Per person, contact values the feeds pass through unchanged but receivers may reject.
+
+    ``bad_numbers``: phone numbers present but not exactly seven digits
+    (dashed or short); ``padded_emails``: addresses with leading or trailing
+    spaces; ``upper_case_emails``: addresses with an ASCII capital letter.
+    Only persons with at least one such value appear.
+    """
+    cp = src.contact_points
+    phone = F.col("channel") == "PHONE"
+    email = F.col("channel") == "EMAIL"
+    addr = F.col("email_address")
+    out = cp.groupBy("person_id").agg(
+        F.count(F.when(phone & F.col("number").isNotNull() & ~F.col("number").rlike("^[0-9]{7}$"), 1))
+        .alias("bad_numbers"),
+        F.count(F.when(email & addr.isNotNull() & (addr != F.btrim(addr, F.lit(" "))), 1)).alias("padded_emails"),
+        F.count(F.when(email & addr.rlike("[A-Z]"), 1)).alias("upper_case_emails"))
+    return out.where((F.col("bad_numbers") + F.col("padded_emails") + F.col("upper_case_emails")) > 0)

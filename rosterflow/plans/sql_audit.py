@@ -37,7 +37,18 @@ APPROX_REGISTRANTS_BY_TERM_SQL = """
 SELECT term, CAST(count(DISTINCT person_id) AS DOUBLE) AS registrants_estimate FROM registrations
 WHERE term IS NOT NULL AND status IN ('RE', 'RW', 'AU', 'FL') GROUP BY term"""
 
+CONTACT_POINT_QUALITY_SQL = """
+SELECT person_id, bad_numbers, padded_emails, upper_case_emails FROM (
+  SELECT person_id,
+         count(*) FILTER (WHERE channel = 'PHONE' AND number IS NOT NULL
+                                AND NOT regexp_full_match(number, '[0-9]{7}')) AS bad_numbers,
+         count(*) FILTER (WHERE channel = 'EMAIL' AND email_address <> trim(email_address, ' ')) AS padded_emails,
+         count(*) FILTER (WHERE channel = 'EMAIL' AND regexp_matches(email_address, '[A-Z]')) AS upper_case_emails
+  FROM contact_points GROUP BY person_id) q
+WHERE bad_numbers + padded_emails + upper_case_emails > 0"""
+
 AUDIT_SQL: dict[str, str] = {
+    "contact_point_quality": CONTACT_POINT_QUALITY_SQL,
     "approx_registrants_by_term": APPROX_REGISTRANTS_BY_TERM_SQL,
     "source_profile": SOURCE_PROFILE_SQL,
     "duplicate_row_report": DUPLICATE_ROW_REPORT_SQL,
