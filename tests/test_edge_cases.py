@@ -205,3 +205,13 @@ def test_term_resolution_needs_exactly_one_term(spark):
         with pytest.raises(student.TermResolutionError):
             student.resolve_term(src, None, "2026-10-01 00:00:00")
     assert student.resolve_term(sources(spark), None, "2026-10-01 00:00:00") == "202630"
+
+
+def test_guard_survives_column_pruning(spark):
+    emails = [{"person_id": 1, "channel": "EMAIL", "type_code": "WORK", "preferred_ind": "Y", "email_address": a}
+              for a in ("a@x", "b@x")]
+    table = staff.staff_extract_table(_one_person(spark, contact_points=emails))
+    with pytest.raises(Exception, match="strict lookup"):
+        table.count()
+    with pytest.raises(Exception, match="strict lookup"):
+        table.select("department").distinct().collect()
