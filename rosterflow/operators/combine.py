@@ -114,3 +114,16 @@ def guard_unique(df: DataFrame, n_cols: Sequence[str], message: str) -> DataFram
     worst = F.greatest(*[F.col(c) for c in n_cols]) if len(n_cols) > 1 else F.col(n_cols[0])
     check = F.when(worst > 1, F.raise_error(F.lit(message))).otherwise(F.lit(True))
     return df.where(check).drop(*n_cols)
+
+
+def columns_by_type(df: DataFrame, key: str | Sequence[str], type_col: str, types: Sequence[str],
+                    cols: Sequence[str]) -> DataFrame:
+    """One row per key with a column group per type: ``<col>_<type>`` from the row of that type.
+
+    Expects at most one row per (key, type), as for current addresses.  A
+    conditional aggregation rather than one join per type, so the child
+    table is shuffled once.
+    """
+    ks = _cols(key)
+    aggs = [F.max(F.when(F.col(type_col) == t, F.col(c))).alias(f"{c}_{t}") for t in types for c in cols]
+    return df.where(F.col(type_col).isin(*types)).groupBy(*ks).agg(*aggs)

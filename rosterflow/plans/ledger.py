@@ -239,6 +239,59 @@ class LedgerModel:
                 .select(F.col("rid").alias("call_id"), F.coalesce(F.col("best.t"), F.lit(NO_ACTIVE)).alias("token")))
 
 
+# ---------------------------------------------------------------- operations on a ledger snapshot
+#
+# The replay above answers whole call logs.  These apply one kind of call, given as a table of
+# requests, to a stored ledger snapshot (columns LEDGER_COLUMNS) and return the next snapshot or
+# the answers, for callers that process calls in batches of one kind.
+
+
+def register_states(ledger: DataFrame, requests: DataFrame, first_id: str = "call_id") -> DataFrame:
+    """Add a pending row per request with a state code (``requests``: call_id, state_code, entered_ts)."""
+    new = (requests.where(F.nullif("state_code", F.lit("")).isNotNull())
+           .select(first_id, "state_code", "entered_ts",
+                   F.lit(None).cast("string").alias("access_token"),
+                   F.lit(None).cast("timestamp_ntz").alias("expires_ts")))
+    return ledger.select(*LEDGER_COLUMNS).unionByName(new.withColumnRenamed(first_id, "call_id"))
+
+
+def validate_states(ledger: DataFrame, probes: DataFrame) -> DataFrame:
+    """Per probe (``state_code``): Valid when exactly one row without a token holds the code."""
+    pending = (ledger.where(F.col("access_token").isNull()).groupBy("state_code")
+               .agg(F.count(F.lit(1)).alias("_pending")))
+    return (probes.join(pending, "state_code", "left")
+            .select("state_code", F.when(F.nullif("state_code", F.lit("")).isNotNull() & (F.col("_pending") == 1),
+                                         F.lit("Valid")).otherwise(F.lit("Invalid")).alias("result")))
+
+
+def assign_tokens(ledger: DataFrame, grants: DataFrame, ttl_seconds: int = TOKEN_TTL_SECONDS) -> DataFrame:
+    """Attach tokens (``grants``: state_code, access_token, grant_ts) to codes with exactly one pending row.
+
+    Per code the earliest grant (then the smallest token) wins; grants with
+    a NULL or empty code or token are ignored; several pending rows block
+    the assignment.  Run :func:`retain` first to apply the purge.
+    """
+    g = (grants.where(F.nullif("state_code", F.lit("")).isNotNull() & F.nullif("access_token", F.lit("")).isNotNull())
+         .groupBy("state_code").agg(F.min(F.struct("grant_ts", "access_token")).alias("_g")))
+    pending = (ledger.where(F.col("access_token").isNull()).groupBy("state_code")
+               .agg(F.count(F.lit(1)).alias("_pending")))
+    take = g.join(pending, "state_code").where(F.col("_pending") == 1).select("state_code", "_g")
+    joined = ledger.join(take, "state_code", "left")
+    hit = F.col("_g").isNotNull() & F.col("access_token").isNull()
+    return joined.select(
+        "call_id", "state_code", "entered_ts",
+        F.when(hit, F.col("_g.access_token")).otherwise(F.col("access_token")).alias("access_token"),
+        F.when(hit, shift_seconds(F.col("_g.grant_ts"), ttl_seconds)).otherwise(F.col("expires_ts"))
+        .alias("expires_ts"))
+
+
+def active_token(ledger: DataFrame, as_of: str) -> DataFrame:
+    """One row: the token expiring latest after ``as_of`` (then the greatest token), else NoActive."""
+    live = ledger.where(F.col("access_token").isNotNull() & (F.col("expires_ts") > ts_lit(as_of)))
+    best = live.agg(F.max(F.struct("expires_ts", "access_token")).alias("_b"))
+    return best.select(F.coalesce(F.col("_b.access_token"), F.lit(NO_ACTIVE)).alias("token"))
+
+
 def auth_token_lifetimes(src: Sources) -> DataFrame:
     """Every token attachment: the row, the attaching call, expiry, and whether a purge removed it first.
 

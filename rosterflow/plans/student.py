@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.functions.columns import clean_field, day_text, format_phone, normalize_email, year_label
+from rosterflow.operators.combine import columns_by_type
 from rosterflow.operators.filters import current_rows, keep_codes
 from rosterflow.operators.temporal import keep_max, latest_composite, latest_per_key
 from rosterflow.plans.common import (DEFAULT_AS_OF, DEFAULT_TERM, codes, ethnicity_codes, program_codes,
@@ -119,16 +120,19 @@ def current_addresses(src: Sources) -> DataFrame:
 
 def student_mailing_address(src: Sources) -> DataFrame:
     """Mailing address falling back column by column through LL, MA and PM current addresses."""
-    cur = current_addresses(src).where(F.col("address_type").isin(*MAILING_FALLBACK))
-
-    def pick(col: str) -> list[Column]:
-        return [F.max(F.when(F.col("address_type") == t, F.nullif(F.col(col), F.lit("")))) for t in MAILING_FALLBACK]
-
-    return cur.groupBy("person_id").agg(
-        F.coalesce(*pick("line1"), F.lit(NO_ADDRESS)).alias("street1"),
-        F.coalesce(*pick("city")).alias("city"),
-        F.coalesce(*pick("state")).alias("state"),
-        F.coalesce(*pick("postal")).alias("postal"))
+    cur = current_addresses(src).select("person_id", "address_type",
+                                        *[F.nullif(F.col(c), F.lit("")).alias(c) for c in ("line1", "city", "state",
+                                                                                           "postal")])
+    wide = columns_by_type(cur, "person_id", "address_type", MAILING_FALLBACK, ["line1", "city", "state", "postal"])
+
+    def first(col: str) -> list[Column]:
+        return [F.col(f"{col}_{t}") for t in MAILING_FALLBACK]
+
+    return wide.select("person_id",
+                       F.coalesce(*first("line1"), F.lit(NO_ADDRESS)).alias("street1"),
+                       F.coalesce(*first("city")).alias("city"),
+                       F.coalesce(*first("state")).alias("state"),
+                       F.coalesce(*first("postal")).alias("postal"))
 
 
 def student_table_maintain(src: Sources, term: str = DEFAULT_TERM, programs=None) -> DataFrame:

@@ -115,3 +115,26 @@ def test_token_lifetimes_match_replay(spark, scale):
     got = {r.call_id: (r.state_code, r.assigned_by, r.assigned_ts, r.expires_ts, r.purged_ts, r.purged_before_expiry)
            for r in L.auth_token_lifetimes(src).collect()}
     assert got == lifetimes(calls)
+
+
+def test_snapshot_operations(spark):
+    # Made-up ledger rows and calls for the one-kind-at-a-time operations.
+    schema = "call_id long, state_code string, entered_ts timestamp_ntz, access_token string, expires_ts timestamp_ntz"
+    ledger = spark.createDataFrame([(1, "a", _at(), None, None), (2, "b", _at(), None, None),
+                                    (3, "b", _at(minutes=1), None, None)], schema)
+    reqs = spark.createDataFrame([(4, "c", _at(minutes=2)), (5, "", _at(minutes=2)), (6, None, _at(minutes=2))],
+                                 "call_id long, state_code string, entered_ts timestamp_ntz")
+    ledger = L.register_states(ledger, reqs)
+    assert sorted(r.call_id for r in ledger.collect()) == [1, 2, 3, 4]
+    probes = spark.createDataFrame([("a",), ("b",), ("z",), (None,)], "state_code string")
+    assert sorted((str(r.state_code), r.result) for r in L.validate_states(ledger, probes).collect()) == [
+        ("None", "Invalid"), ("a", "Valid"), ("b", "Invalid"), ("z", "Invalid")]
+    grants = spark.createDataFrame([("a", "late", _at(minutes=9)), ("a", "first", _at(minutes=5)),
+                                    ("b", "t", _at(minutes=5)), ("c", None, _at(minutes=5))],
+                                   "state_code string, access_token string, grant_ts timestamp_ntz")
+    after = {r.call_id: (r.access_token, r.expires_ts) for r in L.assign_tokens(ledger, grants).collect()}
+    assert after[1] == ("first", _at(minutes=5, seconds=85_536))
+    assert after[2] == (None, None) and after[3] == (None, None) and after[4] == (None, None)
+    nxt = L.assign_tokens(ledger, grants)
+    assert L.active_token(nxt, str(_at(minutes=6))).collect()[0].token == "first"
+    assert L.active_token(nxt, str(_at(minutes=5, seconds=85_536))).collect()[0].token == "NoActive"
