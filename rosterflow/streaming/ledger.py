@@ -2,33 +2,68 @@
 
 Calls arrive out of ``call_ts`` order and may be delivered twice, and a
 late call can change what earlier calls did, so the ledger is not folded
-forward call by call.  Each micro-batch instead appends its calls to a
-durable call log (one folder per batch id, rewritten as a whole if the
-batch is replayed), and the ledger is rebuilt from the whole log with the
-batch replay plan, which applies every call_id once in ``(call_ts,
-call_id)`` order.  The rebuilt ledger is published as the version of that
-batch id, so a restart from the checkpoint neither loses nor doubles a
-call and always converges to the replay of everything received.
+forward call by call.  Two facts keep each micro-batch small:
+
+* whether a registered row gets a token depends only on the calls of its
+  own state code, so a batch recomputes just the codes it mentions, from
+  their whole history in the call log, and merges them into a stored
+  per-row table (every other code's rows are carried over unchanged);
+* whether a row is still in the ledger depends only on the latest token
+  call of all: a row survives while it was entered at most 30 days before
+  that call.
+
+Each batch appends its calls to a durable call log (one folder per batch
+id, rewritten as a whole if the batch is replayed) and publishes the row
+table and the ledger as the versions of that batch id (a committed version
+is kept as it is on replay).  A restart from the checkpoint therefore
+neither loses nor doubles a call, and the ledger always equals the replay
+of everything received.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rosterflow.plans.ledger import LedgerModel, ledger_calls
+from rosterflow.plans.ledger import LEDGER_COLUMNS, RETENTION_SECONDS, LedgerModel, ledger_calls
 from rosterflow.sources.schemas import SCHEMAS
-from rosterflow.sources.sinks import publish_table, read_table
+from rosterflow.sources.sinks import committed_versions, publish_table, read_table
 from rosterflow.sources.tables import Sources
 
 
-def _updater(log_root: str, ledger_root: str):
+def _version(batch_id: int) -> str:
+    return f"b{batch_id:015d}"
+
+
+def _previous(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
+    older = [v for v in committed_versions(spark, root) if v.rsplit("/", 1)[-1] < f"v={_version(batch_id)}"]
+    return spark.read.parquet(older[-1]) if older else None
+
+
+def _updater(log_root: str, rows_root: str, ledger_root: str):
     def update(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch.dropDuplicates(["call_id"]).write.mode("overwrite").parquet(f"{log_root}/batch={batch_id:015d}")
         log = spark.read.schema(SCHEMAS["auth_calls"]).parquet(f"{log_root}/batch=*")
-        ledger = LedgerModel(ledger_calls(Sources.from_frames(spark, {"auth_calls": log}))).ledger()
-        publish_table(ledger, ledger_root, version_name=f"b{batch_id:015d}")
+        touched = (batch.select(F.nullif("state_code", F.lit("")).alias("code"))
+                   .where(F.col("code").isNotNull()).distinct())
+        calls = ledger_calls(Sources.from_frames(spark, {"auth_calls": log})).join(touched, "code", "left_semi")
+        fresh = LedgerModel(calls).state_rows.select(
+            F.col("row_id").alias("call_id"), F.col("code").alias("state_code"), "entered_ts", "access_token",
+            "expires_ts")
+        previous = _previous(spark, rows_root, batch_id)
+        rows = fresh if previous is None else (
+            previous.join(touched.withColumnRenamed("code", "state_code"), "state_code", "left_anti")
+            .unionByName(fresh))
+        rows = spark.read.parquet(publish_table(rows.select(*LEDGER_COLUMNS), rows_root,
+                                                version_name=_version(batch_id)))
+        latest_token = log.where(F.col("call_kind") == "TOKEN").agg(F.max("call_ts").alias("t")).collect()[0]["t"]
+        ledger = rows
+        if latest_token is not None:
+            cutoff = F.lit(latest_token).cast("timestamp_ntz") - F.make_dt_interval(secs=F.lit(RETENTION_SECONDS))
+            ledger = rows.where(F.col("entered_ts") >= cutoff)
+        publish_table(ledger, ledger_root, version_name=_version(batch_id))
     return update
 
 
@@ -39,8 +74,8 @@ def start_ledger_stream(spark: SparkSession, source: str, out_root: str, checkpo
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     root = out_root.rstrip("/")
-    writer = (reader.parquet(source).writeStream.foreachBatch(_updater(f"{root}/call_log", f"{root}/token_ledger"))
-              .option("checkpointLocation", checkpoint))
+    update = _updater(f"{root}/call_log", f"{root}/ledger_rows", f"{root}/token_ledger")
+    writer = reader.parquet(source).writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
