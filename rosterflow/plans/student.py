@@ -40,12 +40,23 @@ def _programs(src: Sources, programs) -> DataFrame | list[str]:
     return programs_ending_in(src) if programs is None else programs
 
 
-def student_current_curriculum(src: Sources, programs=None) -> DataFrame:
-    """Curricula matching the person's greatest active allow-listed (day, sequence), any status."""
+def student_current_curriculum(src: Sources, programs=None, text_key: bool = False) -> DataFrame:
+    """Curricula matching the person's greatest active allow-listed (day, sequence), any status.
+
+    The sequence compares as a number (10 beats 9).  ``text_key=True``
+    compares the ISO day and the sequence joined as text instead, as a
+    system that concatenates them would (then 9 beats 10).
+    """
     cur = (src.curricula.select("person_id", "program", "seq", "status", "activity_ts")
            .withColumn("activity_day", F.to_date("activity_ts")))
     cur = keep_codes(cur, "program", _programs(src, programs))
-    rows = latest_composite(cur, "person_id", ["activity_day", "seq"], eligible=F.col("status") == "ACTIVE")
+    if text_key:
+        cur = cur.withColumn("_text_key", F.concat(F.date_format("activity_day", "yyyy-MM-dd"),
+                                                   F.col("seq").cast("string")))
+        parts = ["_text_key"]
+    else:
+        parts = ["activity_day", "seq"]
+    rows = latest_composite(cur, "person_id", parts, eligible=F.col("status") == "ACTIVE")
     return rows.select("person_id", "program", "seq", "activity_day").distinct()
 
 
@@ -222,9 +233,14 @@ def student_feed_line(birth_format: str = "yyyy-MM-dd", escape: bool = False) ->
     return F.concat_ws(",", *parts)
 
 
-def student_extract_file(table: DataFrame, birth_format: str = "yyyy-MM-dd") -> DataFrame:
-    """Distinct feed lines of the roster rows that have a programme."""
-    return table.where(F.col("program").isNotNull()).select(student_feed_line(birth_format).alias("line")).distinct()
+def student_extract_file(table: DataFrame, birth_format: str = "yyyy-MM-dd", escape: bool = False) -> DataFrame:
+    """Distinct feed lines of the roster rows that have a programme.
+
+    By default quotes inside values are written as they are; ``escape``
+    doubles them so the file parses as CSV.
+    """
+    line = student_feed_line(birth_format, escape)
+    return table.where(F.col("program").isNotNull()).select(line.alias("line")).distinct()
 
 
 def write_student_feed(table: DataFrame, feed_root: str, single_file: bool = False) -> str:

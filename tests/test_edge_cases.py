@@ -215,3 +215,18 @@ def test_guard_survives_column_pruning(spark):
         table.count()
     with pytest.raises(Exception, match="strict lookup"):
         table.select("department").distinct().collect()
+
+
+def test_curriculum_text_key_order(spark):
+    cur = [{"person_id": 1, "seq": s, "program": "BA-XT", "status": "ACTIVE", "activity_ts": ts("2026-01-01")}
+           for s in (9, 10)]
+    src = sources(spark, curricula=cur)
+    assert rows(student.student_current_curriculum(src), "seq") == [(10,)]
+    assert rows(student.student_current_curriculum(src, text_key=True), "seq") == [(9,)]
+
+
+def test_student_feed_escape(spark):
+    table = student.student_table_maintain(_student(spark), "202630")
+    (plain,) = student.student_extract_file(table).collect()
+    (escaped,) = student.student_extract_file(table, escape=True).collect()
+    assert '"A"B C"' in plain.line and '"A""B C"' in escaped.line
