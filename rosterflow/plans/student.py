@@ -93,25 +93,46 @@ def student_primary_emails(src: Sources) -> DataFrame:
     return e.select("person_id", normalize_email("email_address").alias("email")).distinct()
 
 
+def _latest_first(ts: Column, value: Column) -> Column:
+    """Ordering key for ``min_by``: undated first, then latest, then the smallest value (NULL last)."""
+    micros = F.timestamp_diff("MICROSECOND", F.lit("1900-01-01 00:00:00").cast("timestamp_ntz"), ts)
+    return F.struct(ts.isNotNull().alias("a"), (-micros).alias("b"), value.isNull().alias("c"), value.alias("d"))
+
+
+def best_contacts(src: Sources) -> DataFrame:
+    """Per person: the latest active admissions email and the latest active main phone and cell phone.
+
+    One scan and one aggregation (``min_by`` over an ordering key, combined
+    map-side) picks all three; ``has_*`` tells whether a candidate existed,
+    since a picked value may itself be NULL.
+    """
+    cp = src.contact_points.select("person_id", "channel", "type_code", "status", "email_address", "area", "number",
+                                   "activity_ts")
+    adms = (F.col("channel") == "EMAIL") & (F.col("type_code") == "ADMS") & (F.col("status") == "A")
+    phone = (F.col("channel") == "PHONE") & F.col("status").isNull()
+    ma, cel = phone & (F.col("type_code") == "MA"), phone & (F.col("type_code") == "CEL")
+    rows = (cp.where(adms | ma | cel)
+            .withColumn("_value", F.when(adms, normalize_email("email_address"))
+                        .otherwise(format_phone("area", "number"))))
+    key = _latest_first(F.col("activity_ts"), F.col("_value"))
+
+    def pick(cond: Column, name: str) -> list[Column]:
+        return [F.min_by(F.col("_value"), F.when(cond, key)).alias(name),
+                F.max(cond).alias(f"has_{name}")]
+
+    return rows.groupBy("person_id").agg(*pick(adms, "secondary_email"), *pick(ma, "phone"),
+                                         *pick(cel, "cell_phone"))
+
+
 def student_secondary_email(src: Sources) -> DataFrame:
     """The most recent active admissions address (an undated row counts as latest)."""
-    e = _emails(src).withColumn("secondary_email", normalize_email("email_address"))
-    top = latest_per_key(e, "person_id",
-                         [F.col("activity_ts").desc_nulls_first(), F.col("secondary_email").asc_nulls_last()],
-                         where=(F.col("type_code") == "ADMS") & (F.col("status") == "A"))
-    return top.select("person_id", "secondary_email")
+    return best_contacts(src).where(F.col("has_secondary_email")).select("person_id", "secondary_email")
 
 
 def student_phones(src: Sources) -> DataFrame:
     """Latest active main phone and cell phone per person, formatted ``area-ddd-dddd`` or ``N/A``."""
-    p = (src.contact_points
-         .where((F.col("channel") == "PHONE") & F.col("status").isNull() & F.col("type_code").isin("MA", "CEL"))
-         .select("person_id", "type_code", "activity_ts", format_phone("area", "number").alias("formatted")))
-    top = latest_per_key(p, ["person_id", "type_code"],
-                         [F.col("activity_ts").desc_nulls_first(), F.col("formatted").asc_nulls_last()])
-    return top.groupBy("person_id").agg(
-        F.max(F.when(F.col("type_code") == "MA", F.col("formatted"))).alias("phone"),
-        F.max(F.when(F.col("type_code") == "CEL", F.col("formatted"))).alias("cell_phone"))
+    return (best_contacts(src).where(F.col("has_phone") | F.col("has_cell_phone"))
+            .select("person_id", "phone", "cell_phone"))
 
 
 ADDRESS_COLUMNS = ["person_id", "address_type", "seq", "line1", "line2", "city", "state", "postal", "nation"]
@@ -159,9 +180,9 @@ def student_table_maintain(src: Sources, term: str = DEFAULT_TERM, programs=None
     base = (cur.join(rec, "person_id", "inner")
             .join(student_required_profile(src), "person_id", "inner")
             .join(program_codes(src), "program", "inner"))
+    contacts = best_contacts(src).select("person_id", "secondary_email", "phone", "cell_phone")
     full = (base.join(student_primary_emails(src), "person_id", "left")
-            .join(student_secondary_email(src), "person_id", "left")
-            .join(student_phones(src), "person_id", "left")
+            .join(contacts, "person_id", "left")
             .join(student_mailing_address(src), "person_id", "left"))
     return full.select(
         "person_id", "public_id", "first_name", "last_name", "sex", "birth_date", "ethnicity", "net_id",

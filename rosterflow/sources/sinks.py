@@ -113,10 +113,3 @@ def write_feed(lines: DataFrame, header: str, root: str, line_col: str = "line",
     both.select("value").write.mode("errorifexists").option("lineSep", line_sep).text(version)
     _mark_committed(spark, version)
     return version
-
-
-def read_feed_text(spark: SparkSession, version: str) -> str:
-    """The whole feed in one string (for small feeds and tests only)."""
-    rows = (spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(version)
-            .select("path", "content").orderBy("path").collect())
-    return b"".join(bytes(r.content) for r in rows).decode("utf-8")

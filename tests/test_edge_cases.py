@@ -6,7 +6,7 @@ import pytest
 
 from tables import contract, day, job, name, sources, ts, BASE_CODES
 from rosterflow.plans import staff, student
-from rosterflow.sources.sinks import read_feed_text
+from feeds import read_feed_text
 
 AS_OF = "2026-07-01 00:00:00"
 

@@ -8,7 +8,8 @@ import pytest
 
 from conftest import data_dir
 from rosterflow.plans import staff, student
-from rosterflow.sources.sinks import committed_versions, current_version, read_feed_text
+from feeds import read_feed_text
+from rosterflow.sources.sinks import committed_versions, current_version
 from rosterflow.sources.tables import Sources
 
 
