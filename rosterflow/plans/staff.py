@@ -245,18 +245,6 @@ def staff_work_address(src: Sources) -> DataFrame:
                                           "work_postal").distinct()
 
 
-def staff_lookups(src: Sources) -> list[tuple[str, DataFrame, list[str]]]:
-    """The five strict lookups: (name, rows keyed by public_id, value columns)."""
-    return [
-        ("email", staff_preferred_email(src), ["email"]),
-        ("home_address", staff_home_address(src),
-         ["home_line1", "home_line2", "home_city", "home_state", "home_postal"]),
-        ("home_phone", staff_home_phone(src), ["home_phone"]),
-        ("work_address", staff_work_address(src), ["work_line1", "work_city", "work_state", "work_postal"]),
-        ("emergency_contact", staff_emergency_contact(src), ["emergency_name", "emergency_phone"]),
-    ]
-
-
 CONFLICT_MESSAGE = "staff roster: a strict lookup found several values for one roster public id"
 
 # Raw value columns of the five lookups, as carried in the combined lookup rows.

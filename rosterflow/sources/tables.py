@@ -66,11 +66,6 @@ def blank_to_null(df: DataFrame, cols: Iterable[str] | None = None) -> DataFrame
     return df.select(*[F.nullif(F.col(c), F.lit("")).alias(c) if c in targets else F.col(c) for c in df.columns])
 
 
-def nullif_blank(c: str | Column) -> Column:
-    col = F.col(c) if isinstance(c, str) else c
-    return F.nullif(col, F.lit(""))
-
-
 class Sources:
     """Lazy access to the source tables under one root folder.
 

@@ -82,3 +82,30 @@ def test_column_functions(spark):
                   C.shift_days(F.col("t").cast("timestamp_ntz"), 0.99).alias("x")).collect()[0]
     assert (r.st, r.d, r.f, r.c, r.y) == ("FC", "x", "NSW", None, "TBD")
     assert r.x == dt.datetime(2026, 1, 3, 2, 49, 41)
+
+
+def test_join_and_filter_helpers(spark):
+    t = dt.datetime(2026, 7, 1)
+    jobs = spark.createDataFrame([(1, "O1", "202630"), (2, "O2", "202610"), (3, None, None)],
+                                 "id long, org string, term string")
+    orgs = spark.createDataFrame([("O1", "One", dt.datetime(2020, 1, 1), t), ("O1", "One new", t, dt.datetime(2099, 1, 1)),
+                                  ("O2", "Two", dt.datetime(2020, 1, 1), None)],
+                                 "code string, name string, vf timestamp_ntz, vt timestamp_ntz")
+    as_of = F.lit("2026-07-01 00:00:00").cast("timestamp_ntz")
+    valid = combine.join_valid_at(jobs, orgs, "org", "code", "vf", "vt", as_of)
+    assert [(r.id, r.name) for r in valid.collect()] == [(1, "One new")]
+    assert orgs.where(filters.valid_at("vf", "vt", as_of)).count() == 1
+    assert [r.id for r in filters.from_term(jobs, "term", "202620").collect()] == [1]
+    assert sorted(r.id for r in filters.require_fields(jobs, ["org", "term"]).collect()) == [1, 2]
+    names = spark.createDataFrame([(1, "x"), (1, "y"), (9, "z")], "id long, n string")
+    opt = combine.join_optional(jobs, names, "id", where=F.col("n") != "y")
+    assert sorted((r.id, r.n) for r in opt.collect()) == [(1, "x"), (2, None), (3, None)]
+    req = combine.join_required(jobs, [(names, "id")])
+    assert sorted((r.id, r.n) for r in req.collect()) == [(1, "x"), (1, "y")]
+    proj = filters.project_fields(jobs, {"person": "id", "upper_org": F.upper("org")})
+    assert proj.columns == ["person", "upper_org"]
+
+
+def test_latest_from_floor(spark):
+    df = spark.createDataFrame([(1, "202610"), (1, "202710"), (2, "202510")], "k long, t string")
+    assert [(r.k, r.t) for r in temporal.latest_from(df, "k", "t", "202630").collect()] == [(1, "202710")]

@@ -24,6 +24,7 @@ def test_staff_run_is_repeatable_and_a_conflict_keeps_the_old_output(spark, scra
     text = read_feed_text(spark, current_version(spark, out + "/staff_feed"))
     assert text.startswith(staff.STAFF_FEED_HEADER + "\r\n")
     assert sorted(text.split("\r\n")[1:-1]) == first
+    assert staff.read_staff_roster(spark, out).count() == src.spark.read.parquet(table_v1).count()
     # The odd tables hold a strict-lookup conflict for a roster member: the run must fail.
     with pytest.raises(Exception, match="strict lookup"):
         staff.staff_extract_run(Sources(spark, data_dir("odd")), out)
