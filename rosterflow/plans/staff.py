@@ -56,14 +56,24 @@ STAFF_FEED_HEADER = "\t".join(STAFF_FEED_LABELS)
 # ---------------------------------------------------------------- job rules
 
 def job_snapshot_as_of(src: Sources, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Each job's rows at its latest effective time not after ``as_of``; values as stored."""
-    return snapshot_as_of(src.job_records, JOB_KEY, "effective_ts", ts_lit(as_of))
+    """Each job's rows at its latest effective time not after ``as_of``; values as stored.
+
+    Exact copies are counted map-side first and the distinct rows ranked,
+    then each winner is repeated as often as it was stored, so a key made of
+    a huge group of copies is not ranked row by row in one task.
+    """
+    cols = src.job_records.columns
+    counted = src.job_records.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    top = snapshot_as_of(counted, JOB_KEY, "effective_ts", ts_lit(as_of))
+    return (top.withColumn("_i", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
+            .select(*cols))
 
 
 def active_job_rows(src: Sources, as_of: str) -> DataFrame:
     """As-of job rows that are active and of an allowed employee class (empty strings as NULL)."""
+    # Exact copies are collapsed (map-side) before ranking; the roster is distinct anyway.
     jobs = blank_to_null(src.job_records.select(*JOB_KEY, "effective_ts", "status", "title", "org_code",
-                                                "employee_class"))
+                                                "employee_class")).distinct()
     allowed = (F.col("status").isin(*ACTIVE_JOB_STATUSES) & F.col("employee_class").isNotNull()
                & ~F.col("employee_class").isin(*EXCLUDED_EMPLOYEE_CLASSES))
     return snapshot_as_of(jobs, JOB_KEY, "effective_ts", ts_lit(as_of), then=allowed)
@@ -201,7 +211,8 @@ def staff_emergency_contact(src: Sources) -> DataFrame:
     """Greatest-priority emergency contacts per public id, as display name and phone text."""
     ec = blank_to_null(src.emergency_contacts.select("person_id", "priority", "last_name", "first_name",
                                                      "area", "number"))
-    top = keep_max(ec, "person_id", "priority").select("person_id", "last_name", "first_name", "area", "number")
+    top = keep_max(ec.distinct(), "person_id", "priority").select("person_id", "last_name", "first_name", "area",
+                                                                  "number")
     rows = _by_public_id(top.distinct(), src).distinct()
     return rows.select(
         "public_id",
@@ -213,7 +224,7 @@ def staff_home_phone(src: Sources) -> DataFrame:
     """Primary phone tied to the latest mailing-address sequence, per public id; no fallback."""
     cp = blank_to_null(src.contact_points.select("person_id", "channel", "address_type", "address_seq",
                                                  "primary_ind", "area", "number"))
-    ma = cp.where((F.col("channel") == "PHONE") & (F.col("address_type") == "MA"))
+    ma = cp.where((F.col("channel") == "PHONE") & (F.col("address_type") == "MA")).distinct()
     top = keep_max(ma, "person_id", "address_seq", then=F.col("primary_ind") == "Y")
     rows = _by_public_id(top.select("person_id", "area", "number").distinct(), src).distinct()
     return rows.select("public_id", concat_present("area", "number").alias("home_phone"))
@@ -222,7 +233,7 @@ def staff_home_phone(src: Sources) -> DataFrame:
 def _latest_active_address(src: Sources, address_type: str) -> DataFrame:
     pa = blank_to_null(src.postal_addresses.select("person_id", "address_type", "seq", "status", "line1",
                                                    "line2", "city", "state", "postal", "nation"))
-    return keep_max(pa.where(F.col("address_type") == address_type), "person_id", "seq",
+    return keep_max(pa.where(F.col("address_type") == address_type).distinct(), "person_id", "seq",
                     then=F.col("status").isNull())
 
 
@@ -270,7 +281,7 @@ def _lookup_rows_by_person(src: Sources) -> DataFrame:
     is_email = (F.col("channel") == "EMAIL") & (F.col("preferred_ind") == "Y")
     is_phone = (F.col("channel") == "PHONE") & (F.col("address_type") == "MA")
     # Emails are all kept (a constant rank key); phones keep the greatest address sequence, then primary only.
-    contacts = (cp.where(is_email | is_phone)
+    contacts = (cp.where(is_email | is_phone).distinct()
                 .withColumn("lookup", F.when(is_email, F.lit("email")).otherwise(F.lit("home_phone")))
                 .withColumn("_rank_key", F.when(is_email, F.lit(0)).otherwise(F.col("address_seq"))))
     contacts = keep_max(contacts, ["person_id", "lookup"], "_rank_key",
@@ -282,7 +293,7 @@ def _lookup_rows_by_person(src: Sources) -> DataFrame:
         F.when(F.col("lookup") == "home_phone", F.col("number")).alias("hp_number"))
     pa = blank_to_null(src.postal_addresses.select("person_id", "address_type", "seq", "status", "line1", "line2",
                                                    "city", "state", "postal", "nation"))
-    top = keep_max(pa.where(F.col("address_type").isin("MA", "EO")), ["person_id", "address_type"], "seq",
+    top = keep_max(pa.where(F.col("address_type").isin("MA", "EO")).distinct(), ["person_id", "address_type"], "seq",
                    then=F.col("status").isNull())
     home, work = F.col("address_type") == "MA", F.col("address_type") == "EO"
     addresses = top.select(
@@ -295,7 +306,7 @@ def _lookup_rows_by_person(src: Sources) -> DataFrame:
         F.when(work, F.col("state")).alias("work_state"), F.when(work, F.col("postal")).alias("work_postal"))
     ec = blank_to_null(src.emergency_contacts.select("person_id", "priority", "last_name", "first_name", "area",
                                                      "number"))
-    emergency = (keep_max(ec, "person_id", "priority")
+    emergency = (keep_max(ec.distinct(), "person_id", "priority")
                  .select("person_id", F.lit("emergency_contact").alias("lookup"), F.col("last_name").alias("ec_last"),
                          F.col("first_name").alias("ec_first"), F.col("area").alias("ec_area"),
                          F.col("number").alias("ec_number")))

@@ -62,7 +62,7 @@ def student_current_curriculum(src: Sources, programs=None, text_key: bool = Fal
 
 def student_latest_record(src: Sources, term: str = DEFAULT_TERM) -> DataFrame:
     """The rows at each person's greatest term at or after ``term``, kept only if active."""
-    rec = src.student_records.select("person_id", "term_eff", "status", "college", "expected_grad_date")
+    rec = src.student_records.select("person_id", "term_eff", "status", "college", "expected_grad_date").distinct()
     top = keep_max(rec, "person_id", "term_eff", scope=F.col("term_eff") >= F.lit(term),
                    then=F.col("status") == "AS")
     return top.select("person_id", "term_eff", "college", "expected_grad_date").distinct()
