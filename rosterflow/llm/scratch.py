@@ -27,12 +27,12 @@ class Scratch:
         self.fs.mkdirs(path)
         self.fs.deleteOnExit(path)
 
-    def save(self, df: DataFrame, name: str) -> DataFrame:
+    def save(self, df: DataFrame, name: str, compression: str | None = None) -> DataFrame:
         """Write ``df`` and return the stored table."""
         if name in self.made:
             raise ValueError(f"table {name} exists already")
         self.made.add(name)
-        df.write.parquet(f"{self.root}/{name}")
+        df.write.parquet(f"{self.root}/{name}", compression=compression)
         return self.spark.read.schema(df.schema).parquet(f"{self.root}/{name}")
 
     def drop(self, *names: str) -> None:
