@@ -23,10 +23,11 @@ def approx_distinct_by(df: DataFrame, keys: Sequence[str], col: str, out: str =
     ks = list(keys)
     est = (df.where(F.col(col).isNotNull()).groupBy(*ks)
            .agg(F.approx_count_distinct(col, rsd).alias("_est")))
-    small = est.where(F.col("_est") < exact_below).select(*ks)
-    exact = (df.where(F.col(col).isNotNull()).join(small, ks, "left_semi").select(*ks, col).distinct()
-             .groupBy(*ks).agg(F.count(F.lit(1)).alias("_exact")))
     # Null-safe equality: a NULL group key is a group of its own.
+    small = est.where(F.col("_est") < exact_below).select(*[F.col(k).alias(f"_small_{k}") for k in ks])
+    is_small = [F.col(k).eqNullSafe(F.col(f"_small_{k}")) for k in ks]
+    exact = (df.where(F.col(col).isNotNull()).join(small, is_small, "left_semi").select(*ks, col).distinct()
+             .groupBy(*ks).agg(F.count(F.lit(1)).alias("_exact")))
     joined = est.alias("e").join(exact.alias("x"), [F.col(f"e.{k}").eqNullSafe(F.col(f"x.{k}")) for k in ks], "left")
     return joined.select(*[F.col(f"e.{k}").alias(k) for k in ks],
                          F.coalesce(F.col("x._exact"), F.col("e._est")).cast("double").alias(out))

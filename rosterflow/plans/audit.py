@@ -98,7 +98,7 @@ def duplicate_row_report(src: Sources) -> DataFrame:
             row = groups.agg(F.sum("_c").alias("n_rows"), F.count(F.lit(1)).alias("distinct_rows"),
                              F.lit(0).cast("long").alias("keys_repeated"))
         row = row.select(F.coalesce(F.col("n_rows"), F.lit(0)).cast("long").alias("n_rows"),
-                         F.col("distinct_rows").cast("long").alias("distinct_rows"),
+                         F.coalesce(F.col("distinct_rows"), F.lit(0)).cast("long").alias("distinct_rows"),
                          F.col("keys_repeated").cast("long").alias("keys_repeated"))
         parts.append(row.select(F.lit(name).alias("table_name"), "n_rows", "distinct_rows",
                                 (F.col("n_rows") - F.col("distinct_rows")).alias("duplicate_rows"), "keys_repeated"))
@@ -134,7 +134,8 @@ def org_version_overlaps(src: Sources) -> DataFrame:
     The code table is fixed-size, and the pairs are formed only within one
     code, so this self-join stays small however the histories grow.
     """
-    o = (codes(src, "ORG").where(F.col("valid_from").isNotNull() & F.col("valid_to").isNotNull())
+    # An empty interval holds no instant, so it overlaps nothing.
+    o = (codes(src, "ORG").where(F.col("valid_from") < F.col("valid_to"))
          .select(F.col("code").alias("org_code"), "valid_from", "valid_to", "description"))
     a, b = o.alias("a"), o.alias("b")
 

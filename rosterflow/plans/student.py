@@ -7,6 +7,7 @@ contact details, fanned out over their active preferred email addresses.
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -195,6 +196,9 @@ def student_table_maintain(src: Sources, term: str = DEFAULT_TERM, programs=None
         "city", "state", "postal").distinct()
 
 
+NO_SINGLE_TERM = "no single term contains the cut-off"
+
+
 class TermResolutionError(RuntimeError):
     """No single term contains the cut-off."""
 
@@ -204,8 +208,9 @@ def current_term_at(src: Sources, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     t = ts_lit(as_of)
     terms = codes(src, "TERM").where((F.col("valid_from") <= t) & (t < F.col("valid_to")))
     agg = terms.agg(F.count(F.lit(1)).alias("_n"), F.max("code").alias("_code"))
-    return agg.select(F.when(F.col("_n") == 1, F.col("_code"))
-                      .otherwise(F.raise_error(F.lit("no single term contains the cut-off"))).alias("term"))
+    # The check is a filter, so it also runs when no column is read, as in a count.
+    single = F.when(F.col("_n") == 1, F.lit(True)).otherwise(F.raise_error(F.lit(NO_SINGLE_TERM)).cast("boolean"))
+    return agg.where(single).select(F.col("_code").alias("term"))
 
 
 def resolve_term(src: Sources, term: str | None = None, as_of: str = DEFAULT_AS_OF) -> str:
@@ -214,7 +219,9 @@ def resolve_term(src: Sources, term: str | None = None, as_of: str = DEFAULT_AS_
         return term
     try:
         return current_term_at(src, as_of).collect()[0]["term"]
-    except Exception as exc:
+    except PySparkException as exc:
+        if NO_SINGLE_TERM not in str(exc):
+            raise
         raise TermResolutionError(f"no single term contains {as_of}") from exc
 
 

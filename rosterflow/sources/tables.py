@@ -15,20 +15,13 @@ class SchemaMismatch(ValueError):
     """A source file does not carry the documented columns and types."""
 
 
-def _type_ok(found: T.DataType, wanted: T.DataType) -> bool:
-    if found == wanted:
-        return True
-    # Parquet files written without the NTZ annotation still hold wall-clock values.
-    return isinstance(wanted, T.TimestampNTZType) and isinstance(found, T.TimestampType)
-
-
 def check_schema(name: str, found: T.StructType, wanted: T.StructType) -> None:
     """Raise :class:`SchemaMismatch` unless ``found`` has exactly ``wanted``'s columns and types."""
     got = [(f.name, f.dataType) for f in found.fields]
     exp = [(f.name, f.dataType) for f in wanted.fields]
     if [n for n, _ in got] != [n for n, _ in exp]:
         raise SchemaMismatch(f"{name}: columns {[n for n, _ in got]} differ from {[n for n, _ in exp]}")
-    bad = [n for (n, g), (_, w) in zip(got, exp) if not _type_ok(g, w)]
+    bad = [n for (n, g), (_, w) in zip(got, exp) if g != w]
     if bad:
         raise SchemaMismatch(f"{name}: unexpected types for {bad}")
 
@@ -46,13 +39,8 @@ def scan_table(spark: SparkSession, root: str, name: str, schema: T.StructType |
     """
     wanted = schema or SCHEMAS[name]
     df = spark.read.parquet(table_path(root, name))
-    found = df.schema
-    check_schema(name, found, wanted)
-    casts = [
-        F.col(f.name).cast(f.dataType).alias(f.name) if found[f.name].dataType != f.dataType else F.col(f.name)
-        for f in wanted.fields
-    ]
-    return df.select(*casts)
+    check_schema(name, df.schema, wanted)
+    return df
 
 
 def blank_to_null(df: DataFrame, cols: Iterable[str] | None = None) -> DataFrame:
