@@ -26,6 +26,8 @@ from rosterflow.llm.words import hashed_words, mix, slices, text_bytes
 FREQUENT = 32
 #: Shingles that one task compares.
 SHINGLES_IN_TASK = 4_000_000
+#: Up to so many candidates, their ids (8 bytes each) are sent to all executors to leave other texts out of the shuffle.
+SENT_CANDIDATES = 4_000_000
 _SPAN = 1 << 63
 
 
@@ -215,8 +217,10 @@ def _compared(texts: DataFrame, sizes: DataFrame, groups: DataFrame, scratch: Sc
         groups.select(F.col("component"), F.col("component")).distinct()).join(sizes, "rep")
     parts = members.groupBy("group").agg(F.ceil(F.sum("n_shingles") * 2 / SHINGLES_IN_TASK).alias("parts"))
     members = scratch.save(members.join(parts, "group").withColumn("part", F.pmod(F.xxhash64("rep"), "parts")), "members")
-    total = members.agg(F.sum(F.col("n_shingles") * F.greatest(F.col("parts") - 1, F.lit(1)))).first()[0] or 0
-    tasks = 2 * (total // SHINGLES_IN_TASK) + 1
+    total, count = members.agg(F.sum(F.col("n_shingles") * F.greatest(F.col("parts") - 1, F.lit(1))), F.count("*")).first()
+    tasks = 2 * ((total or 0) // SHINGLES_IN_TASK) + 1
+    if count <= SENT_CANDIDATES:
+        texts = texts.join(F.broadcast(members.select(F.col("rep").alias("doc_id"))), "doc_id", "left_semi")
     other = F.explode(F.when(F.col("parts") == 1, F.array(F.lit(0).cast("long"))).otherwise(
         F.array_except(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), F.array("part"))))
     full = (texts.join(members.drop("n_shingles"), F.col("doc_id") == F.col("rep")).select("rep", "text", "group", "parts", "part")
