@@ -23,10 +23,12 @@ from rosterflow.llm.vectors import comparable, matrix
 RADII = (0.5, 0.25, 0.125)
 #: Most centres of the top level, drawn from that many vectors.
 TOP_CENTRES, TOP_SAMPLE = 512, 4096
-#: Vectors of a tree that one task builds.
-TREE_SIZE = 4096
+#: Vectors of a tree; one task builds it, and it meets each near one in a task.
+TREE_SIZE = 8192
 #: More than rounding can add to a distance.
 SLACK = 1e-6
+#: The same in single precision, for squared distances near the limit.
+ROUGH = 1e-4
 #: Pairs that are expanded at once.
 RUN = 1 << 18
 
@@ -62,21 +64,33 @@ class Level:
     starts: np.ndarray
 
 
-def cover_tree(points: np.ndarray, radii: tuple[float, ...] = RADII) -> list[Level]:
-    """Levels from the widest radius down; the members of the last are the points themselves."""
-    levels: list[Level] = []
-    below, below_covers = np.arange(len(points)), np.zeros(len(points))
+def centre_chains(points: np.ndarray, radii: tuple[float, ...] = RADII) -> np.ndarray:
+    """The centre that each point hangs from on every level, the widest radius first.
+
+    The last column is the point's own centre, the one before it that centre's, and so on.
+    """
+    chains, below, at = [], np.arange(len(points)), np.arange(len(points))
     for radius in reversed(radii):
         centres = below[net(points[below], radius)]
-        nearest, away = np.empty(len(below), np.int64), np.empty(len(below))
-        for start in range(0, len(below), 1024):
-            d = distances(points[below[start:start + 1024]], points[centres])
-            nearest[start:start + 1024], away[start:start + 1024] = d.argmin(1), d.min(1)
+        nearest = np.concatenate([(points[below[i:i + 1024]] @ points[centres].T).argmax(1) for i in range(0, len(below), 1024)])
+        at = nearest[at]
+        chains.append(centres[at])
+        below = centres
+    return np.stack(chains[::-1], 1)
+
+
+def cover_tree(points: np.ndarray, chains: np.ndarray) -> list[Level]:
+    """Levels from the widest radius down; the members of the last are the points themselves."""
+    levels: list[Level] = []
+    below, covers = np.arange(len(points)), np.zeros(len(points))
+    for own in chains.T[::-1]:
+        centres, nearest = np.unique(own[below], return_inverse=True)
+        away = np.linalg.norm(points[below] - points[centres[nearest]], axis=1) + covers
         covers = np.zeros(len(centres))
-        np.maximum.at(covers, nearest, away + below_covers)
+        np.maximum.at(covers, nearest, away)
         order = np.argsort(nearest, kind="stable")
         levels.append(Level(centres, covers, order, np.searchsorted(nearest[order], np.arange(len(centres) + 1))))
-        below, below_covers = centres, covers
+        below = centres
     return levels[::-1]
 
 
@@ -100,10 +114,14 @@ def close_pairs(x: np.ndarray, y: np.ndarray, tree_x: list[Level], tree_y: list[
     """Walk two trees together; yields the pairs of points whose cosine is ``cosine`` or more, in runs."""
     limit = np.sqrt(2 - 2 * cosine) + SLACK
     top_x, top_y = tree_x[0], tree_y[0]
+    # single precision finds the first pairs; the slack makes up for it, and all later steps are exact
+    first_x, first_y = x[top_x.centres].astype(np.float32), y[top_y.centres].astype(np.float32)
+    reach_x, reach_y = (top_x.covers + limit + ROUGH).astype(np.float32), top_y.covers.astype(np.float32)
     for start in range(0, len(top_x.centres), 1024):
         some = slice(start, start + 1024)
-        near = distances(x[top_x.centres[some]], y[top_y.centres]) <= limit + top_x.covers[some, None] + top_y.covers
-        found = np.stack(np.nonzero(near))
+        reach = reach_x[some, None] + reach_y
+        reach *= reach
+        found = np.stack(np.nonzero(2 - 2 * (first_x[some] @ first_y.T) <= reach))
         found[0] += start
         stack = [(0, found)]
         while stack:
@@ -131,8 +149,9 @@ def _compare(cosine: float):
         alone = border == len(rows)
         x, y, shift = vectors[:border], vectors[border:] if not alone else vectors, 0 if alone else border
         links, forest = np.zeros(len(rows), np.int64), Forest(len(rows))
-        tree = cover_tree(x)
-        for a, b in close_pairs(x, y, tree, tree if alone else cover_tree(y), cosine):
+        chains = np.stack(rows["chain"].to_numpy())
+        tree = cover_tree(x, chains[:border])
+        for a, b in close_pairs(x, y, tree, tree if alone else cover_tree(y, chains[border:]), cosine):
             if alone:
                 a, b = a[a != b], b[a != b]
             b = b + shift
@@ -146,6 +165,12 @@ def _compare(cosine: float):
     return compare
 
 
+def _build(rows: pd.DataFrame) -> pd.DataFrame:
+    """Hang the vectors of one tree; centres are named by their place in the order of ``rep``."""
+    rows = rows.sort_values("rep", ignore_index=True)
+    return rows.assign(chain=list(centre_chains(_unit(matrix(rows["embedding"])))))
+
+
 def _top_level(different: DataFrame, count: int) -> np.ndarray:
     """Centres of the top level: a net of radius 1 over a bounded sample."""
     sample = different.orderBy(F.xxhash64("rep"), "rep").limit(TOP_SAMPLE).select("embedding").toPandas()["embedding"]
@@ -186,12 +211,14 @@ def vector_copies(embeddings: DataFrame, scratch: Scratch, cosine: float = 0.95)
     numbers, parts = nodes["node"].to_numpy(), nodes["parts"].to_numpy()
     near = scratch.spark.createDataFrame(pd.DataFrame({"node": numbers[i], "parts": parts[i], "other": numbers[j], "other_parts": parts[j]}),
                                          "node int, parts long, other int, other_parts long")
-    # each tree meets every near one in a task; a tree is a part of a node
-    here = F.struct("node", F.pmod(F.xxhash64("rep"), "parts").alias("part"))
-    met = (placed.join(F.broadcast(near), "node").withColumn("here", here)
+    # a tree is a part of a node
+    layout = near.select("node", "parts").distinct()
+    dealt = placed.drop("away").join(F.broadcast(layout), "node").withColumn("part", F.pmod(F.xxhash64("rep"), "parts")).drop("parts")
+    trees = scratch.save(dealt.groupBy("length", "node", "part").applyInPandas(_build, dealt.schema.simpleString()[7:-1] + ",chain:array<int>"), "trees")
+    met = (trees.join(F.broadcast(near.drop("parts")), "node").withColumn("here", F.struct("node", "part"))
            .withColumn("other_part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("other_parts") - 1)))
            .withColumn("there", F.struct(F.col("other").alias("node"), F.col("other_part").alias("part")))
-           .select("rep", "embedding", "copies", "length", F.least("here", "there").alias("a"), F.greatest("here", "there").alias("b"),
+           .select("rep", "embedding", "copies", "length", "chain", F.least("here", "there").alias("a"), F.greatest("here", "there").alias("b"),
                    (F.col("here") > F.col("there")).cast("int").alias("side")))
     found = scratch.save(met.groupBy("length", "a", "b").applyInPandas(_compare(cosine), "rep long, links long, head long"), "found")
     components = connected(found.select(F.col("rep").alias("a"), F.col("head").alias("b")), scratch, "links")
