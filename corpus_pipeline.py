@@ -23,12 +23,13 @@ def keep_good_texts(spark: SparkSession, documents: DataFrame, root: str) -> Dat
 def keep_one_of_near_copies(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies.
 
-    Rows that repeat an id become one; rows without an id stay, since nothing tells them apart.
+    Rows that repeat an id stay or go together; rows without an id stay, since nothing tells them apart.
     """
-    groups = ngram_join.near_copies(documents, Scratch(spark))
-    kept = groups.where("doc_id = component_id").select("doc_id")
-    return (documents.where("doc_id is not null").join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-            .select(documents.columns).unionAll(documents.where("doc_id is null")))
+    scratch = Scratch(spark)
+    groups = ngram_join.near_copies(documents, scratch)
+    copies = scratch.save(groups.where("doc_id != component_id").select("doc_id").distinct(), "copies")
+    few = copies.count() <= ngram_join.SENT_CANDIDATES
+    return documents.join(F.broadcast(copies) if few else copies, "doc_id", "left_anti").select(documents.columns)
 
 
 def mix_sources(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:

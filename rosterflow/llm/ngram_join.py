@@ -126,7 +126,8 @@ def _signed(values: np.ndarray) -> pa.Array:
 
 def _summaries(words: int, percent: int):
     """Per document: set size, fingerprint, and the shingles of smallest hash that its prefix can come from."""
-    early = min(_SPAN, _SPAN * (100 - percent) // 40)
+    # half more than the prefix needs, and a twentieth for chance
+    early = min(_SPAN, _SPAN * (3 * (100 - percent) + 10) // 200)
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole, 1)):
@@ -186,6 +187,8 @@ def near_copies(documents: DataFrame, scratch: Scratch, words: int = 5, percent:
     prints = ["n_shingles", "print_a", "print_b"]
     different = scratch.save(all_sets.where("n_shingles > 0").groupBy(*prints).agg(
         F.min("doc_id").alias("rep"), F.min_by(F.struct("n_early", "shingles"), "doc_id").alias("own")).select("rep", *prints, "own.*"), "different")
+    names = scratch.save(all_sets.select("doc_id", *prints), "names")
+    scratch.drop("sets")
 
     single = different.select("rep", F.explode("shingles").alias("s"))
     shared = single.join(single.groupBy("s").agg(F.count("*").alias("sets")).where("sets > 1"), "s")
@@ -203,7 +206,7 @@ def near_copies(documents: DataFrame, scratch: Scratch, words: int = 5, percent:
     components = connected(links, scratch, "links")
     named = different.select("rep", *(F.col(c).alias(f"_{c}") for c in prints)).join(components, F.col("rep") == F.col("node"), "left")
     same = [F.col(c) == F.col(f"_{c}") for c in prints]
-    return all_sets.select("doc_id", *prints).join(named, same, "left").select(
+    return names.join(named, same, "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "rep", "doc_id").alias("component_id"))
 
 
