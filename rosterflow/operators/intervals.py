@@ -69,18 +69,3 @@ def stab(points: DataFrame, keys: Sequence[str], x: str, intervals: DataFrame, l
     probes = point_blocks(points.select(*keys, x), x, levels)
     return (probes.join(per_block, ["_lvl", "_idx"], "inner")
             .groupBy(*keys).agg(f("_v").alias(out)))
-
-
-def range_aggregate(ranges: DataFrame, keys: Sequence[str], lo: str, hi: str, points: DataFrame, x: str,
-                    value: str, agg: str = "min", out: str = "range_value",
-                    levels: int = DEFAULT_LEVELS) -> DataFrame:
-    """For each range ``[lo, hi]``, ``agg`` of ``value`` over the points whose ``x`` lies in it.
-
-    Returns ``keys`` plus ``out`` for ranges holding at least one point.
-    """
-    f = _agg(agg)
-    per_block = (point_blocks(points.select(x, value), x, levels)
-                 .groupBy("_lvl", "_idx").agg(f(value).alias("_v")))
-    probes = range_blocks(ranges.select(*keys, lo, hi), lo, hi, levels)
-    return (probes.join(per_block, ["_lvl", "_idx"], "inner")
-            .groupBy(*keys).agg(f("_v").alias(out)))

@@ -1,14 +1,11 @@
 """Running maxima per key that stay parallel when one key holds a large share of the rows.
 
 A window partitioned by key sends each key to one task, and adaptive
-execution cannot split a window partition.  Here a key with more than
-``chunk_rows`` rows is cut into up to ``CHUNKS`` consecutive time chunks at
-approximate quantiles of its time column; each (key, chunk) is scanned in
-its own window partition, and each chunk's result is completed with the
-maximum carried over from the key's earlier chunks (a tiny per-chunk
-summary).  Rows of one timestamp always share a chunk, so the order inside
-a chunk is the full order.  Keys below the threshold take one chunk, so for
-them this is an ordinary window.
+execution cannot split a window partition.  So every key is cut at fixed
+calendar steps: each (key, step) is scanned in its own window partition and
+completed with the maximum carried over from the key's earlier steps.  That
+carry has one row per key and step, so its size is bound by the calendar.
+Rows of one timestamp always share a step, so the order inside is the full order.
 """
 
 from __future__ import annotations
@@ -20,9 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rosterflow.functions.columns import ts_micros
-from rosterflow.session import materialize
 
-CHUNKS = 256
+HOUR = 3_600_000_000
+DAY = 24 * HOUR
+YEAR = 365 * DAY
 
 
 def _coord(df: DataFrame, col: str) -> Column:
@@ -32,92 +30,29 @@ def _coord(df: DataFrame, col: str) -> Column:
     return F.col(col).cast("long")
 
 
-def has_hot_keys(df: DataFrame, keys: Sequence[str], chunk_rows: int) -> bool:
-    """Whether some key has more than ``chunk_rows`` rows (one aggregate, combined map-side)."""
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    return bool(counts.where(F.col("_n") > chunk_rows).take(1))
+def running_max(df: DataFrame, keys: Sequence[str], order: Sequence[str], step: int,
+                up_to: dict[str, str] | None = None, before: dict[str, str] | None = None) -> DataFrame:
+    """Add running maxima per key, in the order of ``order`` (its first column is a time or microseconds).
 
-
-def time_chunk_bounds(df: DataFrame, keys: Sequence[str], time_col: str, chunk_rows: int) -> DataFrame | None:
-    """Chunk boundaries (quantiles of the order column) of the keys with more than ``chunk_rows`` rows.
-
-    Returns None when no key is that large.  Otherwise the result has one
-    row per such key (at most ``rows / chunk_rows``); it is fixed once,
-    because approximate quantiles need not be identical when recomputed,
-    and every scan that uses it must see the same chunks.
+    ``up_to`` maps new columns to the columns whose maximum over the rows up
+    to this one they hold; ``before`` does so for the rows strictly before
+    it.  NULL values are ignored; rows with a NULL key see only their own
+    step.  Without ``keys`` all rows form one sequence.
     """
-    if not has_hot_keys(df, keys, chunk_rows):
-        return None
     ks = list(keys)
-    x = _coord(df, time_col)
-    hot = df.groupBy(*ks).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > chunk_rows).select(*ks)
-    fractions = [i / CHUNKS for i in range(1, CHUNKS)]
-    bounds = (df.join(hot, ks, "left_semi").groupBy(*ks)
-              .agg(F.percentile_approx(x, fractions, 10_000).alias("_bounds")))
-    return materialize(bounds)
-
-
-def assign_chunks(df: DataFrame, keys: Sequence[str], time_col: str, bounds: DataFrame | None) -> DataFrame:
-    """Add ``_chunk``: 0 for ordinary keys, the number of boundaries at or before the row's time otherwise."""
-    if bounds is None:
-        return df.withColumn("_chunk", F.lit(0))
-    x = _coord(df, time_col)
-    return (df.join(bounds, list(keys), "left")
-            .withColumn("_chunk", F.coalesce(F.size(F.filter("_bounds", lambda b: b <= x)), F.lit(0)))
-            .drop("_bounds"))
-
-
-def running_max_in_chunks(chunked: DataFrame, keys: Sequence[str], time_col: str, tiebreak: str,
-                          values: dict[str, str], inclusive: bool = True, split: bool = True) -> DataFrame:
-    """Running maxima over a frame that already carries ``_chunk`` (see :func:`assign_chunks`).
-
-    ``values`` maps output column to input column; all maxima share one
-    window pass and one per-chunk summary.  With ``split=False`` (no key
-    was chunked) the carry step is skipped.  The ``_chunk`` column is kept.
-    """
-    ks = list(keys)
-    end = Window.currentRow if inclusive else -1
-    w = Window.partitionBy(*ks, "_chunk").orderBy(time_col, tiebreak).rowsBetween(Window.unboundedPreceding, end)
-    if not split:
-        out = chunked
-        for name, v in values.items():
-            out = out.withColumn(name, F.max(v).over(w))
-        return out
-    local = chunked
-    for out, v in values.items():
-        local = local.withColumn(f"_local_{out}", F.max(v).over(w))
-    summary = chunked.groupBy(*ks, "_chunk").agg(*[F.max(v).alias(f"_cmax_{out}") for out, v in values.items()])
-    earlier = Window.partitionBy(*ks).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select(*ks, "_chunk", *[F.max(f"_cmax_{out}").over(earlier).alias(f"_carry_{out}")
-                                            for out in values])
-    joined = local.join(carry, [*ks, "_chunk"], "left")
-    for out in values:
-        lc, cc = F.col(f"_local_{out}"), F.col(f"_carry_{out}")
-        joined = (joined.withColumn(out, F.when(cc.isNull(), lc).when(lc.isNull(), cc).otherwise(F.greatest(lc, cc)))
-                  .drop(f"_local_{out}", f"_carry_{out}"))
-    return joined
-
-
-AUTO = "auto"
-
-
-def keyed_running_max(df: DataFrame, keys: Sequence[str], time_col: str, tiebreak: str, value: str, out: str,
-                      inclusive: bool = True, chunk_rows: int = 1_000_000, bounds=AUTO) -> DataFrame:
-    """Per key, ordered by ``(time_col, tiebreak)``: the maximum of ``value`` over the rows up to
-    this one (``inclusive``) or strictly before it.  NULL values are ignored.
-
-    By default one aggregate checks for keys with more than ``chunk_rows``
-    rows; only if there are any is the input materialised (so the boundary
-    pass and the scan read one computed result) and cut into chunks.  Pass
-    ``bounds`` from :func:`time_chunk_bounds` to reuse one chunking (None
-    meaning no key is chunked).
-    """
-    if isinstance(bounds, str):
-        if has_hot_keys(df, keys, chunk_rows):
-            df = materialize(df)
-            bounds = time_chunk_bounds(df, keys, time_col, chunk_rows)
-        else:
-            bounds = None
-    chunked = assign_chunks(df, keys, time_col, bounds)
-    return running_max_in_chunks(chunked, keys, time_col, tiebreak, {out: value}, inclusive,
-                                 split=bounds is not None).drop("_chunk")
+    chunked = df.withColumn("_step", F.floor(_coord(df, order[0]) / F.lit(step)))
+    window = Window.partitionBy(*ks, "_step").orderBy(*order)
+    wanted = [(out, col, Window.currentRow) for out, col in (up_to or {}).items()]
+    wanted += [(out, col, -1) for out, col in (before or {}).items()]
+    within = chunked.select("*", *[F.max(col).over(window.rowsBetween(Window.unboundedPreceding, end)).alias(f"_in_{out}")
+                                   for out, col, end in wanted])
+    columns = sorted({col for _, col, _ in wanted})
+    earlier = Window.partitionBy(*ks).orderBy("_step").rowsBetween(Window.unboundedPreceding, -1)
+    carry = (chunked.groupBy(*ks, "_step").agg(*[F.max(c).alias(f"_max_{c}") for c in columns])
+             .select(*ks, "_step", *[F.max(f"_max_{c}").over(earlier).alias(f"_carry_{c}") for c in columns]))
+    # greatest() ignores NULLs but takes no structs of differing nullability, so the choice is spelt out.
+    def later(inside: Column, carried: Column) -> Column:
+        return F.when(carried.isNull() | (inside > carried), inside).otherwise(carried)
+
+    return (within.join(carry, [*ks, "_step"], "left")
+            .select(*df.columns, *[later(F.col(f"_in_{out}"), F.col(f"_carry_{col}")).alias(out) for out, col, _ in wanted]))

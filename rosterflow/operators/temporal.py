@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rosterflow.operators.scan import YEAR, running_max
+
 
 def _cols(xs: str | Sequence[str]) -> list[str]:
     return [xs] if isinstance(xs, str) else list(xs)
@@ -84,24 +86,20 @@ def latest_composite(df: DataFrame, keys: str | Sequence[str], parts: Sequence[s
 
 
 def validity_intervals(df: DataFrame, keys: str | Sequence[str], effective: str,
-                       valid_from: str = "valid_from", valid_to: str = "valid_to",
-                       chunk_rows: int = 1_000_000) -> DataFrame:
+                       valid_from: str = "valid_from", valid_to: str = "valid_to") -> DataFrame:
     """Add ``[valid_from, valid_to)`` per row: its effective time and the key's next greater one.
 
     Tied rows share their bounds; the last version is open (``valid_to`` NULL).
     The distinct effective times of each key are scanned in descending
     order (a running maximum of the negated time over strictly earlier
-    entries) and joined back, so a key with very many versions is split
-    into time chunks instead of occupying one task.
+    entries) and joined back, year by year, so a key with very many versions
+    does not occupy one task.
     """
-    from rosterflow.operators.scan import keyed_running_max
-
     ks = _cols(keys)
-    micros = F.timestamp_diff("MICROSECOND", F.lit("1900-01-01 00:00:00").cast("timestamp_ntz"), F.col(effective))
-    times = df.select(*ks, effective).where(F.col(effective).isNotNull()).distinct().withColumn("_neg", -micros)
-    nxt = keyed_running_max(times, ks, "_neg", "_neg", "_neg", "_next_neg", inclusive=False, chunk_rows=chunk_rows)
     base = F.lit("1900-01-01 00:00:00").cast("timestamp_ntz")
-    bounds = nxt.select(*ks, effective, F.when(F.col("_next_neg").isNotNull(), F.timestamp_add(
-        "MICROSECOND", -F.col("_next_neg"), base)).alias(valid_to))
+    micros = F.timestamp_diff("MICROSECOND", base, F.col(effective))
+    times = df.select(*ks, effective).where(F.col(effective).isNotNull()).distinct().withColumn("_neg", -micros)
+    bounds = running_max(times, ks, ["_neg"], YEAR, before={"_next": "_neg"}).select(
+        *ks, effective, F.timestamp_add("MICROSECOND", -F.col("_next"), base).alias(valid_to))
     return (df.join(bounds, [*ks, effective], "left")
             .withColumn(valid_from, F.col(effective)))

@@ -12,8 +12,7 @@ to a ledger that starts empty:
 
 Replaying that order row by row would serialise the whole log.  Two
 facts make it a set computation instead.  The purge cut-off only moves
-forward, so a row's fate is fixed by the first purging call after its
-entry time plus 30 days (an interval lookup).  And a token attaches only
+forward, so the latest token call so far tells which rows are purged.  And a token attaches only
 when exactly one row is pending, so per state code the pending rows are
 always the rows registered since the last attachment that are not purged
 yet.  With the code's rows numbered ``k = 1, 2, ...``, row ``k`` gets a
@@ -21,20 +20,21 @@ token exactly when the recurrence ``A_k = X_k or (Y_k and A_{k-1})``
 holds, where ``Y_k`` says the first valid token call after row ``k``
 (before row ``k+1``) finds it alive and ``X_k`` says some such call also
 finds row ``k-1`` purged.  That recurrence is solved with two running
-maxima per code.  Global questions (which call purges a row, which token
-is active at a read) use :mod:`rosterflow.operators.intervals`.
+maxima per code.  Which token is active at a read is looked up with
+:mod:`rosterflow.operators.intervals`.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.functions.columns import shift_seconds, ts_micros
-from rosterflow.operators.intervals import DEFAULT_LEVELS, range_aggregate, stab
-from rosterflow.operators.scan import assign_chunks, keyed_running_max, running_max_in_chunks, time_chunk_bounds
+from rosterflow.operators.intervals import stab
+from rosterflow.operators.scan import DAY, HOUR, running_max
 from rosterflow.plans.common import DEFAULT_AS_OF, ts_lit
 from rosterflow.session import materialize
+from rosterflow.sources.sinks import publish_table
 from rosterflow.sources.tables import Sources
 
 # Seconds a token stays valid (0.99 day).
@@ -45,7 +45,6 @@ RETENTION_SECONDS = RETENTION_DAYS * 86_400
 KINDS = ("STATE", "CHECK", "TOKEN", "ACTIVE")
 NO_ACTIVE = "NoActive"
 LEDGER_COLUMNS = ["call_id", "state_code", "entered_ts", "access_token", "expires_ts"]
-_MAX_X = (1 << DEFAULT_LEVELS) - 1
 
 
 def _before(ts_a: Column, id_a: Column, ts_b: Column, id_b: Column) -> Column:
@@ -63,118 +62,82 @@ def ledger_calls(src: Sources, until: str | None = None) -> DataFrame:
                         F.nullif("access_token", F.lit("")).alias("token"))
 
 
+def _retained(entered: Column, token_ts: Column) -> Column:
+    """Whether a row entered at ``entered`` outlives a token call at ``token_ts`` (NULL: there was none)."""
+    return token_ts.isNull() | (token_ts <= shift_seconds(entered, RETENTION_SECONDS))
+
+
+def drop_purged(rows: DataFrame, calls: DataFrame) -> DataFrame:
+    """The rows that the token calls among ``calls`` leave: the latest of these calls decides."""
+    latest = calls.where(F.col("call_kind") == "TOKEN").agg(F.max("call_ts").alias("ts")).first()["ts"]
+    return rows if latest is None else rows.where(_retained(F.col("entered_ts"), ts_lit(latest)))
+
+
 class LedgerModel:
-    """The intermediate frames of one replay, built lazily from a call log."""
-
-    def __init__(self, calls: DataFrame, shared: bool = True, chunk_rows: int = 1_000_000):
-        self.chunk_rows = chunk_rows
-        # The call log and the per-row model feed many branches; computing each once
-        # keeps the log from being re-read and re-deduplicated per branch.
-        self.calls = materialize(calls) if shared else calls
-        # Codes with very many calls are scanned in time chunks; one set of boundaries serves every scan.
-        coded = self.calls.where(F.col("code").isNotNull())
-        self.bounds = time_chunk_bounds(coded, ["code"], "call_ts", chunk_rows)
-        rows = self._state_rows()
-        self.state_rows = materialize(rows) if shared else rows
-
-    # -- purge: first token call (any token call purges) with ts > entered + 30 days
-    def _purge_positions(self, rows: DataFrame) -> DataFrame:
-        tokens = (self.calls.where(F.col("call_kind") == "TOKEN")
-                  .select(ts_micros("call_ts").alias("_x"),
-                          F.struct(F.col("call_ts").alias("ts"), F.col("call_id").alias("id")).alias("_pos")))
-        ranges = rows.select("row_id", (ts_micros(shift_seconds("entered_ts", RETENTION_SECONDS)) + 1).alias("_lo"),
-                             F.lit(_MAX_X).cast("long").alias("_hi"))
-        return range_aggregate(ranges, ["row_id"], "_lo", "_hi", tokens, "_x", "_pos", agg="min", out="purged_at")
+    """One replay: the call log, and each registered row with the token it got."""
+
+    def __init__(self, calls: DataFrame):
+        # Both feed several branches; storing them keeps the log from being read and deduplicated per branch.
+        self.calls = materialize(calls)
+        self.state_rows = materialize(self._state_rows())
 
     def _state_rows(self) -> DataFrame:
-        """One row per registered state code, with its purge position and whether and by whom it got a token.
+        """One row per registered state code, with whether and by whom it got a token.
 
         Rows and valid token calls of one code are ordered by position
-        ``(ts, id)``.  One exclusive running maximum of a row struct gives each
-        row its predecessor and each call the row whose segment it falls in;
-        a second pass with the same window carries that row's predecessor.
-        The recurrence then needs one more per-code pass.  Each pass is a
-        (chunked, if a code is very large) running maximum, so no step joins
-        a code's rows with each other.
+        ``(ts, id)``.  A running maximum gives each row its predecessor, a
+        second one gives each token call the row whose segment it falls in,
+        and a third one solves the recurrence, so no step joins a code's
+        rows with each other.
         """
-        split = self.bounds is not None
         states = (self.calls.where((F.col("call_kind") == "STATE") & F.col("code").isNotNull())
-                  .select(F.col("call_id").alias("row_id"), "code", F.col("call_ts").alias("entered_ts")))
-        states = states.join(self._purge_positions(states), "row_id", "left")
-        pos = F.struct(F.col("entered_ts").alias("ts"), F.col("row_id").alias("id"))
-        row = F.struct(pos.alias("pos"), F.col("entered_ts").alias("entered_ts"), F.col("purged_at").alias("purged_at"))
-        marks = states.select("code", F.col("entered_ts").alias("ts"), F.col("row_id").alias("id"),
-                              row.alias("_row"), F.lit(True).alias("_is_row"))
+                  .select("code", F.col("call_ts").alias("ts"), F.col("call_id").alias("id"),
+                          F.struct(F.col("call_ts").alias("ts"), F.col("call_id").alias("id")).alias("pos")))
+        rows = materialize(running_max(states, ["code"], ["ts", "id"], DAY, before={"prev": "pos"}))
         tokens = (self.calls.where((F.col("call_kind") == "TOKEN") & F.col("code").isNotNull()
                                    & F.col("token").isNotNull())
-                  .select("code", F.col("call_ts").alias("ts"), F.col("call_id").alias("id"), "token",
-                          F.lit(None).cast(marks.schema["_row"].dataType).alias("_row"),
-                          F.lit(False).alias("_is_row")))
-        events = assign_chunks(tokens.unionByName(marks, allowMissingColumns=True), ["code"], "ts", self.bounds)
-        events = running_max_in_chunks(events, ["code"], "ts", "id", {"_before": "_row"}, inclusive=False,
-                                       split=split)
-        with_prev = F.when(F.col("_is_row"), F.struct(F.col("_row.pos").alias("pos"),
-                                                      F.col("_row.entered_ts").alias("entered_ts"),
-                                                      F.col("_before.entered_ts").alias("prev_entered")))
-        events = running_max_in_chunks(events.withColumn("_row2", with_prev), ["code"], "ts", "id",
-                                       {"_seg": "_row2"}, inclusive=False, split=split)
+                  .select("code", F.col("call_ts").alias("ts"), F.col("call_id").alias("id"), "token"))
+        marks = rows.select("code", "ts", "id", F.struct("pos", "prev").alias("_row"))
+        placed = running_max(tokens.unionByName(marks, allowMissingColumns=True), ["code"], ["ts", "id"], DAY,
+                             before={"_in": "_row"}).where(F.col("_row").isNull() & F.col("_in").isNotNull())
 
         # Valid token calls grouped by the row whose segment they fall in.
-        seg = events.where(~F.col("_is_row") & F.col("_seg").isNotNull())
-        prev_gone = (F.col("_seg.prev_entered").isNull()
-                     | (F.col("ts") > F.col("_seg.prev_entered") + F.make_dt_interval(secs=F.lit(RETENTION_SECONDS))))
-        call = F.struct(F.col("ts"), F.col("id"), F.col("token"))
-        witnesses = (seg.groupBy("code", F.col("_seg.pos").alias("pos")).agg(
-                         F.min(call).alias("first_call"), F.min(F.when(prev_gone, call)).alias("first_clear_call")))
-
-        rows = (events.where(F.col("_is_row"))
-                .select("code", F.col("id").alias("row_id"), F.col("ts").alias("entered_ts"),
-                        F.col("_row.pos").alias("pos"), F.col("_row.purged_at").alias("purged_at"),
-                        F.col("_before.pos").alias("prev_pos"), F.col("_before.purged_at").alias("prev_purged_at")))
-        ttl = shift_seconds("entered_ts", RETENTION_SECONDS)
-        rows = (rows.join(witnesses, ["code", "pos"], "left")
-                .withColumn("y", F.coalesce(F.col("first_call.ts") <= ttl, F.lit(False)))
-                .withColumn("x", F.coalesce(F.col("first_clear_call.ts") <= ttl, F.lit(False)))
-                .withColumn("_xv", F.when(F.col("x"), F.col("pos")))
-                .withColumn("_nyv", F.when(~F.col("y"), F.col("pos"))))
+        call = F.struct("ts", "id", "token")
+        prev_gone = F.col("_in.prev").isNull() | ~_retained(F.col("_in.prev.ts"), F.col("ts"))
+        witnesses = placed.groupBy("code", F.col("_in.pos").alias("pos")).agg(
+            F.min(call).alias("first_call"), F.min(F.when(prev_gone, call)).alias("first_clear_call"))
+
+        def in_time(witness: str) -> Column:
+            return F.col(witness).isNotNull() & _retained(F.col("ts"), F.col(f"{witness}.ts"))
+
         # A_k = X_k or (Y_k and A_{k-1}): row k is assigned when the latest X at or before it comes
         # after the latest failed Y at or before it; the same over earlier rows gives A_{k-1}.
-        rows = assign_chunks(rows, ["code"], "entered_ts", self.bounds)
-        rows = running_max_in_chunks(rows, ["code"], "entered_ts", "row_id",
-                                     {"_last_x": "_xv", "_last_not_y": "_nyv"}, split=split)
-        rows = running_max_in_chunks(rows, ["code"], "entered_ts", "row_id",
-                                     {"_prev_x": "_xv", "_prev_not_y": "_nyv"}, inclusive=False, split=split)
+        rows = (rows.join(witnesses, ["code", "pos"], "left")
+                .withColumn("_x", F.when(in_time("first_clear_call"), F.col("pos")))
+                .withColumn("_not_y", F.when(~in_time("first_call"), F.col("pos"))))
+        rows = running_max(rows, ["code"], ["ts", "id"], DAY, up_to={"_last_x": "_x", "_last_not_y": "_not_y"},
+                           before={"_prev_x": "_x", "_prev_not_y": "_not_y"})
 
         def holds(last_x: str, last_not_y: str) -> Column:
             return F.col(last_x).isNotNull() & (F.col(last_not_y).isNull() | (F.col(last_x) > F.col(last_not_y)))
 
-        rows = (rows.withColumn("assigned", holds("_last_x", "_last_not_y"))
-                .withColumn("prev_assigned", holds("_prev_x", "_prev_not_y"))
-                .withColumn("has_prev", F.col("prev_pos").isNotNull()))
-        witness = F.when(F.col("assigned"), F.when(F.col("prev_assigned"), F.col("first_call"))
+        witness = F.when(holds("_last_x", "_last_not_y"), F.when(holds("_prev_x", "_prev_not_y"), F.col("first_call"))
                          .otherwise(F.col("first_clear_call")))
         return (rows.withColumn("by_call", witness)
-                .select("row_id", "code", "entered_ts", "pos", "purged_at", "assigned", "has_prev", "prev_assigned",
-                        "prev_purged_at",
-                        F.col("by_call.id").alias("assigned_by"), F.col("by_call.ts").alias("assigned_ts"),
-                        F.col("by_call.token").alias("access_token"),
+                .select(F.col("id").alias("row_id"), "code", F.col("ts").alias("entered_ts"), "pos",
+                        F.col("prev.ts").alias("prev_entered"), holds("_prev_x", "_prev_not_y").alias("prev_assigned"),
+                        F.col("by_call").isNotNull().alias("assigned"), F.col("by_call.id").alias("assigned_by"),
+                        F.col("by_call.ts").alias("assigned_ts"), F.col("by_call.token").alias("access_token"),
                         shift_seconds(F.col("by_call.ts"), TOKEN_TTL_SECONDS).alias("expires_ts")))
 
-    def _segment_of(self, events: DataFrame, states: DataFrame) -> DataFrame:
-        """Attach ``seg_pos``: the position of the latest row of the same code ordered before each event."""
-        marks = states.select("code", F.col("entered_ts").alias("ts"), F.col("row_id").alias("id"),
-                              F.col("pos").alias("_v"), F.lit(True).alias("_is_row"))
-        ev = (events.withColumn("_v", F.lit(None).cast(marks.schema["_v"].dataType))
-              .withColumn("_is_row", F.lit(False)))
-        both = ev.unionByName(marks, allowMissingColumns=True)
-        both = keyed_running_max(both, ["code"], "ts", "id", "_v", "seg_pos", bounds=self.bounds)
-        return both.where(~F.col("_is_row") & F.col("seg_pos").isNotNull()).drop("_v", "_is_row")
+    def rows(self) -> DataFrame:
+        """Every row ever registered, as a ledger row."""
+        return self.state_rows.select(F.col("row_id").alias("call_id"), F.col("code").alias("state_code"), "entered_ts",
+                                      "access_token", "expires_ts")
 
     def ledger(self) -> DataFrame:
         """Rows left after the last call: never purged, with their token if one was attached."""
-        return (self.state_rows.where(F.col("purged_at").isNull())
-                .select(F.col("row_id").alias("call_id"), F.col("code").alias("state_code"), "entered_ts",
-                        "access_token", "expires_ts"))
+        return drop_purged(self.rows(), self.calls)
 
     def token_assignments(self) -> DataFrame:
         """Per token call: whether it attached its token, to which row, and the expiry."""
@@ -186,25 +149,47 @@ class LedgerModel:
                         "expires_ts"))
 
     def state_checks(self) -> DataFrame:
-        """Per check call: Valid when exactly one pending row holds its code at that point."""
-        checks = self.calls.where(F.col("call_kind") == "CHECK").select(
-            F.col("call_id").alias("id"), F.col("call_ts").alias("ts"), "code", "state_code")
-        placed = self._segment_of(checks.where(F.col("code").isNotNull()), self.state_rows)
-        r = self.state_rows.select("code", F.col("pos").alias("seg_pos"), "purged_at", "assigned", "assigned_by",
-                                   "assigned_ts", "has_prev", "prev_assigned", "prev_purged_at")
-        c = placed.join(r, ["code", "seg_pos"], "inner")
-
-        def alive(purged: str) -> Column:
-            return F.col(purged).isNull() | _before(F.col("ts"), F.col("id"), F.col(f"{purged}.ts"),
-                                                   F.col(f"{purged}.id"))
-
-        taken = F.col("assigned") & _before(F.col("assigned_ts"), F.col("assigned_by"), F.col("ts"), F.col("id"))
-        valid = (alive("purged_at") & ~taken
-                 & (~F.col("has_prev") | F.col("prev_assigned") | ~alive("prev_purged_at")))
-        answers = c.where(valid).select("id", F.lit(True).alias("_valid"))
-        return (checks.join(answers, "id", "left")
-                .select(F.col("id").alias("call_id"), "state_code",
-                        F.when(F.col("_valid"), F.lit("Valid")).otherwise(F.lit("Invalid")).alias("result")))
+        """Per check call: Valid when exactly one pending row holds its code at that point.
+
+        A row is purged by then if the latest token call before the check
+        came more than the retention after the row.
+        """
+        calls = (self.calls.where(F.col("call_kind").isin("CHECK", "TOKEN"))
+                 .select(F.col("call_ts").alias("ts"), F.col("call_id").alias("id"), "code", "state_code", "call_kind",
+                         F.when(F.col("call_kind") == "TOKEN", F.col("call_ts")).alias("_token_ts")))
+        checks = (running_max(calls, [], ["ts", "id"], HOUR, before={"purge_ts": "_token_ts"})
+                  .where(F.col("call_kind") == "CHECK").select("ts", "id", "code", "state_code", "purge_ts"))
+        marks = self.state_rows.select(
+            "code", F.col("entered_ts").alias("ts"), F.col("row_id").alias("id"),
+            F.struct("pos", "prev_entered", "prev_assigned", "assigned_ts", "assigned_by").alias("_row"))
+        coded = checks.where(F.col("code").isNotNull()).unionByName(marks, allowMissingColumns=True)
+        placed = running_max(coded, ["code"], ["ts", "id"], DAY, before={"_in": "_row"}).where(F.col("_row").isNull())
+        row = F.col("_in")
+        taken = row["assigned_ts"].isNotNull() & _before(row["assigned_ts"], row["assigned_by"], F.col("ts"), F.col("id"))
+        alone = (row["prev_entered"].isNull() | row["prev_assigned"]
+                 | ~_retained(row["prev_entered"], F.col("purge_ts")))
+        valid = row.isNotNull() & _retained(row["pos"]["ts"], F.col("purge_ts")) & ~taken & alone
+        answers = placed.select(F.col("id").alias("call_id"), "state_code",
+                                F.when(valid, F.lit("Valid")).otherwise(F.lit("Invalid")).alias("result"))
+        return answers.unionByName(checks.where(F.col("code").isNull())
+                                   .select(F.col("id").alias("call_id"), "state_code", F.lit("Invalid").alias("result")))
+
+    def assigned_rows(self) -> DataFrame:
+        """Rows that got a token, with ``purged_at``: time and id of the token call that purged them, if any.
+
+        That is the first token call later than the end of a row's
+        retention.  Read backwards in time, it is the last one seen before
+        the row's own end.
+        """
+        rows = (self.state_rows.where(F.col("assigned"))
+                .withColumn("_x", -ts_micros(shift_seconds("entered_ts", RETENTION_SECONDS))).withColumn("_side", F.lit(0)))
+        tokens = (self.calls.where(F.col("call_kind") == "TOKEN")
+                  .select((-ts_micros("call_ts")).alias("_x"), F.lit(1).alias("_side"),
+                          F.struct((-ts_micros("call_ts")).alias("x"), (-F.col("call_id")).alias("y"),
+                                   F.col("call_ts").alias("ts"), F.col("call_id").alias("id")).alias("_call")))
+        return (running_max(rows.unionByName(tokens, allowMissingColumns=True), [], ["_x", "_side"], HOUR,
+                            before={"purged_at": "_call"})
+                .where(F.col("_side") == 0).drop("_x", "_side", "_call"))
 
     def active_token_reads(self) -> DataFrame:
         """Per active-token read: the visible token with the latest expiry (then greatest token), else NoActive.
@@ -217,7 +202,7 @@ class LedgerModel:
         """
         reads = self.calls.where(F.col("call_kind") == "ACTIVE").select(
             F.col("call_id").alias("rid"), F.col("call_ts").alias("rts")).withColumn("rx", ts_micros("rts"))
-        a = (self.state_rows.where(F.col("assigned"))
+        a = (self.assigned_rows()
              .select("assigned_by", "assigned_ts", "purged_at", "expires_ts", "access_token")
              .withColumn("ax", ts_micros("assigned_ts"))
              .withColumn("ex", ts_micros("expires_ts"))
@@ -299,7 +284,7 @@ def auth_token_lifetimes(src: Sources) -> DataFrame:
     it is still in the ledger); ``purged_before_expiry`` tells whether the
     token stopped being readable before it expired.
     """
-    rows = LedgerModel(ledger_calls(src)).state_rows.where(F.col("assigned"))
+    rows = LedgerModel(ledger_calls(src)).assigned_rows()
     purged_ts = F.col("purged_at.ts")
     return rows.select(F.col("row_id").alias("call_id"), F.col("code").alias("state_code"), "assigned_by",
                        "assigned_ts", "expires_ts", purged_ts.alias("purged_ts"),
@@ -328,6 +313,27 @@ def retain(ledger: DataFrame, as_of: str, days: int = RETENTION_DAYS) -> DataFra
     return ledger.where(F.col("entered_ts").isNull() | (F.col("entered_ts") >= cutoff))
 
 
+def apply_calls(ledger: DataFrame, calls: DataFrame) -> DataFrame:
+    """The ledger after further ``calls`` (as from :func:`ledger_calls`), all later than those behind ``ledger``.
+
+    Rows still without a token take part as if registered by these calls;
+    rows with one can only be purged.
+    """
+    pending = F.col("access_token").isNull()
+    waiting = ledger.where(pending).select("call_id", F.col("entered_ts").alias("call_ts"), F.lit("STATE").alias("call_kind"),
+                                           "state_code", F.col("state_code").alias("code"), F.lit(None).cast("string").alias("token"))
+    model = LedgerModel(waiting.unionByName(calls))
+    return drop_purged(model.rows().unionByName(ledger.where(~pending).select(*LEDGER_COLUMNS)), model.calls)
+
+
+def auth_ledger_apply_calls(src: Sources, ledger_root: str, t0: str = "2026-09-15 00:00:00",
+                            t1: str = DEFAULT_AS_OF) -> DataFrame:
+    """Store the ledger as of ``t0``, then apply the calls in ``(t0, t1]`` to it and publish the next ledger."""
+    stored = src.spark.read.parquet(publish_table(auth_ledger_as_of(src, t0), ledger_root))
+    calls = ledger_calls(src, until=t1).where(F.col("call_ts") > ts_lit(t0))
+    return src.spark.read.parquet(publish_table(apply_calls(stored, calls), ledger_root))
+
+
 RETENTION_AS_OF = "2026-11-15 00:00:00"
 
 

@@ -69,11 +69,10 @@ def materialize(df):
 
     Uses a reliable checkpoint in the session's checkpoint folder (shared by
     the cluster), so a lost executor does not force recomputation from the
-    sources.  Without a checkpoint folder the result is persisted instead,
-    which Spark recomputes from lineage if an executor is lost.
+    sources.  Where no checkpoint folder is set, one in the shared output
+    folder is used.
     """
-    from pyspark import StorageLevel
-
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(f"{shared_dir(df.sparkSession)}/checkpoints")
+    return df.checkpoint(eager=True)

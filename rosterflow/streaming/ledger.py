@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rosterflow.plans.ledger import LEDGER_COLUMNS, RETENTION_SECONDS, LedgerModel, ledger_calls
+from rosterflow.plans.ledger import LEDGER_COLUMNS, LedgerModel, drop_purged, ledger_calls
 from rosterflow.sources.schemas import SCHEMAS
 from rosterflow.sources.sinks import committed_versions, publish_table, read_table
 from rosterflow.sources.tables import Sources
@@ -49,21 +49,14 @@ def _updater(log_root: str, rows_root: str, ledger_root: str):
         touched = (batch.select(F.nullif("state_code", F.lit("")).alias("code"))
                    .where(F.col("code").isNotNull()).distinct())
         calls = ledger_calls(Sources.from_frames(spark, {"auth_calls": log})).join(touched, "code", "left_semi")
-        fresh = LedgerModel(calls).state_rows.select(
-            F.col("row_id").alias("call_id"), F.col("code").alias("state_code"), "entered_ts", "access_token",
-            "expires_ts")
+        fresh = LedgerModel(calls).rows()
         previous = _previous(spark, rows_root, batch_id)
         rows = fresh if previous is None else (
             previous.join(touched.withColumnRenamed("code", "state_code"), "state_code", "left_anti")
             .unionByName(fresh))
         rows = spark.read.parquet(publish_table(rows.select(*LEDGER_COLUMNS), rows_root,
                                                 version_name=_version(batch_id)))
-        latest_token = log.where(F.col("call_kind") == "TOKEN").agg(F.max("call_ts").alias("t")).collect()[0]["t"]
-        ledger = rows
-        if latest_token is not None:
-            cutoff = F.lit(latest_token).cast("timestamp_ntz") - F.make_dt_interval(secs=F.lit(RETENTION_SECONDS))
-            ledger = rows.where(F.col("entered_ts") >= cutoff)
-        publish_table(ledger, ledger_root, version_name=_version(batch_id))
+        publish_table(drop_purged(rows, log), ledger_root, version_name=_version(batch_id))
     return update
 
 

@@ -92,7 +92,7 @@ def test_retention_is_idempotent(spark):
 
 
 def test_hot_state_codes_split_into_chunks(spark):
-    """Force every state code with more than 2 rows through the chunked scans."""
+    """A code with calls on many days is scanned day by day; what is carried over must complete it."""
     src = Sources(spark, data_dir("odd"))
     calls = [r.asDict() for r in src.auth_calls.collect()]
     # Made-up retries: one state code registered and tokened many times over the whole period.
@@ -100,7 +100,7 @@ def test_hot_state_codes_split_into_chunks(spark):
                 access_token=(None if i % 3 else f"t{i}")) for i, c in enumerate(calls)]
     frame = spark.createDataFrame([tuple(c[f] for f in SCHEMAS["auth_calls"].fieldNames()) for c in calls + hot],
                                   SCHEMAS["auth_calls"])
-    model = L.LedgerModel(L.ledger_calls(Sources.from_frames(spark, {"auth_calls": frame})), chunk_rows=2)
+    model = L.LedgerModel(L.ledger_calls(Sources.from_frames(spark, {"auth_calls": frame})))
     led, checks, assigns, reads = replay(calls + hot)
     assert _ledger_map(model.ledger()) == _model_map(led)
     assert {r.call_id: (r.state_code, r.result) for r in model.state_checks().collect()} == checks
@@ -108,6 +108,23 @@ def test_hot_state_codes_split_into_chunks(spark):
     assert {r.call_id: r.token for r in model.active_token_reads().collect()} == reads
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_applied_batches_equal_a_whole_replay(spark, scale, scratch_dir):
+    src = Sources(spark, data_dir(scale))
+    calls = [r.asDict() for r in src.auth_calls.collect()]
+    want = _model_map(replay(calls, until=dt.datetime(2026, 10, 1))[0])
+    assert _ledger_map(L.auth_ledger_apply_calls(src, scratch_dir)) == want
+    assert _ledger_map(L.auth_ledger_apply_calls(src, scratch_dir, t0="2026-05-01 00:00:00")) == want
+    pending = {}
+    for code, _, token, _ in want.values():
+        n, free = pending.get(code, (0, 0))
+        pending[code] = (n + 1, free + (token is None))
+    assert {r.state_code: (r.n_rows, r.pending) for r in L.auth_pending_counts(src).collect()} == pending
+    later = _model_map(replay(calls, until=dt.datetime(2026, 11, 15))[0])
+    kept = {k: v for k, v in later.items() if v[1] >= dt.datetime(2026, 10, 16)}
+    assert _ledger_map(L.auth_ledger_retention(src)) == kept
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_token_lifetimes_match_replay(spark, scale):
     src = Sources(spark, data_dir(scale))
