@@ -30,12 +30,15 @@ def main(argv: list[str] | None = None) -> None:
     s.add_argument("--as-of", default=DEFAULT_AS_OF)
     s.add_argument("--term", default=DEFAULT_TERM)
     s.add_argument("--single-file", action="store_true")
+    s.add_argument("--tolerant", action="store_true",
+                   help="take the first of conflicting contact details and escape delimiters, instead of failing")
     t = sub.add_parser("students", help="student roster table and quoted feed")
     t.add_argument("--root", required=True)
     t.add_argument("--out", required=True)
     t.add_argument("--term", default=None, help="default: the term current at --as-of")
     t.add_argument("--as-of", default=DEFAULT_AS_OF)
     t.add_argument("--single-file", action="store_true")
+    t.add_argument("--programs", nargs="+", default=None, metavar="CODE", help="default: every programme code ending in T")
     j = sub.add_parser("job", help="run a catalogued job and publish its result as Parquet")
     j.add_argument("name")
     j.add_argument("--root", required=True)
@@ -44,10 +47,11 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = build_session(args.master, cluster=args.cluster)
     if args.cmd == "staff":
-        staff.staff_extract_run(Sources(spark, args.root), args.out, args.as_of, args.term, args.single_file)
+        run = staff.staff_extract_tolerant_run if args.tolerant else staff.staff_extract_run
+        run(Sources(spark, args.root), args.out, args.as_of, args.term, args.single_file)
     elif args.cmd == "students":
         student.student_extract_run(Sources(spark, args.root), args.out, args.term, args.as_of,
-                                    single_file=args.single_file)
+                                    args.programs, args.single_file)
     else:
         fn = getattr(catalog, args.name, None)
         if fn is None or args.name.startswith("_"):

@@ -73,7 +73,7 @@ def staff_extract_table(spark, root) -> DataFrame:
 
 def staff_extract_file(spark, root) -> DataFrame:
     """Write the feed rendered from the roster and return its distinct lines."""
-    table = staff.staff_extract_table(_src(spark, root))
+    table = staff_extract_table(spark, root)
     staff.write_staff_feed(table, output_root(spark, "staff_feed", root))
     return staff.staff_extract_file(table)
 
@@ -211,7 +211,7 @@ def student_tables_current_term(spark, root) -> DataFrame:
 
 
 def student_extract_file(spark, root) -> DataFrame:
-    table = student.student_table_maintain(_src(spark, root))
+    table = student_table_maintain(spark, root)
     student.write_student_feed(table, output_root(spark, "student_feed", root))
     return student.student_extract_file(table)
 
@@ -306,3 +306,32 @@ def auth_token_lifetimes(spark, root) -> DataFrame:
 
 def contact_point_quality(spark, root) -> DataFrame:
     return audit.contact_point_quality(_src(spark, root))
+
+
+def staff_extract_tolerant_run(spark, root) -> DataFrame:
+    return staff.staff_extract_tolerant_run(_src(spark, root), output_root(spark, "staff_extract_tolerant_run", root))
+
+
+def staff_roster_snapshot_diff(spark, root) -> DataFrame:
+    return staff.staff_roster_snapshot_diff(_src(spark, root))
+
+
+def staff_student_mismatches(spark, root) -> DataFrame:
+    return student.staff_student_mismatches(_src(spark, root))
+
+
+def staff_assignment_history(spark, root) -> DataFrame:
+    return history.staff_assignment_history(_src(spark, root))
+
+
+def person_duplicate_groups(spark, root) -> DataFrame:
+    return audit.person_duplicate_groups(_src(spark, root))
+
+
+def registration_retention(spark, root) -> DataFrame:
+    from rosterflow.plans.registrations import registration_retention as run
+    return run(_src(spark, root))
+
+
+def auth_ledger_apply_calls(spark, root) -> DataFrame:
+    return ledger.auth_ledger_apply_calls(_src(spark, root), output_root(spark, "auth_ledger_apply_calls", root))

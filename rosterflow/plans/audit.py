@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rosterflow.operators.components import smallest_reachable
 from rosterflow.plans.common import DEFAULT_AS_OF, codes, ts_lit
 from rosterflow.sources.schemas import SCHEMAS, SOURCE_TABLES
 from rosterflow.sources.tables import Sources
@@ -171,3 +172,24 @@ def contact_point_quality(src: Sources) -> DataFrame:
         F.count(F.when(email & addr.isNotNull() & (addr != F.btrim(addr, F.lit(" "))), 1)).alias("padded_emails"),
         F.count(F.when(email & addr.rlike("[A-Z]"), 1)).alias("upper_case_emails"))
     return out.where((F.col("bad_numbers") + F.col("padded_emails") + F.col("upper_case_emails")) > 0)
+
+
+def person_duplicate_groups(src: Sources) -> DataFrame:
+    """Persons who share a sign-on id, a public id or an email address, directly or through others.
+
+    ``group_id`` is the smallest person id of the group.  Each shared value
+    links its persons to the smallest of them, never all to each other.
+    """
+    def shared(rows: DataFrame, kind: str, value: Column) -> DataFrame:
+        return rows.select("person_id", F.lit(kind).alias("kind"), value.alias("value")).where(F.col("value") != "")
+
+    emails = src.contact_points.where(F.col("channel") == "EMAIL")
+    values = (shared(src.person_details, "net_id", F.col("net_id"))
+              .unionByName(shared(src.person_names, "public_id", F.col("public_id")))
+              .unionByName(shared(emails, "email", F.lower(F.trim("email_address")))).distinct())
+    first = values.groupBy("kind", "value").agg(F.min("person_id").alias("b"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    links = values.join(first, ["kind", "value"]).select(F.col("person_id").alias("a"), "b")
+    found = smallest_reachable(links)
+    members = found.unionByName(found.select(F.col("smallest").alias("node"), "smallest").distinct())
+    sizes = found.groupBy("smallest").agg((F.count(F.lit(1)) + 1).alias("group_size"))
+    return members.join(sizes, "smallest").select(F.col("node").alias("person_id"), F.col("smallest").alias("group_id"), "group_size")

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterflow.functions.columns import concat_present, concat_text, recode_foreign_state
+from rosterflow.operators.changes import line_changes, value_set_changes
 from rosterflow.operators.combine import guard_unique, keep_matched
 from rosterflow.operators.filters import still_open
 from rosterflow.operators.temporal import keep_max, latest_with_default, snapshot_as_of
@@ -322,40 +323,43 @@ def lookup_rows(src: Sources) -> DataFrame:
     return _by_public_id(_lookup_rows_by_person(src), src).distinct()
 
 
+def _rendered_lookups() -> dict[str, dict[str, Column]]:
+    """Per lookup, its roster columns in order, from the raw values."""
+    fields = {name: {c: F.col(c) for c in cols} for name, cols in _LOOKUP_VALUES.items()}
+    fields["home_phone"] = {"home_phone": concat_present("hp_area", "hp_number")}
+    fields["emergency_contact"] = {"emergency_name": concat_text("ec_last", F.lit(", "), "ec_first"),
+                                   "emergency_phone": concat_present("ec_area", "ec_number")}
+    return fields
+
+
 def _wide_lookups(src: Sources) -> DataFrame:
-    """One row per public id: per lookup, its row count and (for a single row) its values."""
-    rows = lookup_rows(src)
-    aggs = []
-    for name, cols in _LOOKUP_VALUES.items():
+    """One row per public id: per lookup, its row count and the values of its first row (ascending, NULLs last)."""
+    aggs, columns = [], []
+    for name, fields in _rendered_lookups().items():
         hit = F.col("lookup") == name
-        aggs.append(F.count(F.when(hit, 1)).alias(f"_n_{name}"))
-        aggs.extend(F.max(F.when(hit, F.col(c))).alias(c) for c in cols)
-    return rows.groupBy("public_id").agg(*aggs)
+        row = F.struct(*[part for c, value in fields.items() for part in (value.isNull().alias(f"no_{c}"), value.alias(c))])
+        aggs += [F.count(F.when(hit, 1)).alias(f"_n_{name}"), F.min(F.when(hit, row)).alias(f"_{name}")]
+        columns += [f"_n_{name}", *[F.col(f"_{name}.{c}").alias(c) for c in fields]]
+    return lookup_rows(src).groupBy("public_id").agg(*aggs).select("public_id", *columns)
 
 
-def staff_extract_table(src: Sources, as_of: str = DEFAULT_AS_OF, term: str = DEFAULT_TERM) -> DataFrame:
+def staff_extract_table(src: Sources, as_of: str = DEFAULT_AS_OF, term: str = DEFAULT_TERM,
+                        on_conflict: str = "fail") -> DataFrame:
     """The 22-column staff roster: roster rows extended by the five strict lookups.
 
     The lookups are gathered into one row per public id (one join to the
     id links, one aggregation), left-joined to the roster once, and a
     guard fails the job if a roster row meets a lookup with more than one
-    row.  Public ids outside the roster never reach the guard.
+    row.  Public ids outside the roster never reach the guard.  With
+    ``on_conflict="first"`` the first of several rows is taken instead.
     """
-    wide = _wide_lookups(src)
-    n_cols = [f"_n_{name}" for name in _LOOKUP_VALUES]
-    joined = staff_roster_base(src, as_of, term).join(wide, "public_id", "left")
-    for c in n_cols:
-        joined = joined.withColumn(c, F.coalesce(F.col(c), F.lit(0)))
-    rendered = joined.select(
-        "net_id", "last_name", "first_name", "middle_name", "email", "title", "department", "public_id",
-        "home_line1", "home_line2", "home_city", "home_state", "home_postal",
-        concat_present("hp_area", "hp_number").alias("home_phone"),
-        "work_line1", "work_city", "work_state", "work_postal",
-        F.when(F.col("_n_emergency_contact") > 0, concat_text("ec_last", F.lit(", "), "ec_first"))
-        .alias("emergency_name"),
-        concat_present("ec_area", "ec_number").alias("emergency_phone"),
-        "college", "hr_flag", *n_cols)
-    return guard_unique(rendered, n_cols, CONFLICT_MESSAGE).select(*EXTRACT_COLUMNS)
+    if on_conflict not in ("fail", "first"):
+        raise ValueError(f"on_conflict must be 'fail' or 'first', not {on_conflict!r}")
+    joined = staff_roster_base(src, as_of, term).join(_wide_lookups(src), "public_id", "left")
+    if on_conflict == "fail":
+        counts = [f"_n_{name}" for name in _LOOKUP_VALUES]
+        joined = guard_unique(joined.fillna(0, counts), counts, CONFLICT_MESSAGE)
+    return joined.select(*EXTRACT_COLUMNS)
 
 
 def staff_lookup_conflicts(src: Sources, as_of: str = DEFAULT_AS_OF, term: str = DEFAULT_TERM) -> DataFrame:
@@ -368,19 +372,29 @@ def staff_lookup_conflicts(src: Sources, as_of: str = DEFAULT_AS_OF, term: str =
 
 # ---------------------------------------------------------------- feed
 
-def staff_feed_line(cols: Sequence[str] = EXTRACT_COLUMNS) -> Column:
-    """Tab-joined values, NULL as empty text, nothing quoted, trimmed or escaped."""
-    return F.concat_ws("\t", *[F.coalesce(F.col(c), F.lit("")) for c in cols])
+# Characters that would break a feed line, and what an escaped feed holds instead; the backslash comes first.
+FEED_ESCAPES = {"\\": "\\\\", "\t": "\\t", "\r": "\\r", "\n": "\\n"}
+
 
+def staff_feed_line(cols: Sequence[str] = EXTRACT_COLUMNS, escape: bool = False) -> Column:
+    """Tab-joined values, NULL as empty text, nothing quoted or trimmed; ``escape`` applies ``FEED_ESCAPES``."""
+    def text(col: str) -> Column:
+        value = F.coalesce(F.col(col), F.lit(""))
+        for char, escaped in FEED_ESCAPES.items() if escape else ():
+            value = F.replace(value, F.lit(char), F.lit(escaped))
+        return value
 
-def staff_extract_file(table: DataFrame) -> DataFrame:
+    return F.concat_ws("\t", *[text(c) for c in cols])
+
+
+def staff_extract_file(table: DataFrame, escape: bool = False) -> DataFrame:
     """Distinct feed lines of a staff roster table."""
-    return table.select(staff_feed_line().alias("line")).distinct()
+    return table.select(staff_feed_line(escape=escape).alias("line")).distinct()
 
 
-def write_staff_feed(table: DataFrame, feed_root: str, single_file: bool = False) -> str:
+def write_staff_feed(table: DataFrame, feed_root: str, single_file: bool = False, escape: bool = False) -> str:
     """Write the staff feed (header, distinct lines, CR LF) as a new committed version."""
-    return write_feed(staff_extract_file(table), STAFF_FEED_HEADER, feed_root, single_file=single_file)
+    return write_feed(staff_extract_file(table, escape), STAFF_FEED_HEADER, feed_root, single_file=single_file)
 
 
 def staff_extract_run(src: Sources, out_root: str, as_of: str = DEFAULT_AS_OF, term: str = DEFAULT_TERM,
@@ -397,6 +411,19 @@ def staff_extract_run(src: Sources, out_root: str, as_of: str = DEFAULT_AS_OF, t
     return staff_extract_file(stored)
 
 
+def staff_extract_tolerant_run(src: Sources, out_root: str, as_of: str = DEFAULT_AS_OF, term: str = DEFAULT_TERM,
+                               single_file: bool = False) -> DataFrame:
+    """Whole staff export that no data can stop: of conflicting contact details the first is taken, delimiters are escaped.
+
+    The conflicts go to a side table.  Returns the distinct lines.
+    """
+    root = out_root.rstrip("/")
+    publish_table(staff_lookup_conflicts(src, as_of, term), f"{root}/staff_conflicts")
+    stored = src.spark.read.parquet(publish_table(staff_extract_table(src, as_of, term, "first"), f"{root}/staff_roster"))
+    write_staff_feed(stored, f"{root}/staff_feed", single_file, escape=True)
+    return staff_extract_file(stored, escape=True)
+
+
 def read_staff_roster(spark, out_root: str) -> DataFrame:
     return read_table(spark, f"{out_root.rstrip('/')}/staff_roster")
 
@@ -408,9 +435,14 @@ def staff_feed_delta(src: Sources, as_of_1: str = "2026-07-01 00:00:00", term_1:
     """Feed lines added and removed between the exports at two cut-offs (exact text)."""
     l1 = staff_extract_file(staff_extract_table(src, as_of_1, term_1))
     l2 = staff_extract_file(staff_extract_table(src, as_of_2, term_2))
-    added = l2.join(l1, "line", "left_anti").withColumn("change", F.lit("added"))
-    removed = l1.join(l2, "line", "left_anti").withColumn("change", F.lit("removed"))
-    return added.unionByName(removed)
+    return line_changes(l1, l2)
+
+
+def staff_roster_snapshot_diff(src: Sources, as_of_1: str = "2026-07-01 00:00:00", term_1: str = "202620",
+                               as_of_2: str = DEFAULT_AS_OF, term_2: str = "202630") -> DataFrame:
+    """Per public id, the feed fields whose values differ between the rosters at two cut-offs, with both value sets."""
+    return value_set_changes(staff_extract_table(src, as_of_1, term_1), staff_extract_table(src, as_of_2, term_2),
+                             "public_id", EXTRACT_COLUMNS, "values_before", "values_after")
 
 
 def staff_contact_gaps(src: Sources, as_of: str = DEFAULT_AS_OF, term: str = DEFAULT_TERM) -> DataFrame:

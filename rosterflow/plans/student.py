@@ -12,13 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.functions.columns import clean_field, day_text, format_phone, normalize_email, year_label
+from rosterflow.operators.changes import line_changes, value_set_changes
 from rosterflow.operators.combine import columns_by_type
 from rosterflow.operators.filters import current_rows, keep_codes
 from rosterflow.operators.temporal import keep_max, latest_composite, latest_per_key
 from rosterflow.plans.common import (DEFAULT_AS_OF, DEFAULT_TERM, codes, ethnicity_codes, program_codes,
                                      programs_ending_in, ts_lit)
+from rosterflow.plans.staff import staff_extract_table
 from rosterflow.sources.sinks import publish_table, read_table, write_feed
-from rosterflow.sources.tables import Sources
+from rosterflow.sources.tables import Sources, blank_to_null
 
 # Street text used when a student has no local, mailing or permanent address.
 NO_ADDRESS = "No LL, MA, or PM address in Banner"
@@ -338,6 +340,15 @@ def student_feed_delta(src: Sources, term_1: str = "202620", term_2: str = DEFAU
     """Student feed lines added and removed between the rosters of two terms (exact text)."""
     l1 = student_extract_file(student_table_maintain(src, term_1, programs))
     l2 = student_extract_file(student_table_maintain(src, term_2, programs))
-    added = l2.join(l1, "line", "left_anti").withColumn("change", F.lit("added"))
-    removed = l1.join(l2, "line", "left_anti").withColumn("change", F.lit("removed"))
-    return added.unionByName(removed)
+    return line_changes(l1, l2)
+
+
+def staff_student_mismatches(src: Sources, as_of: str = DEFAULT_AS_OF, term: str = DEFAULT_TERM, programs=None) -> DataFrame:
+    """People on both rosters whose names, sign-on ids or (lower-cased) email addresses differ between them."""
+    fields = ["net_id", "last_name", "first_name", "email"]
+
+    def side(roster: DataFrame) -> DataFrame:
+        return blank_to_null(roster.select("public_id", *fields).withColumn("email", F.lower("email")), fields)
+
+    return value_set_changes(side(staff_extract_table(src, as_of, term)), side(student_table_maintain(src, term, programs)),
+                             "public_id", fields, "staff_values", "student_values", in_both=True)
