@@ -6,21 +6,20 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rosterflow.session import shared_dir
+
 
 class Scratch:
     """Writes intermediate results as Parquet, so that a lost executor costs no recomputation.
 
-    The tables lie in the session's checkpoint folder (``spark.checkpoint.dir``),
+    The tables lie in the session's shared folder (``spark.checkpoint.dir``),
     under a name of their own.  ``drop`` removes a table that is no longer read;
     what is left goes when the session ends.
     """
 
     def __init__(self, spark: SparkSession):
-        base = spark.sparkContext.getCheckpointDir()
-        if not base:
-            raise RuntimeError("set spark.checkpoint.dir to a folder that the whole cluster shares")
         self.spark = spark
-        self.root = f"{base.rstrip('/')}/scratch-{uuid.uuid4().hex}"
+        self.root = f"{shared_dir(spark)}/scratch-{uuid.uuid4().hex}"
         self.made: set[str] = set()
         path = spark._jvm.org.apache.hadoop.fs.Path(self.root)
         self.fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
