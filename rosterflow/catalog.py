@@ -6,68 +6,44 @@ Jobs that publish tables or feeds write under :func:`rosterflow.session.output_r
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterflow.plans import addresses, audit, history, ledger, staff, student
-from rosterflow.plans.common import current_names as _current_names
+from rosterflow.plans import addresses, audit, common, history, ledger, registrations, staff, student
 from rosterflow.session import output_root
-from rosterflow.sources.sinks import publish_table, write_feed
+from rosterflow.sources.sinks import publish_table
 from rosterflow.sources.tables import Sources
 
 
-def _src(spark: SparkSession, root: str) -> Sources:
-    return Sources(spark, root)
-
-
-# ---------------------------------------------------------------- staff
-
-def staff_primary_jobs(spark, root) -> DataFrame:
-    return staff.staff_primary_jobs(_src(spark, root))
-
-
-def staff_roster_base(spark, root) -> DataFrame:
-    return staff.staff_roster_base(_src(spark, root))
-
-
-def staff_secondary_additions(spark, root) -> DataFrame:
-    return staff.staff_secondary_additions(_src(spark, root))
-
-
-def staff_college(spark, root) -> DataFrame:
-    return staff.staff_college(_src(spark, root))
-
+def over_tables(job: Callable[[Sources], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    """``job`` as a function of the session and the folder that holds its source tables."""
+    @wraps(job)
+    def run(spark: SparkSession, root: str) -> DataFrame:
+        return job(Sources(spark, root))
 
-def staff_hr_flag(spark, root) -> DataFrame:
-    return staff.staff_hr_flag(_src(spark, root))
+    return run
 
 
-def staff_preferred_email(spark, root) -> DataFrame:
-    return staff.staff_preferred_email(_src(spark, root))
-
-
-def staff_emergency_contact(spark, root) -> DataFrame:
-    return staff.staff_emergency_contact(_src(spark, root))
-
-
-def staff_home_phone(spark, root) -> DataFrame:
-    return staff.staff_home_phone(_src(spark, root))
-
-
-def staff_home_address(spark, root) -> DataFrame:
-    return staff.staff_home_address(_src(spark, root))
-
-
-def staff_work_address(spark, root) -> DataFrame:
-    return staff.staff_work_address(_src(spark, root))
-
+# ---------------------------------------------------------------- staff
 
-def staff_lookup_conflicts(spark, root) -> DataFrame:
-    return staff.staff_lookup_conflicts(_src(spark, root))
+staff_primary_jobs = over_tables(staff.staff_primary_jobs)
+staff_roster_base = over_tables(staff.staff_roster_base)
+staff_secondary_additions = over_tables(staff.staff_secondary_additions)
+staff_college = over_tables(staff.staff_college)
+staff_hr_flag = over_tables(staff.staff_hr_flag)
+staff_preferred_email = over_tables(staff.staff_preferred_email)
+staff_emergency_contact = over_tables(staff.staff_emergency_contact)
+staff_home_phone = over_tables(staff.staff_home_phone)
+staff_home_address = over_tables(staff.staff_home_address)
+staff_work_address = over_tables(staff.staff_work_address)
+staff_lookup_conflicts = over_tables(staff.staff_lookup_conflicts)
 
 
 def staff_extract_table(spark, root) -> DataFrame:
     """Publish the roster table as a new version and return the stored rows."""
-    version = publish_table(staff.staff_extract_table(_src(spark, root)), output_root(spark, "staff_roster", root))
+    version = publish_table(staff.staff_extract_table(Sources(spark, root)), output_root(spark, "staff_roster", root))
     return spark.read.parquet(version)
 
 
@@ -79,133 +55,60 @@ def staff_extract_file(spark, root) -> DataFrame:
 
 
 def staff_extract_run(spark, root) -> DataFrame:
-    return staff.staff_extract_run(_src(spark, root), output_root(spark, "staff_extract_run", root))
-
-
-def staff_feed_delta(spark, root) -> DataFrame:
-    return staff.staff_feed_delta(_src(spark, root))
+    return staff.staff_extract_run(Sources(spark, root), output_root(spark, "staff_extract_run", root))
 
 
-def staff_contact_gaps(spark, root) -> DataFrame:
-    return staff.staff_contact_gaps(_src(spark, root))
-
-
-def staff_multi_row_people(spark, root) -> DataFrame:
-    return staff.staff_multi_row_people(_src(spark, root))
-
-
-def job_snapshot_as_of(spark, root) -> DataFrame:
-    return staff.job_snapshot_as_of(_src(spark, root))
-
-
-def job_validity_intervals(spark, root) -> DataFrame:
-    return history.job_validity_intervals(_src(spark, root))
-
-
-def retroactive_job_changes(spark, root) -> DataFrame:
-    return history.retroactive_job_changes(_src(spark, root))
-
-
-def staff_headcount_by_department(spark, root) -> DataFrame:
-    return history.staff_headcount_by_department(_src(spark, root))
-
-
-def approx_department_headcount(spark, root) -> DataFrame:
-    return history.approx_department_headcount(_src(spark, root))
-
-
-def staff_department_moves(spark, root) -> DataFrame:
-    return history.staff_department_moves(_src(spark, root))
-
-
-def staff_roster_monthly(spark, root) -> DataFrame:
-    return history.staff_roster_monthly(_src(spark, root))
-
-
-def staff_drop_reasons(spark, root) -> DataFrame:
-    return history.staff_drop_reasons(_src(spark, root))
+staff_feed_delta = over_tables(staff.staff_feed_delta)
+staff_contact_gaps = over_tables(staff.staff_contact_gaps)
+staff_multi_row_people = over_tables(staff.staff_multi_row_people)
+job_snapshot_as_of = over_tables(staff.job_snapshot_as_of)
+job_validity_intervals = over_tables(history.job_validity_intervals)
+retroactive_job_changes = over_tables(history.retroactive_job_changes)
+staff_headcount_by_department = over_tables(history.staff_headcount_by_department)
+approx_department_headcount = over_tables(history.approx_department_headcount)
+staff_department_moves = over_tables(history.staff_department_moves)
+staff_roster_monthly = over_tables(history.staff_roster_monthly)
+staff_drop_reasons = over_tables(history.staff_drop_reasons)
 
 
 # ---------------------------------------------------------------- people, codes, audits
 
-def current_names(spark, root) -> DataFrame:
-    return _current_names(_src(spark, root))
-
-
-def public_id_crosswalk(spark, root) -> DataFrame:
-    return audit.public_id_crosswalk(_src(spark, root))
-
-
-def duplicate_net_ids(spark, root) -> DataFrame:
-    return audit.duplicate_net_ids(_src(spark, root))
-
-
-def org_titles_as_of(spark, root) -> DataFrame:
-    return audit.org_titles_as_of(_src(spark, root))
-
-
-def org_version_overlaps(spark, root) -> DataFrame:
-    return audit.org_version_overlaps(_src(spark, root))
-
-
-def source_profile(spark, root) -> DataFrame:
-    return audit.source_profile(_src(spark, root))
-
-
-def duplicate_row_report(spark, root) -> DataFrame:
-    return audit.duplicate_row_report(_src(spark, root))
-
-
-def current_term_at(spark, root) -> DataFrame:
-    return student.current_term_at(_src(spark, root))
+current_names = over_tables(common.current_names)
+public_id_crosswalk = over_tables(audit.public_id_crosswalk)
+duplicate_net_ids = over_tables(audit.duplicate_net_ids)
+org_titles_as_of = over_tables(audit.org_titles_as_of)
+org_version_overlaps = over_tables(audit.org_version_overlaps)
+source_profile = over_tables(audit.source_profile)
+duplicate_row_report = over_tables(audit.duplicate_row_report)
+current_term_at = over_tables(student.current_term_at)
 
 
 # ---------------------------------------------------------------- students
 
-def student_current_curriculum(spark, root) -> DataFrame:
-    return student.student_current_curriculum(_src(spark, root))
-
-
-def student_latest_record(spark, root) -> DataFrame:
-    return student.student_latest_record(_src(spark, root))
-
-
-def student_required_profile(spark, root) -> DataFrame:
-    return student.student_required_profile(_src(spark, root))
-
-
-def student_primary_emails(spark, root) -> DataFrame:
-    return student.student_primary_emails(_src(spark, root))
-
-
-def student_secondary_email(spark, root) -> DataFrame:
-    return student.student_secondary_email(_src(spark, root))
-
-
-def student_phones(spark, root) -> DataFrame:
-    return student.student_phones(_src(spark, root))
-
-
-def current_addresses(spark, root) -> DataFrame:
-    return student.current_addresses(_src(spark, root))
+student_current_curriculum = over_tables(student.student_current_curriculum)
+student_latest_record = over_tables(student.student_latest_record)
+student_required_profile = over_tables(student.student_required_profile)
+student_primary_emails = over_tables(student.student_primary_emails)
+student_secondary_email = over_tables(student.student_secondary_email)
+student_phones = over_tables(student.student_phones)
+current_addresses = over_tables(student.current_addresses)
 
 
 def current_addresses_upsert(spark, root) -> DataFrame:
-    return addresses.current_addresses_upsert(_src(spark, root),
+    return addresses.current_addresses_upsert(Sources(spark, root),
                                               table_root=output_root(spark, "current_addresses", root))
 
 
-def student_mailing_address(spark, root) -> DataFrame:
-    return student.student_mailing_address(_src(spark, root))
+student_mailing_address = over_tables(student.student_mailing_address)
 
 
 def student_table_maintain(spark, root) -> DataFrame:
-    version = publish_table(student.student_table_maintain(_src(spark, root)), output_root(spark, "student_roster", root))
+    version = publish_table(student.student_table_maintain(Sources(spark, root)), output_root(spark, "student_roster", root))
     return spark.read.parquet(version)
 
 
 def student_tables_current_term(spark, root) -> DataFrame:
-    version = publish_table(student.student_tables_current_term(_src(spark, root)),
+    version = publish_table(student.student_tables_current_term(Sources(spark, root)),
                             output_root(spark, "student_roster", root))
     return spark.read.parquet(version)
 
@@ -217,64 +120,43 @@ def student_extract_file(spark, root) -> DataFrame:
 
 
 def student_extract_run(spark, root) -> DataFrame:
-    return student.student_extract_run(_src(spark, root), output_root(spark, "student_extract_run", root))
-
-
-def student_headcount_by_program(spark, root) -> DataFrame:
-    return student.student_headcount_by_program(_src(spark, root))
-
+    return student.student_extract_run(Sources(spark, root), output_root(spark, "student_extract_run", root))
 
-def student_multi_row_people(spark, root) -> DataFrame:
-    return student.student_multi_row_people(_src(spark, root))
 
-
-def student_drop_reasons(spark, root) -> DataFrame:
-    return student.student_drop_reasons(_src(spark, root))
+student_headcount_by_program = over_tables(student.student_headcount_by_program)
+student_multi_row_people = over_tables(student.student_multi_row_people)
+student_drop_reasons = over_tables(student.student_drop_reasons)
 
 
 # ---------------------------------------------------------------- token ledger
 
-def auth_ledger_replay(spark, root) -> DataFrame:
-    return ledger.auth_ledger_replay(_src(spark, root))
-
-
-def auth_ledger_as_of(spark, root) -> DataFrame:
-    return ledger.auth_ledger_as_of(_src(spark, root))
-
-
-def auth_pending_counts(spark, root) -> DataFrame:
-    return ledger.auth_pending_counts(_src(spark, root))
+auth_ledger_replay = over_tables(ledger.auth_ledger_replay)
+auth_ledger_as_of = over_tables(ledger.auth_ledger_as_of)
+auth_pending_counts = over_tables(ledger.auth_pending_counts)
 
 
 def auth_ledger_retention(spark, root) -> DataFrame:
     """Publish the retained ledger as the new ledger snapshot and return it."""
-    version = publish_table(ledger.auth_ledger_retention(_src(spark, root)), output_root(spark, "token_ledger", root))
+    version = publish_table(ledger.auth_ledger_retention(Sources(spark, root)), output_root(spark, "token_ledger", root))
     return spark.read.parquet(version)
 
 
-def auth_state_checks(spark, root) -> DataFrame:
-    return ledger.auth_state_checks(_src(spark, root))
-
-
-def auth_token_assignments(spark, root) -> DataFrame:
-    return ledger.auth_token_assignments(_src(spark, root))
-
-
-def auth_active_token_reads(spark, root) -> DataFrame:
-    return ledger.auth_active_token_reads(_src(spark, root))
+auth_state_checks = over_tables(ledger.auth_state_checks)
+auth_token_assignments = over_tables(ledger.auth_token_assignments)
+auth_active_token_reads = over_tables(ledger.auth_active_token_reads)
 
 
 def auth_call_quarantine(spark, root) -> DataFrame:
     """Write the quarantined calls to a side table and return them."""
-    version = publish_table(ledger.auth_call_quarantine(_src(spark, root)), output_root(spark, "call_quarantine", root))
+    version = publish_table(ledger.auth_call_quarantine(Sources(spark, root)), output_root(spark, "call_quarantine", root))
     return spark.read.parquet(version)
 
 
 # ---------------------------------------------------------------- streams over the source tables
 
 def _table_pattern(root: str, name: str) -> str:
-    # A glob makes the stream source accept a table stored as one file or as a folder of files.
-    return f"{root.rstrip('/')}/{name}.parquet*"
+    # A glob makes the stream source accept a table stored as one file or as a folder of files; this one matches that name alone.
+    return f"{root.rstrip('/')}/{name}.parque[t]"
 
 
 def current_addresses_stream(spark, root) -> DataFrame:
@@ -291,47 +173,22 @@ def auth_ledger_stream(spark, root) -> DataFrame:
     return run(spark, _table_pattern(root, "auth_calls"), out, f"{out}/checkpoint")
 
 
-def approx_registrants_by_term(spark, root) -> DataFrame:
-    from rosterflow.plans.registrations import approx_registrants_by_term as run
-    return run(_src(spark, root))
-
-
-def student_feed_delta(spark, root) -> DataFrame:
-    return student.student_feed_delta(_src(spark, root))
-
-
-def auth_token_lifetimes(spark, root) -> DataFrame:
-    return ledger.auth_token_lifetimes(_src(spark, root))
-
-
-def contact_point_quality(spark, root) -> DataFrame:
-    return audit.contact_point_quality(_src(spark, root))
+approx_registrants_by_term = over_tables(registrations.approx_registrants_by_term)
+student_feed_delta = over_tables(student.student_feed_delta)
+auth_token_lifetimes = over_tables(ledger.auth_token_lifetimes)
+contact_point_quality = over_tables(audit.contact_point_quality)
 
 
 def staff_extract_tolerant_run(spark, root) -> DataFrame:
-    return staff.staff_extract_tolerant_run(_src(spark, root), output_root(spark, "staff_extract_tolerant_run", root))
-
-
-def staff_roster_snapshot_diff(spark, root) -> DataFrame:
-    return staff.staff_roster_snapshot_diff(_src(spark, root))
-
-
-def staff_student_mismatches(spark, root) -> DataFrame:
-    return student.staff_student_mismatches(_src(spark, root))
-
-
-def staff_assignment_history(spark, root) -> DataFrame:
-    return history.staff_assignment_history(_src(spark, root))
-
-
-def person_duplicate_groups(spark, root) -> DataFrame:
-    return audit.person_duplicate_groups(_src(spark, root))
+    return staff.staff_extract_tolerant_run(Sources(spark, root), output_root(spark, "staff_extract_tolerant_run", root))
 
 
-def registration_retention(spark, root) -> DataFrame:
-    from rosterflow.plans.registrations import registration_retention as run
-    return run(_src(spark, root))
+staff_roster_snapshot_diff = over_tables(staff.staff_roster_snapshot_diff)
+staff_student_mismatches = over_tables(student.staff_student_mismatches)
+staff_assignment_history = over_tables(history.staff_assignment_history)
+person_duplicate_groups = over_tables(audit.person_duplicate_groups)
+registration_retention = over_tables(registrations.registration_retention)
 
 
 def auth_ledger_apply_calls(spark, root) -> DataFrame:
-    return ledger.auth_ledger_apply_calls(_src(spark, root), output_root(spark, "auth_ledger_apply_calls", root))
+    return ledger.auth_ledger_apply_calls(Sources(spark, root), output_root(spark, "auth_ledger_apply_calls", root))

@@ -24,11 +24,6 @@ def default_if_missing(c: str | Column, value: str) -> Column:
     return F.coalesce(blank_null(c), F.lit(value))
 
 
-def first_present(*cols: str | Column) -> Column:
-    """First column that is neither NULL nor empty."""
-    return F.coalesce(*[blank_null(c) for c in cols])
-
-
 def concat_present(*parts: str | Column) -> Column:
     """Concatenate, treating NULL parts as empty text; NULL when the result is empty."""
     return F.nullif(F.concat(*[F.coalesce(_c(p), F.lit("")) for p in parts]), F.lit(""))
@@ -90,11 +85,6 @@ def shift_seconds(ts: str | Column, seconds: int) -> Column:
     return _c(ts) + F.make_dt_interval(secs=F.lit(seconds))
 
 
-def shift_days(ts: str | Column, days: float) -> Column:
-    """Add whole or fractional days (0.99 day is 85,536 seconds)."""
-    return shift_seconds(ts, int(round(days * 86400)))
-
-
 def ts_micros(ts: str | Column) -> Column:
     """Microseconds of a ``timestamp_ntz`` since 1900-01-01, independent of the session time zone."""
     return F.timestamp_diff("MICROSECOND", F.lit("1900-01-01 00:00:00").cast("timestamp_ntz"), _c(ts))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,11 +12,6 @@ def _c(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def project_fields(df: DataFrame, mapping: Mapping[str, str | Column]) -> DataFrame:
-    """Select, compute and rename: ``{output_name: column or expression}``."""
-    return df.select(*[_c(v).alias(k) for k, v in mapping.items()])
-
-
 def current_rows(df: DataFrame, marker: str) -> DataFrame:
     """Rows whose change or status marker is NULL (an empty marker counts as NULL)."""
     return df.where(F.nullif(F.col(marker), F.lit("")).isNull())
@@ -36,9 +31,9 @@ def keep_codes(df: DataFrame, col: str, codes: Iterable[str] | DataFrame) -> Dat
     return df.where(F.col(col).isin(list(codes)))
 
 
-def drop_codes(df: DataFrame, col: str, codes: Iterable[str]) -> DataFrame:
-    """Deny-list filter; a NULL code is dropped too."""
-    return df.where(F.col(col).isNotNull() & ~F.col(col).isin(list(codes)))
+def not_among(col: str | Column, codes: Iterable[str]) -> Column:
+    """True for a code outside the deny-list, false for one on it and for a NULL code."""
+    return _c(col).isNotNull() & ~_c(col).isin(list(codes))
 
 
 def still_open(end: str | Column, as_of: Column) -> Column:
@@ -52,14 +47,6 @@ def valid_at(start: str | Column, end: str | Column, as_of: Column) -> Column:
     return (_c(start) <= as_of) & (as_of < _c(end))
 
 
-def require_fields(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    """Drop rows missing any of the required values."""
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & F.col(c).isNotNull()
-    return df.where(cond)
-
-
 def from_term(df: DataFrame, col: str, term: str) -> DataFrame:
     """Rows at or after ``term``, compared as text; a NULL term never qualifies."""
     return df.where(F.col(col) >= F.lit(term))

@@ -17,10 +17,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterflow.functions.columns import concat_present, concat_text, recode_foreign_state
+from rosterflow.functions.columns import concat_present, concat_text, default_if_missing, recode_foreign_state
 from rosterflow.operators.changes import line_changes, value_set_changes
-from rosterflow.operators.combine import guard_unique, keep_matched
-from rosterflow.operators.filters import still_open
+from rosterflow.operators.combine import flag_exists, guard_unique, keep_matched
+from rosterflow.operators.filters import from_term, not_among, still_open, valid_at
 from rosterflow.operators.temporal import keep_max, latest_with_default, snapshot_as_of
 from rosterflow.plans.common import (DEFAULT_AS_OF, DEFAULT_TERM, current_name_rows, org_versions,
                                      public_id_links, ts_lit)
@@ -75,8 +75,7 @@ def active_job_rows(src: Sources, as_of: str) -> DataFrame:
     # Exact copies are collapsed (map-side) before ranking; the roster is distinct anyway.
     jobs = blank_to_null(src.job_records.select(*JOB_KEY, "effective_ts", "status", "title", "org_code",
                                                 "employee_class")).distinct()
-    allowed = (F.col("status").isin(*ACTIVE_JOB_STATUSES) & F.col("employee_class").isNotNull()
-               & ~F.col("employee_class").isin(*EXCLUDED_EMPLOYEE_CLASSES))
+    allowed = F.col("status").isin(*ACTIVE_JOB_STATUSES) & not_among("employee_class", EXCLUDED_EMPLOYEE_CLASSES)
     return snapshot_as_of(jobs, JOB_KEY, "effective_ts", ts_lit(as_of), then=allowed)
 
 
@@ -89,9 +88,7 @@ def open_contracts(src: Sources, as_of: str, types: Sequence[str]) -> DataFrame:
 
 def valid_orgs(src: Sources, as_of: str) -> DataFrame:
     """Distinct (org_code, department) of organisation versions valid at ``as_of``."""
-    t = ts_lit(as_of)
-    return (org_versions(src).where((F.col("valid_from") <= t) & (t < F.col("valid_to")))
-            .select("org_code", "department").distinct())
+    return org_versions(src).where(valid_at("valid_from", "valid_to", ts_lit(as_of))).select("org_code", "department").distinct()
 
 
 def tier_jobs(src: Sources, as_of: str, types: Sequence[str]) -> DataFrame:
@@ -114,7 +111,7 @@ def staff_college(src: Sources, term: str = DEFAULT_TERM) -> DataFrame:
     Registrations are reduced to distinct persons before the semi join, so
     a person holding a large share of all registrations costs one row.
     """
-    regs = src.registrations.where((F.col("term") >= F.lit(term)) & F.col("status").isin(*REGISTERED_STATUSES))
+    regs = from_term(src.registrations, "term", term).where(F.col("status").isin(*REGISTERED_STATUSES))
     records = blank_to_null(src.student_records.select("person_id", "term_eff", "college"))
     qualified = keep_matched(records, regs, "person_id")
     latest = latest_with_default(qualified, "person_id", "term_eff", MISSING_TERM,
@@ -125,12 +122,8 @@ def staff_college(src: Sources, term: str = DEFAULT_TERM) -> DataFrame:
 def staff_hr_flag(src: Sources) -> DataFrame:
     """Per job holder: ``Y`` with a current name row and an active employee record, else ``N``."""
     holders = src.job_records.select("person_id").distinct()
-    named = current_name_rows(src).select("person_id").distinct().withColumn("_named", F.lit(True))
-    active = (src.person_details.where(F.col("employee_status") == F.lit("A"))
-              .select("person_id").distinct().withColumn("_active", F.lit(True)))
-    return (holders.join(named, "person_id", "left").join(active, "person_id", "left")
-            .select("person_id", F.when(F.col("_named") & F.col("_active"), F.lit("Y"))
-                    .otherwise(F.lit("N")).alias("hr_flag")))
+    active = src.person_details.where(F.col("employee_status") == F.lit("A"))
+    return flag_exists(holders, keep_matched(current_name_rows(src), active, "person_id"), "person_id", "hr_flag")
 
 
 def _with_person(jobs: DataFrame, src: Sources, term: str) -> DataFrame:
@@ -144,7 +137,7 @@ def _with_person(jobs: DataFrame, src: Sources, term: str) -> DataFrame:
             .select(
                 F.when(F.col("_named"), F.col("net_id")).alias("net_id"),
                 "last_name", "first_name",
-                F.coalesce(F.col("middle_name"), F.lit(" ")).alias("middle_name"),
+                default_if_missing("middle_name", " ").alias("middle_name"),
                 "title", "department", "public_id", "college",
                 F.when(F.col("_named") & (F.col("employee_status") == F.lit("A")), F.lit("Y"))
                 .otherwise(F.lit("N")).alias("hr_flag"),
@@ -259,88 +252,77 @@ def staff_work_address(src: Sources) -> DataFrame:
 
 CONFLICT_MESSAGE = "staff roster: a strict lookup found several values for one roster public id"
 
-# Raw value columns of the five lookups, as carried in the combined lookup rows.
-_LOOKUP_VALUES = {
+# Roster columns that each of the five lookups fills.
+_LOOKUP_COLUMNS = {
     "email": ["email"],
     "home_address": ["home_line1", "home_line2", "home_city", "home_state", "home_postal"],
-    "home_phone": ["hp_area", "hp_number"],
+    "home_phone": ["home_phone"],
     "work_address": ["work_line1", "work_city", "work_state", "work_postal"],
-    "emergency_contact": ["ec_last", "ec_first", "ec_area", "ec_number"],
+    "emergency_contact": ["emergency_name", "emergency_phone"],
 }
-_ALL_VALUES = [c for cols in _LOOKUP_VALUES.values() for c in cols]
 
 
-def _lookup_rows_by_person(src: Sources) -> DataFrame:
-    """The five lookups as one long frame: (person_id, lookup, raw value columns).
+def _texts(*values: str | Column) -> Column:
+    return F.array(*[(F.col(v) if isinstance(v, str) else v).cast("string") for v in values])
 
-    Mailing and office addresses come from one pass over the address table
-    (one ranking per person and type), and emails and phones are read with
-    their channel filter pushed into the scan.
+
+def _lookup_candidates(src: Sources) -> DataFrame:
+    """Rows that the five lookups choose from: person_id, lookup, rank, usable, stored, shown.
+
+    Of a person's rows for a lookup, those of the greatest ``rank`` count, if
+    ``usable``.  ``stored`` has the values that must agree, ``shown`` those of
+    the roster's columns.  Each source table is read once.
     """
     cp = blank_to_null(src.contact_points.select("person_id", "channel", "preferred_ind", "email_address",
                                                  "address_type", "address_seq", "primary_ind", "area", "number"))
-    is_email = (F.col("channel") == "EMAIL") & (F.col("preferred_ind") == "Y")
-    is_phone = (F.col("channel") == "PHONE") & (F.col("address_type") == "MA")
-    # Emails are all kept (a constant rank key); phones keep the greatest address sequence, then primary only.
-    contacts = (cp.where(is_email | is_phone).distinct()
-                .withColumn("lookup", F.when(is_email, F.lit("email")).otherwise(F.lit("home_phone")))
-                .withColumn("_rank_key", F.when(is_email, F.lit(0)).otherwise(F.col("address_seq"))))
-    contacts = keep_max(contacts, ["person_id", "lookup"], "_rank_key",
-                        then=(F.col("lookup") == "email") | (F.col("primary_ind") == "Y"))
-    email_or_phone = contacts.select(
-        "person_id", "lookup",
-        F.when(F.col("lookup") == "email", F.col("email_address")).alias("email"),
-        F.when(F.col("lookup") == "home_phone", F.col("area")).alias("hp_area"),
-        F.when(F.col("lookup") == "home_phone", F.col("number")).alias("hp_number"))
+    email = (F.col("channel") == "EMAIL") & (F.col("preferred_ind") == "Y")
+    phone = (F.col("channel") == "PHONE") & (F.col("address_type") == "MA")
+    contacts = cp.where(email | phone).select(
+        "person_id", F.when(email, "email").otherwise("home_phone").alias("lookup"),
+        F.when(email, 0).otherwise(F.col("address_seq")).alias("rank"),
+        (email | (F.col("primary_ind") == "Y")).alias("usable"),
+        F.when(email, _texts("email_address")).otherwise(_texts("area", "number")).alias("stored"),
+        F.when(email, _texts("email_address")).otherwise(_texts(concat_present("area", "number"))).alias("shown"))
+
     pa = blank_to_null(src.postal_addresses.select("person_id", "address_type", "seq", "status", "line1", "line2",
                                                    "city", "state", "postal", "nation"))
-    top = keep_max(pa.where(F.col("address_type").isin("MA", "EO")).distinct(), ["person_id", "address_type"], "seq",
-                   then=F.col("status").isNull())
-    home, work = F.col("address_type") == "MA", F.col("address_type") == "EO"
-    addresses = top.select(
-        "person_id", F.when(home, F.lit("home_address")).otherwise(F.lit("work_address")).alias("lookup"),
-        F.when(home, F.col("line1")).alias("home_line1"), F.when(home, F.col("line2")).alias("home_line2"),
-        F.when(home, F.col("city")).alias("home_city"),
-        F.when(home, recode_foreign_state("state", "nation")).alias("home_state"),
-        F.when(home, F.col("postal")).alias("home_postal"),
-        F.when(work, F.col("line1")).alias("work_line1"), F.when(work, F.col("city")).alias("work_city"),
-        F.when(work, F.col("state")).alias("work_state"), F.when(work, F.col("postal")).alias("work_postal"))
-    ec = blank_to_null(src.emergency_contacts.select("person_id", "priority", "last_name", "first_name", "area",
-                                                     "number"))
-    emergency = (keep_max(ec.distinct(), "person_id", "priority")
-                 .select("person_id", F.lit("emergency_contact").alias("lookup"), F.col("last_name").alias("ec_last"),
-                         F.col("first_name").alias("ec_first"), F.col("area").alias("ec_area"),
-                         F.col("number").alias("ec_number")))
-    parts = [email_or_phone, addresses, emergency]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
-    return out.select("person_id", "lookup", *[F.col(c).cast("string").alias(c) for c in _ALL_VALUES])
-
-
-def lookup_rows(src: Sources) -> DataFrame:
-    """Distinct (public_id, lookup, raw values) rows of the five strict lookups."""
-    return _by_public_id(_lookup_rows_by_person(src), src).distinct()
-
-
-def _rendered_lookups() -> dict[str, dict[str, Column]]:
-    """Per lookup, its roster columns in order, from the raw values."""
-    fields = {name: {c: F.col(c) for c in cols} for name, cols in _LOOKUP_VALUES.items()}
-    fields["home_phone"] = {"home_phone": concat_present("hp_area", "hp_number")}
-    fields["emergency_contact"] = {"emergency_name": concat_text("ec_last", F.lit(", "), "ec_first"),
-                                   "emergency_phone": concat_present("ec_area", "ec_number")}
-    return fields
+    home = F.col("address_type") == "MA"
+    address = F.when(home, _texts("line1", "line2", "city", recode_foreign_state("state", "nation"), "postal")).otherwise(
+        _texts("line1", "city", "state", "postal"))
+    addresses = pa.where(F.col("address_type").isin("MA", "EO")).select(
+        "person_id", F.when(home, "home_address").otherwise("work_address").alias("lookup"), F.col("seq").alias("rank"),
+        F.col("status").isNull().alias("usable"), address.alias("stored"), address.alias("shown"))
+
+    ec = blank_to_null(src.emergency_contacts.select("person_id", "priority", "last_name", "first_name", "area", "number"))
+    emergency = ec.select(
+        "person_id", F.lit("emergency_contact").alias("lookup"), F.col("priority").alias("rank"), F.lit(True).alias("usable"),
+        _texts("last_name", "first_name", "area", "number").alias("stored"),
+        _texts(concat_text("last_name", F.lit(", "), "first_name"), concat_present("area", "number")).alias("shown"))
+    return (contacts.unionByName(addresses).unionByName(emergency).withColumn("usable", F.coalesce("usable", F.lit(False)))
+            .where(F.col("person_id").isNotNull() & F.col("rank").isNotNull()))
 
 
 def _wide_lookups(src: Sources) -> DataFrame:
-    """One row per public id: per lookup, its row count and the values of its first row (ascending, NULLs last)."""
+    """One row per public id: per lookup, its number of rows (0, 1, or 2 for several) and the values of its first row.
+
+    Rows are ordered by their roster columns, ascending with NULLs last.  Two
+    rows differ exactly when the least and the greatest do, so one aggregation
+    per person and one per public id tell all; both combine map-side.
+    """
+    order = F.struct(F.transform("shown", lambda v: F.struct(v.isNull().alias("missing"), v.alias("value"))).alias("shown"),
+                     "stored")
+    per_person = (_lookup_candidates(src).withColumn("row", order).groupBy("person_id", "lookup")
+                  .agg(F.min(F.struct((-F.col("rank")).alias("rank"), (~F.col("usable")).alias("unusable"), "row")).alias("least"),
+                       F.max(F.struct("rank", "usable", "row")).alias("greatest"))
+                  .where("greatest.usable").select("person_id", "lookup", "least.row", F.col("greatest.row").alias("last")))
     aggs, columns = [], []
-    for name, fields in _rendered_lookups().items():
+    for name, fields in _LOOKUP_COLUMNS.items():
         hit = F.col("lookup") == name
-        row = F.struct(*[part for c, value in fields.items() for part in (value.isNull().alias(f"no_{c}"), value.alias(c))])
-        aggs += [F.count(F.when(hit, 1)).alias(f"_n_{name}"), F.min(F.when(hit, row)).alias(f"_{name}")]
-        columns += [f"_n_{name}", *[F.col(f"_{name}.{c}").alias(c) for c in fields]]
-    return lookup_rows(src).groupBy("public_id").agg(*aggs).select("public_id", *columns)
+        aggs += [F.min(F.when(hit, F.col("row"))).alias(f"_{name}"), F.max(F.when(hit, F.col("last"))).alias(f"_last_{name}")]
+        several = F.when(F.col(f"_{name}").eqNullSafe(F.col(f"_last_{name}")), 1).otherwise(2)
+        columns += [F.when(F.col(f"_{name}").isNull(), 0).otherwise(several).alias(f"_n_{name}"),
+                    *[F.col(f"_{name}.shown")[i]["value"].alias(c) for i, c in enumerate(fields)]]
+    return _by_public_id(per_person, src).groupBy("public_id").agg(*aggs).select("public_id", *columns)
 
 
 def staff_extract_table(src: Sources, as_of: str = DEFAULT_AS_OF, term: str = DEFAULT_TERM,
@@ -357,7 +339,7 @@ def staff_extract_table(src: Sources, as_of: str = DEFAULT_AS_OF, term: str = DE
         raise ValueError(f"on_conflict must be 'fail' or 'first', not {on_conflict!r}")
     joined = staff_roster_base(src, as_of, term).join(_wide_lookups(src), "public_id", "left")
     if on_conflict == "fail":
-        counts = [f"_n_{name}" for name in _LOOKUP_VALUES]
+        counts = [f"_n_{name}" for name in _LOOKUP_COLUMNS]
         joined = guard_unique(joined.fillna(0, counts), counts, CONFLICT_MESSAGE)
     return joined.select(*EXTRACT_COLUMNS)
 
@@ -365,8 +347,9 @@ def staff_extract_table(src: Sources, as_of: str = DEFAULT_AS_OF, term: str = DE
 def staff_lookup_conflicts(src: Sources, as_of: str = DEFAULT_AS_OF, term: str = DEFAULT_TERM) -> DataFrame:
     """Roster public ids for which a strict lookup has two or more rows."""
     ids = staff_roster_base(src, as_of, term).where(F.col("public_id").isNotNull()).select("public_id").distinct()
-    counts = (lookup_rows(src).groupBy("public_id", "lookup").agg(F.count(F.lit(1)).alias("n_values"))
-              .where(F.col("n_values") >= 2))
+    top = keep_max(_lookup_candidates(src).distinct(), ["person_id", "lookup"], "rank", then=F.col("usable"))
+    rows = _by_public_id(top.select("person_id", "lookup", "stored"), src).distinct()
+    counts = rows.groupBy("public_id", "lookup").agg(F.count(F.lit(1)).alias("n_values")).where(F.col("n_values") >= 2)
     return counts.join(ids, "public_id", "left_semi").select("public_id", "lookup", "n_values")
 
 

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from rosterflow.functions.columns import clean_field, day_text, format_phone, normalize_email, year_label
 from rosterflow.operators.changes import line_changes, value_set_changes
 from rosterflow.operators.combine import columns_by_type
-from rosterflow.operators.filters import current_rows, keep_codes
-from rosterflow.operators.temporal import keep_max, latest_composite, latest_per_key
+from rosterflow.operators.filters import current_rows, keep_codes, valid_at
+from rosterflow.operators.temporal import latest_composite, latest_from, latest_per_key
 from rosterflow.plans.common import (DEFAULT_AS_OF, DEFAULT_TERM, codes, ethnicity_codes, program_codes,
                                      programs_ending_in, ts_lit)
 from rosterflow.plans.staff import staff_extract_table
@@ -66,8 +66,7 @@ def student_current_curriculum(src: Sources, programs=None, text_key: bool = Fal
 def student_latest_record(src: Sources, term: str = DEFAULT_TERM) -> DataFrame:
     """The rows at each person's greatest term at or after ``term``, kept only if active."""
     rec = src.student_records.select("person_id", "term_eff", "status", "college", "expected_grad_date").distinct()
-    top = keep_max(rec, "person_id", "term_eff", scope=F.col("term_eff") >= F.lit(term),
-                   then=F.col("status") == "AS")
+    top = latest_from(rec, "person_id", "term_eff", term, then=F.col("status") == "AS")
     return top.select("person_id", "term_eff", "college", "expected_grad_date").distinct()
 
 
@@ -207,8 +206,7 @@ class TermResolutionError(RuntimeError):
 
 def current_term_at(src: Sources, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """One row: the TERM code whose ``[valid_from, valid_to)`` contains ``as_of``; fails otherwise."""
-    t = ts_lit(as_of)
-    terms = codes(src, "TERM").where((F.col("valid_from") <= t) & (t < F.col("valid_to")))
+    terms = codes(src, "TERM").where(valid_at("valid_from", "valid_to", ts_lit(as_of)))
     agg = terms.agg(F.count(F.lit(1)).alias("_n"), F.max("code").alias("_code"))
     # The check is a filter, so it also runs when no column is read, as in a count.
     single = F.when(F.col("_n") == 1, F.lit(True)).otherwise(F.raise_error(F.lit(NO_SINGLE_TERM)).cast("boolean"))

@@ -44,9 +44,12 @@ def build_session(master: str | None = None, app_name: str = "rosterflow", conf:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder for job outputs: ``spark.checkpoint.dir``, else the warehouse folder."""
+    """The folder that all machines of the session share: ``spark.checkpoint.dir``.
+
+    Where Spark runs on this machine alone, the setting may be missing; the warehouse folder serves then.
+    """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
+    if not base and spark.sparkContext.master.split("[")[0] == "local":
         base = spark.conf.get("spark.sql.warehouse.dir", None)
     if not base:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")

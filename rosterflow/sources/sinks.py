@@ -38,24 +38,22 @@ def _mark_committed(spark: SparkSession, version_path: str) -> None:
     fs.create(marker, True).close()
 
 
+def _versions(spark: SparkSession, root: str) -> list[str]:
+    """All version folders under ``root``, newest first, committed or not."""
+    fs, jpath = _fs(spark, root)
+    found = [st.getPath() for st in fs.listStatus(jpath) if st.isDirectory()] if fs.exists(jpath) else []
+    return [p.toString() for p in sorted(found, key=lambda p: p.getName(), reverse=True) if p.getName().startswith(VERSION_PREFIX)]
+
+
 def committed_versions(spark: SparkSession, root: str) -> list[str]:
     """Committed version folders under ``root``, oldest first."""
-    fs, jpath = _fs(spark, root)
-    if not fs.exists(jpath):
-        return []
-    jvm = spark.sparkContext._jvm
-    out = []
-    for st in fs.listStatus(jpath):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith(VERSION_PREFIX):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), COMMIT_MARKER)):
-                out.append(st.getPath().toString())
-    return sorted(out, key=lambda p: p.rsplit("/", 1)[-1])
+    return [v for v in reversed(_versions(spark, root)) if is_committed(spark, v)]
 
 
-def current_version(spark: SparkSession, root: str) -> str | None:
-    versions = committed_versions(spark, root)
-    return versions[-1] if versions else None
+def current_version(spark: SparkSession, root: str, before: str | None = None) -> str | None:
+    """The newest committed version folder under ``root``; with ``before``, the newest one older than that version name."""
+    older = (v for v in _versions(spark, root) if before is None or v.rsplit("/", 1)[-1] < VERSION_PREFIX + before)
+    return next((v for v in older if is_committed(spark, v)), None)
 
 
 def is_committed(spark: SparkSession, version: str) -> bool:
@@ -83,6 +81,32 @@ def publish_table(df: DataFrame, root: str, version_name: str | None = None) ->
     return version
 
 
+class RollingTable:
+    """A table that one long-running job publishes again and again.
+
+    Of the versions that this object wrote, the newest ``keep`` stay, so a
+    reader that has just opened one can finish.  Versions of other runs are
+    never touched.
+    """
+
+    def __init__(self, root: str, keep: int = 3):
+        self.root, self.keep = root.rstrip("/"), keep
+        self.written: list[str] = []
+
+    def publish(self, df: DataFrame, version_name: str) -> str:
+        """As :func:`publish_table` with a ``version_name``; then remove what is superseded."""
+        spark = df.sparkSession
+        if is_committed(spark, version := f"{self.root}/{VERSION_PREFIX}{version_name}"):
+            return version
+        self.written.append(publish_table(df, self.root, version_name))
+        while len(self.written) > self.keep:
+            fs, old = _fs(spark, self.written.pop(0))
+            # without its marker, no new reader takes a version that is half removed
+            fs.delete(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(old, COMMIT_MARKER), False)
+            fs.delete(old, True)
+        return version
+
+
 def read_table(spark: SparkSession, root: str) -> DataFrame:
     """Read the current committed snapshot under ``root``."""
     version = current_version(spark, root)

@@ -8,7 +8,7 @@ update mode each micro-batch emits only the keys whose best row changed;
 table version per batch id.  The checkpoint makes a restart resume from
 the last committed batch, and because a batch id always maps to the same
 version (an already committed one is kept), a batch replayed after a
-crash is applied once.
+crash is applied once.  A run keeps only the newest of the versions it wrote.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rosterflow.plans.student import ADDRESS_COLUMNS
 from rosterflow.sources.schemas import SCHEMAS
-from rosterflow.sources.sinks import committed_versions, publish_table, read_table
+from rosterflow.sources.sinks import RollingTable, current_version, read_table
 
 KEY = ["person_id", "address_type"]
 VALUE_COLUMNS = [c for c in ADDRESS_COLUMNS if c not in KEY]
@@ -29,11 +29,6 @@ def _batch_version(batch_id: int) -> str:
     return f"b{batch_id:015d}"
 
 
-def _previous_table(spark: SparkSession, table_root: str, batch_id: int) -> DataFrame | None:
-    older = [v for v in committed_versions(spark, table_root) if v.rsplit("/", 1)[-1] < f"v={_batch_version(batch_id)}"]
-    return spark.read.parquet(older[-1]) if older else None
-
-
 def best_rows(stream: DataFrame) -> DataFrame:
     """Streaming aggregate: per key, the active row with the greatest sequence."""
     active = stream.where(F.nullif(F.col("status"), F.lit("")).isNull() & F.col("seq").isNotNull())
@@ -44,11 +39,14 @@ def best_rows(stream: DataFrame) -> DataFrame:
 
 
 def _merger(table_root: str):
+    table = RollingTable(table_root)
+
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        previous = _previous_table(spark, table_root, batch_id)
-        merged = batch if previous is None else previous.join(batch.select(*KEY), KEY, "left_anti").unionByName(batch)
-        publish_table(merged.select(*ADDRESS_COLUMNS), table_root, version_name=_batch_version(batch_id))
+        previous = current_version(spark, table_root, before=_batch_version(batch_id))
+        merged = batch if previous is None else (
+            spark.read.parquet(previous).join(batch.select(*KEY), KEY, "left_anti").unionByName(batch))
+        table.publish(merged.select(*ADDRESS_COLUMNS), _batch_version(batch_id))
     return merge
 
 

@@ -16,7 +16,7 @@ Each batch appends its calls to a durable call log (one folder per batch
 id, rewritten as a whole if the batch is replayed) and publishes the row
 table and the ledger as the versions of that batch id (a committed version
 is kept as it is on replay).  A restart from the checkpoint therefore
-neither loses nor doubles a call, and the ledger always equals the replay
+neither loses nor doubles a call (a run keeps only the newest of the versions it wrote), and the ledger always equals the replay
 of everything received.
 """
 
@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rosterflow.plans.ledger import LEDGER_COLUMNS, LedgerModel, drop_purged, ledger_calls
 from rosterflow.sources.schemas import SCHEMAS
-from rosterflow.sources.sinks import committed_versions, publish_table, read_table
+from rosterflow.sources.sinks import RollingTable, current_version, read_table
 from rosterflow.sources.tables import Sources
 
 
@@ -36,12 +36,9 @@ def _version(batch_id: int) -> str:
     return f"b{batch_id:015d}"
 
 
-def _previous(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
-    older = [v for v in committed_versions(spark, root) if v.rsplit("/", 1)[-1] < f"v={_version(batch_id)}"]
-    return spark.read.parquet(older[-1]) if older else None
-
-
 def _updater(log_root: str, rows_root: str, ledger_root: str):
+    stored_rows, ledger = RollingTable(rows_root), RollingTable(ledger_root)
+
     def update(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch.dropDuplicates(["call_id"]).write.mode("overwrite").parquet(f"{log_root}/batch={batch_id:015d}")
@@ -50,13 +47,12 @@ def _updater(log_root: str, rows_root: str, ledger_root: str):
                    .where(F.col("code").isNotNull()).distinct())
         calls = ledger_calls(Sources.from_frames(spark, {"auth_calls": log})).join(touched, "code", "left_semi")
         fresh = LedgerModel(calls).rows()
-        previous = _previous(spark, rows_root, batch_id)
+        previous = current_version(spark, rows_root, before=_version(batch_id))
         rows = fresh if previous is None else (
-            previous.join(touched.withColumnRenamed("code", "state_code"), "state_code", "left_anti")
+            spark.read.parquet(previous).join(touched.withColumnRenamed("code", "state_code"), "state_code", "left_anti")
             .unionByName(fresh))
-        rows = spark.read.parquet(publish_table(rows.select(*LEDGER_COLUMNS), rows_root,
-                                                version_name=_version(batch_id)))
-        publish_table(drop_purged(rows, log), ledger_root, version_name=_version(batch_id))
+        rows = spark.read.parquet(stored_rows.publish(rows.select(*LEDGER_COLUMNS), _version(batch_id)))
+        ledger.publish(drop_purged(rows, log), _version(batch_id))
     return update
 
 

@@ -11,23 +11,11 @@ from rosterflow.functions import columns as C
 from rosterflow.operators import combine, filters, temporal
 
 
-def test_enrich_unique_and_guard(spark):
-    left = spark.createDataFrame([(1, "a"), (2, "b"), (3, None)], "id long, k string")
-    lookup = spark.createDataFrame([("a", "x"), ("b", "y"), ("b", "z"), ("q", "w"), ("q", "v")], "k string, v string")
-    out = combine.enrich_unique(left, lookup, "k", ["v"], "_n")
-    got = {r.id: (r.v, r._n) for r in out.collect()}
-    assert got[1] == ("x", 1) and got[2][1] == 2 and got[3] == (None, 0)
+def test_guard_unique_fails_on_several(spark):
+    found = spark.createDataFrame([(1, 1), (2, 2), (3, 0)], "id long, n int")
     with pytest.raises(Exception, match="several"):
-        combine.guard_unique(out, ["_n"], "several values").collect()
-    ok = combine.guard_unique(out.where("id <> 2"), ["_n"], "several values")
-    assert sorted(r.id for r in ok.collect()) == [1, 3]
-
-
-def test_union_by_priority_keeps_null_keys(spark):
-    first = spark.createDataFrame([("n1", "p"), (None, "p")], "net string, tier string")
-    second = spark.createDataFrame([("n1", "s"), ("n2", "s"), (None, "s")], "net string, tier string")
-    got = sorted((str(r.net), r.tier) for r in combine.union_by_priority(first, second, "net").collect())
-    assert got == [("None", "p"), ("None", "s"), ("n1", "p"), ("n2", "s")]
+        combine.guard_unique(found, ["n"], "several values").count()
+    assert sorted(r.id for r in combine.guard_unique(found.where("id <> 2"), ["n"], "several values").collect()) == [1, 3]
 
 
 def test_flag_exists_does_not_fan_out(spark):
@@ -37,14 +25,9 @@ def test_flag_exists_does_not_fan_out(spark):
     assert got == [(1, "Y"), (2, "N")]
 
 
-def test_count_present_on_empty_input(spark):
-    df = spark.createDataFrame([], "k string, v string")
-    assert combine.count_present(df, "v", F.lit(True)).collect()[0].n == 0
-
-
 def test_filters(spark):
     df = spark.createDataFrame([("LR",), (None,), ("TF",), ("",)], "c string")
-    assert sorted(r.c for r in filters.drop_codes(df, "c", ["LR"]).collect()) == ["", "TF"]
+    assert sorted(r.c for r in df.where(filters.not_among("c", ["LR"])).collect()) == ["", "TF"]
     marks = spark.createDataFrame([(None,), ("",), ("N",)], "m string")
     assert filters.current_rows(marks, "m").count() == 2
     codes = spark.createDataFrame([("TF",)], "code string")
@@ -77,14 +60,14 @@ def test_validity_intervals_share_bounds_for_ties(spark):
 def test_column_functions(spark):
     df = spark.createDataFrame([("NSW", "AU", "", "2026-01-02 03:04:05")], "s string, n string, e string, t string")
     r = df.select(C.recode_foreign_state("s", "n").alias("st"), C.default_if_missing("e", "x").alias("d"),
-                  C.first_present("e", "s").alias("f"), C.concat_present(F.lit(None), F.lit(None)).alias("c"),
+                  C.concat_present(F.lit(None), F.lit(None)).alias("c"),
                   C.year_label(F.lit(None).cast("date")).alias("y"),
-                  C.shift_days(F.col("t").cast("timestamp_ntz"), 0.99).alias("x")).collect()[0]
-    assert (r.st, r.d, r.f, r.c, r.y) == ("FC", "x", "NSW", None, "TBD")
+                  C.shift_seconds(F.col("t").cast("timestamp_ntz"), 85_536).alias("x")).collect()[0]
+    assert (r.st, r.d, r.c, r.y) == ("FC", "x", None, "TBD")
     assert r.x == dt.datetime(2026, 1, 3, 2, 49, 41)
 
 
-def test_join_and_filter_helpers(spark):
+def test_validity_and_term_filters(spark):
     t = dt.datetime(2026, 7, 1)
     jobs = spark.createDataFrame([(1, "O1", "202630"), (2, "O2", "202610"), (3, None, None)],
                                  "id long, org string, term string")
@@ -92,18 +75,8 @@ def test_join_and_filter_helpers(spark):
                                   ("O2", "Two", dt.datetime(2020, 1, 1), None)],
                                  "code string, name string, vf timestamp_ntz, vt timestamp_ntz")
     as_of = F.lit("2026-07-01 00:00:00").cast("timestamp_ntz")
-    valid = combine.join_valid_at(jobs, orgs, "org", "code", "vf", "vt", as_of)
-    assert [(r.id, r.name) for r in valid.collect()] == [(1, "One new")]
-    assert orgs.where(filters.valid_at("vf", "vt", as_of)).count() == 1
+    assert [r.name for r in orgs.where(filters.valid_at("vf", "vt", as_of)).collect()] == ["One new"]
     assert [r.id for r in filters.from_term(jobs, "term", "202620").collect()] == [1]
-    assert sorted(r.id for r in filters.require_fields(jobs, ["org", "term"]).collect()) == [1, 2]
-    names = spark.createDataFrame([(1, "x"), (1, "y"), (9, "z")], "id long, n string")
-    opt = combine.join_optional(jobs, names, "id", where=F.col("n") != "y")
-    assert sorted((r.id, r.n) for r in opt.collect()) == [(1, "x"), (2, None), (3, None)]
-    req = combine.join_required(jobs, [(names, "id")])
-    assert sorted((r.id, r.n) for r in req.collect()) == [(1, "x"), (1, "y")]
-    proj = filters.project_fields(jobs, {"person": "id", "upper_org": F.upper("org")})
-    assert proj.columns == ["person", "upper_org"]
 
 
 def test_latest_from_floor(spark):

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+from types import SimpleNamespace
 
 import pytest
 
 from conftest import data_dir
+from rosterflow.session import shared_dir
 from rosterflow.sources.tables import SchemaMismatch, Sources, scan_table
 
 
@@ -21,3 +23,13 @@ def test_fixed_schema_scan_reads_tables(spark):
     src = Sources(spark, data_dir("sf0.001"))
     assert src.person_details.columns[0] == "person_id"
     assert src.auth_calls.schema["call_ts"].dataType.typeName() == "timestamp_ntz"
+
+
+def test_only_a_single_machine_may_lack_a_shared_folder():
+    settings = {"spark.sql.warehouse.dir": "/warehouse/"}
+    context = SimpleNamespace(getCheckpointDir=lambda: None, master="yarn")
+    session = SimpleNamespace(conf=SimpleNamespace(get=settings.get), sparkContext=context)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_dir(session)
+    context.master = "local[8]"
+    assert shared_dir(session) == "/warehouse"

@@ -8,6 +8,7 @@ from collections import Counter
 from conftest import data_dir
 from rosterflow.plans import ledger as L
 from rosterflow.plans import student as S
+from rosterflow.sources.sinks import RollingTable, committed_versions, current_version, publish_table
 from rosterflow.sources.tables import Sources
 from rosterflow.streaming.addresses import current_addresses_stream
 from rosterflow.streaming.ledger import auth_ledger_stream
@@ -43,6 +44,8 @@ def test_current_addresses_stream_restart(spark, scratch_dir):
         os.rename(p, os.path.join(inbox, os.path.basename(p)))
     final = current_addresses_stream(spark, inbox + "/*", table, ck, max_files_per_trigger=1)
     assert _rows(final) == _rows(S.current_addresses(src))
+    # two runs of three micro-batches each
+    assert len(committed_versions(spark, table)) <= 6
 
 
 def test_ledger_stream_restart(spark, scratch_dir):
@@ -60,3 +63,16 @@ def test_ledger_stream_restart(spark, scratch_dir):
         os.rename(p, os.path.join(inbox, os.path.basename(p)))
     final = auth_ledger_stream(spark, inbox + "/*", out, ck, max_files_per_trigger=1)
     assert _rows(final) == _rows(L.auth_ledger_replay(src))
+
+
+def test_rolling_table_keeps_the_newest_and_what_others_wrote(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "table")
+    publish_table(spark.range(1), root, "b00")
+    table = RollingTable(root, keep=2)
+    for i in range(1, 7):
+        table.publish(spark.range(i), f"b{i:02d}")
+    table.publish(spark.range(99), "b06")
+    assert [v[-3:] for v in committed_versions(spark, root)] == ["b00", "b05", "b06"]
+    assert sorted(f for f in os.listdir(root)) == ["v=b00", "v=b05", "v=b06"]
+    assert spark.read.parquet(current_version(spark, root)).count() == 6
+    assert current_version(spark, root, before="b05").endswith("b00")
