@@ -9,7 +9,7 @@ replies.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.llm.running import running_sum
@@ -73,22 +73,27 @@ def expand_replies(turns: DataFrame) -> DataFrame:
                                            F.col("segment").alias("reply"), "loss_from", "loss_to")
 
 
-def read_back(turns: DataFrame) -> DataFrame:
-    """Digests per conversation of the turns and of the trainable text, taken from formatted segments."""
+def read_back(turns: DataFrame, examples: DataFrame) -> DataFrame:
+    """Digests per conversation: of its turns, read from formatted segments, and of the trainable text of its examples.
+
+    A conversation's text is gathered in one row, so it may not exceed 2 GB.
+    """
     line_end = F.instr("segment", "\n")
     role = _role_of(F.substring(F.col("segment"), F.lit(len(BEGIN) + 1), line_end - len(BEGIN) - 1))
     text = unescape(F.substring(F.col("segment"), line_end + 1, F.length("segment") - line_end - len(END)))
-    first = (F.col("loss_from") - F.col("start") + 1).cast("int")
-    loss = F.when(F.col("is_target"), unescape(F.substring(F.col("segment"), first, (F.col("loss_to") - F.col("loss_from")).cast("int"))))
-    rows = turns.select("conv_id", F.struct("start", F.concat(role, F.lit("\n"), text, F.lit("\n")).alias("said"),
-                                            F.coalesce(loss, F.lit("")).alias("loss")).alias("t"), F.length("segment").alias("chars"))
-    gathered = rows.groupBy("conv_id").agg(F.count("*").alias("n_turns"), F.array_sort(F.collect_list("t")).alias("t"),
-                                           F.sum("chars").alias("formatted_chars"))
+    said = turns.select("conv_id", F.struct("start", F.concat(role, F.lit("\n"), text, F.lit("\n")).alias("said"), F.lit("").alias("loss")).alias("t"),
+                        F.length("segment").alias("chars"))
+    first, length = (F.col("loss_from") - F.col("context_chars") + 1).cast("int"), (F.col("loss_to") - F.col("loss_from")).cast("int")
+    learnt = examples.select("conv_id", F.struct(F.col("context_chars").alias("start"), F.lit("").alias("said"),
+                                                 unescape(F.substring(F.col("reply"), first, length)).alias("loss")).alias("t"), F.lit(None).cast("int").alias("chars"))
+    gathered = said.unionByName(learnt).groupBy("conv_id").agg(
+        F.count("chars").alias("n_turns"), F.array_sort(F.collect_list("t")).alias("t"), F.sum("chars").alias("formatted_chars"))
     said, loss_text = F.concat_ws("", "t.said"), F.concat_ws("", "t.loss")
     return gathered.select("conv_id", "n_turns", F.sha2(said, 256).alias("turns_sha256"), F.length(loss_text).cast("long").alias("loss_chars"),
                            F.sha2(loss_text, 256).alias("loss_sha256"), "formatted_chars")
 
 
-def formatted_conversations(spark: SparkSession, root: str) -> DataFrame:
-    """Format all ``conversations`` under ``root`` and return their digests."""
-    return read_back(format_turns(spark.read.parquet(f"{root}/conversations.parquet")))
+def formatted_conversations(conversations: DataFrame) -> DataFrame:
+    """Format conversations, expand their replies to examples, and return the digests of both."""
+    turns = format_turns(conversations)
+    return read_back(turns, expand_replies(turns))

@@ -31,7 +31,7 @@ def word_count(text: Column) -> Column:
 def prose_weight(text: Column, size: Column) -> Column:
     """Quality weight from the mean word length: 1 between 3 and 9 characters, falling to 0.1 outside."""
     mean = F.length(text) / F.greatest(size, F.lit(1)) - 1
-    return F.coalesce(F.greatest(F.lit(0.1), F.least(F.lit(1.0), mean / 3, F.lit(9.0) / mean)), F.lit(0.1))
+    return F.coalesce(F.greatest(F.lit(0.1), F.least(F.lit(1.0), mean / 3, F.try_divide(F.lit(9.0), mean))), F.lit(0.1))
 
 
 def source_targets(sizes: DataFrame, budget: float = BUDGET, most: float = MOST_EPOCHS,

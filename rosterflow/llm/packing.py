@@ -9,9 +9,10 @@ the free room finds in logarithmic time.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -20,12 +21,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterflow.llm.wordpiece import SPLIT
+
 SEQUENCE = 1024
 END_ID = 0
 #: Mean number of documents in a group that is packed by itself.
 GROUP_DOCUMENTS = 4096
-VOCABULARY = "byte_bpe_50k.tiktoken"
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+VOCABULARY = "byte_bpe_50k.json"
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 PACKED = PIECES + ", sequence_id long, offset long"
 
@@ -67,21 +69,38 @@ def first_fit_decreasing(lengths: np.ndarray, room: int) -> tuple[np.ndarray, np
 
 
 @lru_cache(1)
-def _encoding(path: str):
+def encoder(path: str) -> Callable[[str], np.ndarray]:
+    """The ids of a text by the tokenizer stored at ``path``.
+
+    A faster library gives the same ids from the tokenizer's rank file; very
+    long runs of white space are beyond it and go to the tokenizer itself.
+    """
     import tiktoken
+    from tokenizers import Tokenizer
 
-    with open(path, "rb") as lines:
+    whole = Tokenizer.from_file(path)
+    with open(path, "rb") as file:
+        special = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+    with open(os.path.splitext(path)[0] + ".tiktoken", "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    fast = tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            return np.array(whole.encode(text, add_special_tokens=False).ids, np.uint32)
+
+    return encode
 
 
 def _cut(path: str, room: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _encoding(path)
+        encode = encoder(path)
         for batch in batches:
             columns: list[list[int]] = [[] for _ in range(5)]
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = np.append(encoding.encode_to_numpy(text.as_py() or "", disallowed_special=()), END_ID).astype("<u4")
+                ids = np.append(encode(text.as_py() or ""), END_ID).astype("<u4")
                 for start in range(0, len(ids), room):
                     piece = ids[start:start + room]
                     for column, value in zip(columns, (doc_id, start, len(piece), zlib.crc32(piece.tobytes()), len(ids)), strict=True):
@@ -95,9 +114,9 @@ def _cut(path: str, room: int):
 def pack(documents: DataFrame, vocabulary: str, room: int = SEQUENCE, group_documents: int = GROUP_DOCUMENTS) -> DataFrame:
     """Pieces of all documents with their sequence and offset.
 
-    ``vocabulary`` is the path of a rank file of a byte-level BPE on every
-    machine.  A document's ids end with id 0; NULL and empty texts are that id
-    alone.  Strings of special tokens in a text are ordinary text.  Rows that
+    ``vocabulary`` is the path, on every machine, of a stored tokenizer with a
+    byte-level BPE, whose rank file lies beside it.  A document's ids end with id 0; NULL and empty texts are that id
+    alone.  Strings of special tokens in a text are those tokens.  Rows that
     repeat a document are packed again; an empty table gives no pieces; extra
     columns are ignored.  Sequence numbers are unique, not consecutive.
     """

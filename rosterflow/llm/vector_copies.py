@@ -145,8 +145,9 @@ def _compare(cosine: float):
     def compare(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["side", "rep"], ignore_index=True)
         vectors, copies = _unit(matrix(rows["embedding"])), rows["copies"].to_numpy()
-        border = int((rows["side"] == 0).sum())
-        alone = border == len(rows)
+        border, alone = int((rows["side"] == 0).sum()), key[1] == key[2]
+        if not alone and border in (0, len(rows)):  # the other tree has no vectors of this length
+            return pd.DataFrame({"rep": rows["rep"], "links": 0, "head": rows["rep"]})
         x, y, shift = vectors[:border], vectors[border:] if not alone else vectors, 0 if alone else border
         links, forest = np.zeros(len(rows), np.int64), Forest(len(rows))
         chains = np.stack(rows["chain"].to_numpy())

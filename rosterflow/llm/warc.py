@@ -20,38 +20,73 @@ from pyspark.sql import functions as F
 
 RECORDS = ("page_id long, warc_type string, record_id string, refers_to string, target_uri string, payload_digest string, "
            "block_digest string, content_length long, record binary")
-#: Elements without visible text, and comments; an unclosed one runs to the end.
-HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|title)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
-#: Tags at which a line of text ends.
-BREAKS = re.compile(r"<(?:br|hr|/?(?:p|div|li|ul|ol|h[1-6]|tr|table|article|section|nav|header|footer|blockquote|pre))\b[^>]*>", re.I)
-TAGS = re.compile(r"</?[a-zA-Z!?][^>]*>")
+#: Elements without visible text; an unclosed one runs to the end of the page, like a comment.
+HIDDEN = {name: re.compile(rf"</{name}\s*>", re.I) for name in ("script", "style", "template", "noscript", "title")}
+#: Elements at which a line of text ends.
+BLOCKS = {"p", "div", "li", "ul", "ol", "h1", "h2", "h3", "h4", "h5", "h6", "tr", "table", "article", "section", "nav", "header", "footer", "blockquote", "pre"}
+MARK = re.compile(r"<(?:!--|(/?[a-zA-Z!?][^\s/>]*))")
 SPACES, LINES = re.compile(r"[^\S\n]+"), re.compile(r" ?\n[ \n]*")
-TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.S | re.I)
-LANGUAGE = re.compile(r"<html\b[^>]*\blang\s*=\s*[\"']?([\w-]+)", re.I)
-LINKS = re.compile(r"<a\b[^>]*?\bhref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+LANGUAGE = re.compile(r"\blang\s*=\s*[\"']?([\w-]+)", re.I)
+LINK = re.compile(r"\bhref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
-def plain_text(page: str) -> str:
-    """Visible text of a page, one line per block element."""
-    text = html.unescape(TAGS.sub("", BREAKS.sub("\n", HIDDEN.sub(" ", page))))
-    return LINES.sub("\n", SPACES.sub(" ", text)).strip()
+def elements(page: str) -> Iterator[tuple[str, str, str, str | None]]:
+    """Read a page from left to right: the text before each tag, the tag's name, its attributes and its hidden content.
+
+    Names are in lower case, those of end tags begin with a slash; a comment is
+    named ``!--``.  What follows the last tag comes with an empty name.  Nothing is
+    read twice, however broken the page is: without a ``>`` ahead, the rest is text.
+    """
+    at = 0
+    while mark := MARK.search(page, at):
+        text, name = page[at:mark.start()], (mark[1] or "!--").lower()
+        close = page.find("-->" if name == "!--" else ">", mark.end())
+        if name == "!--":
+            yield text, name, "", None
+            at = close + 3 if close >= 0 else len(page)
+            continue
+        if close < 0 and name not in HIDDEN:
+            break
+        attributes, hidden = page[mark.end():close] if close >= 0 else "", None
+        at = close + 1 if close >= 0 else len(page)
+        if name in HIDDEN:
+            end = HIDDEN[name].search(page, at)
+            hidden, at = (page[at:end.start()], end.end()) if end else (None, len(page))
+        yield text, name, attributes, hidden
+    yield page[at:], "", "", None
 
 
 def _line(value: str) -> str:
     return " ".join(value.split())
 
 
-def page_fields(page: str, target: str) -> str:
-    """Metadata of a page as ``application/warc-fields``: title, language and outgoing links."""
-    fields = [("title", _line(html.unescape(m[1])))] if (m := TITLE.search(page)) else []
-    fields += [("language", m[1])] if (m := LANGUAGE.search(page)) else []
-    for groups in LINKS.findall(page):
-        link = _line(html.unescape("".join(groups)))
-        try:
-            fields.append(("outlink", urljoin(target, link)))
-        except ValueError:  # not an address
-            fields.append(("outlink", link))
-    return "".join(f"{name}: {value}\r\n" for name, value in fields)
+def read_page(page: str, target: str) -> tuple[str, str]:
+    """A page's metadata as ``application/warc-fields`` (title, language, outgoing links) and its visible text.
+
+    The text has a line for each block element.
+    """
+    title = language = None
+    links, shown = [], []
+    for text, name, attributes, hidden in elements(page):
+        shown.append(text)
+        if name == "!--" or name in HIDDEN:
+            shown.append(" ")
+        elif name in ("br", "hr") or name.removeprefix("/") in BLOCKS:
+            shown.append("\n")
+        if name == "title" and hidden is not None and title is None:
+            title = _line(html.unescape(hidden))
+        elif name == "html" and language is None:
+            language = (found := LANGUAGE.search(attributes)) and found[1]
+        elif name == "a" and (found := LINK.search(attributes)):
+            link = _line(html.unescape(found[1] or found[2] or found[3] or ""))
+            try:
+                link = urljoin(target, link)
+            except ValueError:  # not an address
+                pass
+            links.append(("outlink", link))
+    fields = [(label, value) for label, value in (("title", title), ("language", language)) if value is not None]
+    return ("".join(f"{label}: {value}\r\n" for label, value in fields + links),
+            LINES.sub("\n", SPACES.sub(" ", html.unescape("".join(shown)))).strip())
 
 
 def digest(block: bytes) -> str:
@@ -81,7 +116,7 @@ def _derive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 body, target = page["html"] or "", _line(page["url"] or "")
                 response = {"record_id": page["record_id"], "target_uri": target, "date": page["date"], "payload_digest": digest(body.encode())}
                 rows += [{"page_id": page["page_id"], **derived_record(kind, response, block.encode())}
-                         for kind, block in (("metadata", page_fields(body, target)), ("conversion", plain_text(body)))]
+                         for kind, block in zip(("metadata", "conversion"), read_page(body, target), strict=True)]
             yield pa.RecordBatch.from_pylist(rows, schema=kinds)
 
 

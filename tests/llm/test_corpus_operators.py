@@ -18,7 +18,7 @@ from rosterflow.llm.scratch import Scratch
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long, size long, node long"
 WORDS = [f"w{i}" for i in range(400)]
-VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY)
+VOCABULARY, RANKS = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in (packing.VOCABULARY, wordpiece.VOCABULARY))
 
 
 def made_up_texts() -> list[str | None]:
@@ -99,7 +99,7 @@ def test_chat_is_read_back_exactly(spark):
              (1, 3, "assistant", "fin"), (1, 3, "assistant", "fin")]
     table = spark.createDataFrame([(*t, "x") for t in turns], "conv_id long, turn long, role string, text string, start string")
     formatted = chat.format_turns(table)
-    got = {r.conv_id: r for r in chat.read_back(formatted).collect()}
+    got = {r.conv_id: r for r in chat.read_back(formatted, chat.expand_replies(formatted)).collect()}
     said = "".join(f"{r or ''}\n{t or ''}\n" for c, _, r, t in turns if c == 1)
     loss = turns[1][3] + "finfin"
     assert (got[1].n_turns, got[1].turns_sha256) == (5, hashlib.sha256(said.encode()).hexdigest())
@@ -122,7 +122,7 @@ def test_pieces_are_those_of_greedy_matching(spark, documents, texts):
             n += 1
         assert automaton.count(word) == n
     assert automaton.count(b"axb") == 1
-    got = {r.doc_id: r for r in wordpiece.count_pieces(documents, VOCABULARY).collect()}
+    got = {r.doc_id: r for r in wordpiece.count_pieces(documents, RANKS).collect()}
     assert len(got) == len(texts) and got[0].n_pieces == got[1].n_pieces == 0 and all(r.n_pieces >= r.n_words for r in got.values())
 
 
@@ -228,7 +228,9 @@ def test_empty_tables(spark):
     documents = spark.createDataFrame([], DOCUMENTS)
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
     machine = quality.train(documents, spark.createDataFrame([], "doc_id long, quality int"))
-    results = [mixing.mix(documents, Scratch(spark)), ngram_join.near_copies(documents, Scratch(spark)), packing.pack(documents, VOCABULARY),
-               wordpiece.count_pieces(documents, VOCABULARY), language_model.score_texts(documents, Scratch(spark)), quality.score(documents, machine),
+    turns = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
+    responses = spark.createDataFrame([], "page_id long, url string, html string, record_id string, date string")
+    results = [chat.formatted_conversations(turns), warc.derive_records(responses), mixing.mix(documents, Scratch(spark)), ngram_join.near_copies(documents, Scratch(spark)), packing.pack(documents, VOCABULARY),
+               wordpiece.count_pieces(documents, RANKS), language_model.score_texts(documents, Scratch(spark)), quality.score(documents, machine),
                vector_copies.vector_copies(vectors, Scratch(spark)), neighbours.nearest_neighbours(vectors, vectors, Scratch(spark))]
     assert [r.count() for r in results] == [0] * len(results)
