@@ -16,7 +16,10 @@ from rosterflow.llm.scratch import Scratch
 
 
 def keep_good_texts(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
-    """Drop what the quality classifier rejects."""
+    """Drop what the quality classifier rejects.
+
+    NULL and empty texts are judged by their missing words, repeated rows alike; an empty table stays empty.
+    """
     return quality.accepted(documents, quality.train(documents, spark.read.parquet(f"{root}/labels.parquet")))
 
 
@@ -24,23 +27,30 @@ def keep_one_of_near_copies(spark: SparkSession, documents: DataFrame, root: str
     """Keep the document with the smallest id of each group of near copies.
 
     Rows that repeat an id stay or go together; rows without an id stay, since nothing tells them apart.
+    Documents without words are no copies of each other.
     """
     scratch = Scratch(spark)
     groups = ngram_join.near_copies(documents, scratch)
     copies = scratch.save(groups.where("doc_id != component_id").select("doc_id").distinct(), "copies")
-    few = copies.count() <= ngram_join.SENT_CANDIDATES
-    return documents.join(F.broadcast(copies) if few else copies, "doc_id", "left_anti").select(documents.columns)
+    return documents.join(copies, "doc_id", "left_anti").select(documents.columns)
 
 
 def mix_sources(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
-    """Repeat or drop documents so that each source has its share of the words."""
-    taken = mixing.mix(documents, Scratch(spark)).where("copies > 0").groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
-    return (documents.join(taken, F.col("doc_id").eqNullSafe(F.col("_id")))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(documents.columns))
+    """Repeat or drop documents so that each source has its share of the words.
+
+    Documents without words are dropped; a NULL source is a source; of rows that repeat an id, all are repeated as often as the one taken most.
+    """
+    taken = mixing.mix(documents, Scratch(spark)).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
+    rows = documents.select(F.struct("*").alias("row"))
+    return (rows.join(taken, F.col("row.doc_id").eqNullSafe(F.col("doc_id")))
+            .select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*"))
 
 
 def pack_sequences(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
-    """Tokenise the mix and lay it out in training sequences."""
+    """Tokenise the mix and lay it out in training sequences.
+
+    Each row is packed, repeated ones again; a NULL or empty text is its end token alone.
+    """
     return packing.pack(documents, os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY))
 
 
