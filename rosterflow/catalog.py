@@ -11,7 +11,7 @@ from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterflow.plans import addresses, audit, common, history, ledger, registrations, staff, student
+from rosterflow.plans import addresses, audit, common, exports, history, ledger, registrations, staff, staff_refresh, student
 from rosterflow.session import output_root
 from rosterflow.sources.sinks import publish_table
 from rosterflow.sources.tables import Sources
@@ -95,8 +95,7 @@ current_addresses = over_tables(student.current_addresses)
 
 
 def current_addresses_upsert(spark, root) -> DataFrame:
-    return addresses.current_addresses_upsert(Sources(spark, root),
-                                              table_root=output_root(spark, "current_addresses", root))
+    return addresses.current_addresses_upsert(Sources(spark, root), output_root(spark, "current_addresses", root))
 
 
 student_mailing_address = over_tables(student.student_mailing_address)
@@ -192,3 +191,11 @@ registration_retention = over_tables(registrations.registration_retention)
 
 def auth_ledger_apply_calls(spark, root) -> DataFrame:
     return ledger.auth_ledger_apply_calls(Sources(spark, root), output_root(spark, "auth_ledger_apply_calls", root))
+
+
+def nightly_exports_run(spark, root) -> DataFrame:
+    return exports.nightly_exports_run(Sources(spark, root), output_root(spark, "nightly_exports_run", root))
+
+
+def staff_extract_refresh(spark, root) -> DataFrame:
+    return staff_refresh.staff_extract_refresh(Sources(spark, root), output_root(spark, "staff_extract_refresh", root))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rosterflow.plans.common import ts_lit
 from rosterflow.plans.student import ADDRESS_COLUMNS, current_addresses_from
-from rosterflow.sources.sinks import publish_table
+from rosterflow.sources.sinks import Run, read_output, stored_start
 from rosterflow.sources.tables import Sources
 
 ADDRESS_KEY = ["person_id", "address_type"]
@@ -29,22 +29,18 @@ def merge_current_addresses(stored: DataFrame, new_rows: DataFrame) -> DataFrame
     return kept.unionByName(best).select(*ADDRESS_COLUMNS)
 
 
-def current_addresses_upsert(src: Sources, t0: str = "2026-07-01 00:00:00", t1: str = "2026-10-01 00:00:00",
-                             table_root: str | None = None) -> DataFrame:
-    """Build the table from rows entered up to ``t0``, then merge the rows entered in ``(t0, t1]``.
+def current_addresses_upsert(src: Sources, table_root: str, t0: str = "2026-07-01 00:00:00",
+                             t1: str = "2026-10-01 00:00:00") -> DataFrame:
+    """Merge the rows entered in ``(t0, t1]`` into the table stored as of ``t0`` and publish the next table.
 
-    With ``table_root`` both states are published as table versions and
-    the merge reads the stored ``t0`` version back, as an incremental job
-    would; without it the same plan runs in memory.
+    The table of ``t0`` is the one that an earlier run published; only where there is none is it built from all rows up to then.
     """
-    rows = src.postal_addresses
-    a0, a1 = ts_lit(t0), ts_lit(t1)
-    initial = current_addresses_from(rows.where(F.col("activity_ts") <= a0))
-    if table_root is not None:
-        version = publish_table(initial, table_root)
-        initial = src.spark.read.parquet(version)
-    merged = merge_current_addresses(initial, rows.where((F.col("activity_ts") > a0) & (F.col("activity_ts") <= a1)))
-    if table_root is not None:
-        version = publish_table(merged, table_root)
-        return src.spark.read.parquet(version)
-    return merged
+    rows, entered = src.postal_addresses, F.col("activity_ts")
+
+    def build(run: Run) -> None:
+        run.table("addresses", current_addresses_from(rows.where(entered <= ts_lit(t0))))
+
+    place, name = stored_start(src.spark, table_root, {"entered_until": t0}, build)
+    stored = read_output(src.spark, place, "addresses", name)
+    with Run(src.spark, table_root, {"entered_until": t1}) as run:
+        return run.table("addresses", merge_current_addresses(stored, rows.where((entered > ts_lit(t0)) & (entered <= ts_lit(t1)))))

@@ -45,6 +45,7 @@ def source_profile(src: Sources) -> DataFrame:
     through one aggregation by (table, column, value), combined map-side,
     and one small roll-up per column.
     """
+    src.check_every_part()
     longs = []
     for name in SOURCE_TABLES:
         fields = SCHEMAS[name].fields

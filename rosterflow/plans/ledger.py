@@ -34,7 +34,7 @@ from rosterflow.operators.intervals import stab
 from rosterflow.operators.scan import DAY, HOUR, running_max
 from rosterflow.plans.common import DEFAULT_AS_OF, ts_lit
 from rosterflow.session import materialize
-from rosterflow.sources.sinks import publish_table
+from rosterflow.sources.sinks import Run, read_output, stored_start
 from rosterflow.sources.tables import Sources
 
 # Seconds a token stays valid (0.99 day).
@@ -328,10 +328,16 @@ def apply_calls(ledger: DataFrame, calls: DataFrame) -> DataFrame:
 
 def auth_ledger_apply_calls(src: Sources, ledger_root: str, t0: str = "2026-09-15 00:00:00",
                             t1: str = DEFAULT_AS_OF) -> DataFrame:
-    """Store the ledger as of ``t0``, then apply the calls in ``(t0, t1]`` to it and publish the next ledger."""
-    stored = src.spark.read.parquet(publish_table(auth_ledger_as_of(src, t0), ledger_root))
+    """Apply the calls in ``(t0, t1]`` to the ledger stored as of ``t0`` and publish the next ledger.
+
+    The ledger of ``t0`` is the one that an earlier run published, whose calls
+    are not read again.  Only where there is none is it built from the call log.
+    """
+    place, name = stored_start(src.spark, ledger_root, {"as_of": t0}, lambda run: run.table("ledger", auth_ledger_as_of(src, t0)))
+    stored = read_output(src.spark, place, "ledger", name)
     calls = ledger_calls(src, until=t1).where(F.col("call_ts") > ts_lit(t0))
-    return src.spark.read.parquet(publish_table(apply_calls(stored, calls), ledger_root))
+    with Run(src.spark, ledger_root, {"as_of": t1}) as run:
+        return run.table("ledger", apply_calls(stored, calls))
 
 
 RETENTION_AS_OF = "2026-11-15 00:00:00"

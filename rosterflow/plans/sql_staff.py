@@ -357,6 +357,13 @@ APPROX_DEPARTMENT_HEADCOUNT_SQL = f"""
 WITH {_eligible(AS_OF)}
 SELECT department, CAST(count(DISTINCT person_id) AS DOUBLE) AS headcount_estimate FROM elig GROUP BY department"""
 
+# The staff roster over the rows known at the cut-off: each table is shadowed by its known rows.
+STAFF_EXTRACT_REFRESH_SQL = "WITH " + ", ".join(
+    f"{table} AS (SELECT * FROM main.{table} WHERE {entered} IS NULL OR {entered} <= TIMESTAMP '{AS_OF}')"
+    for table, entered in (("job_records", "activity_ts"), ("person_names", "activity_ts"), ("student_records", "activity_ts"),
+                           ("registrations", "status_ts"), ("contact_points", "activity_ts"), ("postal_addresses", "activity_ts"))
+) + f", {_extract(AS_OF, TERM)} SELECT * FROM ext"
+
 STAFF_SQL: dict[str, str] = {
     "staff_college": STAFF_COLLEGE_SQL,
     "staff_hr_flag": STAFF_HR_FLAG_SQL,
@@ -372,6 +379,7 @@ STAFF_SQL: dict[str, str] = {
     "staff_extract_file": STAFF_EXTRACT_FILE_SQL,
     "staff_extract_run": STAFF_EXTRACT_FILE_SQL,
     "staff_feed_delta": STAFF_FEED_DELTA_SQL,
+    "staff_extract_refresh": STAFF_EXTRACT_REFRESH_SQL,
     "staff_lookup_conflicts": STAFF_LOOKUP_CONFLICTS_SQL,
     "staff_contact_gaps": STAFF_CONTACT_GAPS_SQL,
     "staff_multi_row_people": STAFF_MULTI_ROW_PEOPLE_SQL,

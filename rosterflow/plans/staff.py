@@ -24,7 +24,7 @@ from rosterflow.operators.filters import from_term, not_among, still_open, valid
 from rosterflow.operators.temporal import keep_max, latest_with_default, snapshot_as_of
 from rosterflow.plans.common import (DEFAULT_AS_OF, DEFAULT_TERM, current_name_rows, org_versions,
                                      public_id_links, ts_lit)
-from rosterflow.sources.sinks import publish_table, read_table, write_feed
+from rosterflow.sources.sinks import Run, read_table, write_feed
 from rosterflow.sources.tables import Sources, blank_to_null
 
 # Job statuses that count as active.
@@ -135,7 +135,7 @@ def _with_person(jobs: DataFrame, src: Sources, term: str) -> DataFrame:
             .join(details, "person_id", "left")
             .join(staff_college(src, term), "person_id", "left")
             .select(
-                F.when(F.col("_named"), F.col("net_id")).alias("net_id"),
+                "person_id", F.when(F.col("_named"), F.col("net_id")).alias("net_id"),
                 "last_name", "first_name",
                 default_if_missing("middle_name", " ").alias("middle_name"),
                 "title", "department", "public_id", "college",
@@ -145,7 +145,7 @@ def _with_person(jobs: DataFrame, src: Sources, term: str) -> DataFrame:
 
 
 def _tiers(src: Sources, as_of: str, term: str) -> DataFrame:
-    """Both tiers in one plan: distinct roster rows with their contract type."""
+    """Both tiers in one plan: distinct roster rows per person, with their contract type."""
     jobs = tier_jobs(src, as_of, (PRIMARY, SECONDARY)).select("person_id", "title", "department", "contract_type")
     return _with_person(jobs, src, term).distinct()
 
@@ -181,10 +181,11 @@ def staff_secondary_additions(src: Sources, as_of: str = DEFAULT_AS_OF, term: st
     return _tiers_marked(src, as_of, term).where(_is_addition()).select(*ROSTER_COLUMNS).distinct()
 
 
-def staff_roster_base(src: Sources, as_of: str = DEFAULT_AS_OF, term: str = DEFAULT_TERM) -> DataFrame:
-    """Distinct union of the primary tier and the secondary additions."""
+def staff_roster_base(src: Sources, as_of: str = DEFAULT_AS_OF, term: str = DEFAULT_TERM, by_person: bool = False) -> DataFrame:
+    """Distinct union of the primary tier and the secondary additions; ``by_person`` keeps the rows of each ``person_id`` apart."""
     marked = _tiers_marked(src, as_of, term)
-    return marked.where((F.col("contract_type") == PRIMARY) | _is_addition()).select(*ROSTER_COLUMNS).distinct()
+    columns = ["person_id", *ROSTER_COLUMNS] if by_person else ROSTER_COLUMNS
+    return marked.where((F.col("contract_type") == PRIMARY) | _is_addition()).select(*columns).distinct()
 
 
 # ---------------------------------------------------------------- strict lookups by public id
@@ -326,7 +327,7 @@ def _wide_lookups(src: Sources) -> DataFrame:
 
 
 def staff_extract_table(src: Sources, as_of: str = DEFAULT_AS_OF, term: str = DEFAULT_TERM,
-                        on_conflict: str = "fail") -> DataFrame:
+                        on_conflict: str = "fail", by_person: bool = False) -> DataFrame:
     """The 22-column staff roster: roster rows extended by the five strict lookups.
 
     The lookups are gathered into one row per public id (one join to the
@@ -334,14 +335,15 @@ def staff_extract_table(src: Sources, as_of: str = DEFAULT_AS_OF, term: str = DE
     guard fails the job if a roster row meets a lookup with more than one
     row.  Public ids outside the roster never reach the guard.  With
     ``on_conflict="first"`` the first of several rows is taken instead.
+    ``by_person`` adds ``person_id`` in front.
     """
     if on_conflict not in ("fail", "first"):
         raise ValueError(f"on_conflict must be 'fail' or 'first', not {on_conflict!r}")
-    joined = staff_roster_base(src, as_of, term).join(_wide_lookups(src), "public_id", "left")
+    joined = staff_roster_base(src, as_of, term, by_person).join(_wide_lookups(src), "public_id", "left")
     if on_conflict == "fail":
         counts = [f"_n_{name}" for name in _LOOKUP_COLUMNS]
         joined = guard_unique(joined.fillna(0, counts), counts, CONFLICT_MESSAGE)
-    return joined.select(*EXTRACT_COLUMNS)
+    return joined.select(*["person_id"] * by_person, *EXTRACT_COLUMNS)
 
 
 def staff_lookup_conflicts(src: Sources, as_of: str = DEFAULT_AS_OF, term: str = DEFAULT_TERM) -> DataFrame:
@@ -381,29 +383,29 @@ def write_staff_feed(table: DataFrame, feed_root: str, single_file: bool = False
 
 
 def staff_extract_run(src: Sources, out_root: str, as_of: str = DEFAULT_AS_OF, term: str = DEFAULT_TERM,
-                      single_file: bool = False) -> DataFrame:
-    """Whole staff export: publish the roster table, then the feed rendered from it.
+                      single_file: bool = False, min_lines: int = 0) -> DataFrame:
+    """Whole staff export: publish the roster table and the feed rendered from it, together.
 
-    The table is written first (the strict-lookup guard runs during that
-    write, so a conflict fails before anything is published), then the
-    feed is rendered from the stored table.  Returns the distinct lines.
+    The strict-lookup guard runs while the table is written, so a conflict
+    fails before anything is published, and so does a feed with fewer than
+    ``min_lines`` lines.  Returns the distinct lines.
     """
-    table_version = publish_table(staff_extract_table(src, as_of, term), f"{out_root.rstrip('/')}/staff_roster")
-    stored = src.spark.read.parquet(table_version)
-    write_staff_feed(stored, f"{out_root.rstrip('/')}/staff_feed", single_file=single_file)
+    with Run(src.spark, out_root) as run:
+        stored = run.table("staff_roster", staff_extract_table(src, as_of, term))
+        run.feed("staff_feed", staff_extract_file(stored), STAFF_FEED_HEADER, single_file, min_lines)
     return staff_extract_file(stored)
 
 
 def staff_extract_tolerant_run(src: Sources, out_root: str, as_of: str = DEFAULT_AS_OF, term: str = DEFAULT_TERM,
-                               single_file: bool = False) -> DataFrame:
+                               single_file: bool = False, min_lines: int = 0) -> DataFrame:
     """Whole staff export that no data can stop: of conflicting contact details the first is taken, delimiters are escaped.
 
-    The conflicts go to a side table.  Returns the distinct lines.
+    The conflicts go to a side table, published together with roster and feed.  Returns the distinct lines.
     """
-    root = out_root.rstrip("/")
-    publish_table(staff_lookup_conflicts(src, as_of, term), f"{root}/staff_conflicts")
-    stored = src.spark.read.parquet(publish_table(staff_extract_table(src, as_of, term, "first"), f"{root}/staff_roster"))
-    write_staff_feed(stored, f"{root}/staff_feed", single_file, escape=True)
+    with Run(src.spark, out_root) as run:
+        run.table("staff_conflicts", staff_lookup_conflicts(src, as_of, term))
+        stored = run.table("staff_roster", staff_extract_table(src, as_of, term, "first"))
+        run.feed("staff_feed", staff_extract_file(stored, escape=True), STAFF_FEED_HEADER, single_file, min_lines)
     return staff_extract_file(stored, escape=True)
 
 

@@ -19,7 +19,7 @@ from rosterflow.operators.temporal import latest_composite, latest_from, latest_
 from rosterflow.plans.common import (DEFAULT_AS_OF, DEFAULT_TERM, codes, ethnicity_codes, program_codes,
                                      programs_ending_in, ts_lit)
 from rosterflow.plans.staff import staff_extract_table
-from rosterflow.sources.sinks import publish_table, read_table, write_feed
+from rosterflow.sources.sinks import Run, read_table, write_feed
 from rosterflow.sources.tables import Sources, blank_to_null
 
 # Street text used when a student has no local, mailing or permanent address.
@@ -169,15 +169,15 @@ def student_mailing_address(src: Sources) -> DataFrame:
                        F.coalesce(*first("postal")).alias("postal"))
 
 
-def student_table_maintain(src: Sources, term: str = DEFAULT_TERM, programs=None) -> DataFrame:
-    """The student roster for ``term``.
+def student_table_maintain(src: Sources, term: str = DEFAULT_TERM, programs=None, text_order: bool = False) -> DataFrame:
+    """The student roster for ``term``; ``text_order`` ranks curricula by day and sequence joined as text.
 
     All person-level parts join on person_id, so after the first exchange
     the accumulated side stays hash-partitioned by person and the later
     joins only shuffle the smaller side.  Code tables are broadcast by
     adaptive execution once their size is known.
     """
-    cur = student_current_curriculum(src, programs).select("person_id", "program")
+    cur = student_current_curriculum(src, programs, text_order).select("person_id", "program")
     rec = student_latest_record(src, term).select("person_id", "expected_grad_date")
     base = (cur.join(rec, "person_id", "inner")
             .join(student_required_profile(src), "person_id", "inner")
@@ -275,19 +275,28 @@ def write_student_feed(table: DataFrame, feed_root: str, single_file: bool = Fal
     return write_feed(student_extract_file(table), STUDENT_FEED_HEADER, feed_root, single_file=single_file)
 
 
-def student_feed_from_stored(spark, out_root: str, single_file: bool = False) -> DataFrame:
+def student_feed_from_stored(spark, out_root: str, single_file: bool = False, birth_format: str = "yyyy-MM-dd", escape: bool = False) -> DataFrame:
     """Second step alone: render the stored roster table to a new feed version."""
-    stored = read_table(spark, f"{out_root.rstrip('/')}/student_roster")
-    write_student_feed(stored, f"{out_root.rstrip('/')}/student_feed", single_file)
-    return student_extract_file(stored)
+    lines = student_extract_file(read_table(spark, f"{out_root.rstrip('/')}/student_roster"), birth_format, escape)
+    with Run(spark, out_root) as run:
+        run.feed("student_feed", lines, STUDENT_FEED_HEADER, single_file)
+    return lines
 
 
-def student_extract_run(src: Sources, out_root: str, term: str | None = None, as_of: str = DEFAULT_AS_OF,
-                        programs=None, single_file: bool = False) -> DataFrame:
-    """Resolve the term, publish the roster table, then write the feed from the stored table."""
-    table = student_tables_current_term(src, term, as_of, programs)
-    publish_table(table, f"{out_root.rstrip('/')}/student_roster")
-    return student_feed_from_stored(src.spark, out_root, single_file)
+def student_extract_run(src: Sources, out_root: str, term: str | None = None, as_of: str = DEFAULT_AS_OF, programs=None,
+                        single_file: bool = False, birth_format: str = "yyyy-MM-dd", escape: bool = False, text_order: bool = False,
+                        min_lines: int = 0) -> DataFrame:
+    """Resolve the term, then publish the roster table and the feed rendered from it, together.
+
+    ``birth_format`` and ``escape`` are those of :func:`student_feed_line`,
+    ``text_order`` is that of :func:`student_table_maintain`.  A feed with fewer
+    than ``min_lines`` lines fails the run.  Returns the distinct lines.
+    """
+    with Run(src.spark, out_root) as run:
+        stored = run.table("student_roster", student_table_maintain(src, resolve_term(src, term, as_of), programs, text_order))
+        lines = student_extract_file(stored, birth_format, escape)
+        run.feed("student_feed", lines, STUDENT_FEED_HEADER, single_file, min_lines)
+    return lines
 
 
 def student_headcount_by_program(src: Sources, term: str = DEFAULT_TERM, programs=None) -> DataFrame:

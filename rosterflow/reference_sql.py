@@ -12,4 +12,8 @@ from rosterflow.plans.sql_audit import AUDIT_SQL
 from rosterflow.plans.sql_staff import STAFF_SQL
 from rosterflow.plans.sql_student import STUDENT_SQL
 
-REFERENCE_SQL: dict[str, str] = {**STAFF_SQL, **STUDENT_SQL, **AUDIT_SQL}
+NIGHTLY_EXPORTS_SQL = f"""
+SELECT 'staff' AS feed, line FROM ({STAFF_SQL["staff_extract_run"]})
+UNION ALL SELECT 'student', line FROM ({STUDENT_SQL["student_extract_run"]})"""
+
+REFERENCE_SQL: dict[str, str] = {**STAFF_SQL, **STUDENT_SQL, **AUDIT_SQL, "nightly_exports_run": NIGHTLY_EXPORTS_SQL}

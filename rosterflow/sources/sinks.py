@@ -7,18 +7,24 @@ committed version, so a failed or interrupted run leaves the previous
 table or feed as the current one, and a rerun simply publishes a new
 version with the same content.  This works the same on HDFS, object
 stores and local disks because it needs no rename.
+
+A job with several outputs writes them as one :class:`Run`: a single marker
+makes all of them current, so none is ever newer than the others.
 """
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 COMMIT_MARKER = "_COMMITTED"
 VERSION_PREFIX = "v="
+# Beside the outputs of runs: what is known of each run, and the markers of those that are complete.
+RUN_FACTS, RUN_MARKERS = "_facts", "_runs"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -57,8 +63,11 @@ def current_version(spark: SparkSession, root: str, before: str | None = None) -
 
 
 def is_committed(spark: SparkSession, version: str) -> bool:
+    """Whether a version has a marker of its own, or the run that it belongs to has one."""
     fs, jpath = _fs(spark, version)
-    return bool(fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(jpath, COMMIT_MARKER)))
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return bool(fs.exists(path(jpath, COMMIT_MARKER))
+                or fs.exists(path(jpath.getParent().getParent(), f"{RUN_MARKERS}/{jpath.getName()}")))
 
 
 def publish_table(df: DataFrame, root: str, version_name: str | None = None) -> str:
@@ -115,9 +124,16 @@ def read_table(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(version)
 
 
-def write_feed(lines: DataFrame, header: str, root: str, line_col: str = "line",
-               single_file: bool = False, line_sep: str = "\r\n") -> str:
-    """Write a text feed: the header line, then every row of ``lines``.
+def _write_lines(lines: DataFrame, header: str, version: str, single_file: bool, line_sep: str) -> None:
+    head = lines.sparkSession.range(0, 1, 1, 1).select(F.lit(0).alias("_k"), F.lit(header).alias("value"))
+    both = head.unionByName(lines.select(F.lit(1).alias("_k"), F.col("line").alias("value")))
+    if single_file:
+        both = both.repartition(1).sortWithinPartitions("_k")
+    both.select("value").write.mode("errorifexists").option("lineSep", line_sep).text(version)
+
+
+def write_feed(lines: DataFrame, header: str, root: str, single_file: bool = False, line_sep: str = "\r\n") -> str:
+    """Write a text feed: the header line, then every row of ``lines`` (its column ``line``).
 
     Every line, header included, ends with ``line_sep`` (CR LF by default).
     Values are written as they are: no quoting or escaping.  By default the
@@ -128,12 +144,97 @@ def write_feed(lines: DataFrame, header: str, root: str, line_col: str = "line",
     Returns the committed version folder.
     """
     spark = lines.sparkSession
-    head = spark.range(0, 1, 1, 1).select(F.lit(0).alias("_k"), F.lit(header).alias("value"))
-    body = lines.select(F.lit(1).alias("_k"), F.col(line_col).alias("value"))
-    both = head.unionByName(body)
-    if single_file:
-        both = both.repartition(1).sortWithinPartitions("_k")
     version = f"{root.rstrip('/')}/{_new_version_name()}"
-    both.select("value").write.mode("errorifexists").option("lineSep", line_sep).text(version)
+    _write_lines(lines, header, version, single_file, line_sep)
     _mark_committed(spark, version)
     return version
+
+
+class TooFewRows(RuntimeError):
+    """An output has fewer rows than its run demands."""
+
+
+class Run:
+    """The outputs of one job run, published together or not at all.
+
+    ``with Run(spark, root) as run:`` writes tables and feeds to
+    ``<root>/<output>/v=...``.  They become current when the block ends, all by one
+    marker.  If it fails or the process dies, earlier outputs stay current.
+    ``labels`` say what the run holds, so that :func:`find_run` finds it again.
+    Row counts are gathered while the outputs are written and stored with the run.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, labels: dict[str, str] | None = None):
+        self.spark, self.root, self.name = spark, root.rstrip("/"), _new_version_name()
+        self.facts: dict[str, dict] = {"labels": labels or {}, "outputs": {}}
+
+    def path(self, output: str) -> str:
+        return f"{self.root}/{output}/{self.name}"
+
+    def _observed(self, output: str, df: DataFrame, write, least: int, **counts) -> None:
+        """Write ``df`` and keep its counts; too few rows fail the run."""
+        seen = Observation()
+        write(df.observe(seen, F.count(F.lit(1)).alias("rows"), *[count.alias(name) for name, count in counts.items()]))
+        found = seen.get
+        self.facts["outputs"][output] = {"rows": found.get("rows", 0), **{name: found.get(name, 0) for name in counts}}
+        if self.facts["outputs"][output]["rows"] < least:
+            raise TooFewRows(f"{output}: fewer than {least} rows")
+
+    def table(self, output: str, df: DataFrame, least: int = 0) -> DataFrame:
+        """Write a table, with the number of NULLs in each column among its counts, and return the stored rows."""
+        missing = {f"missing {c}": F.count_if(F.col(c).isNull()) for c in df.columns}
+        self._observed(output, df, lambda rows: rows.write.mode("errorifexists").parquet(self.path(output)), least, **missing)
+        return self.spark.read.schema(df.schema).parquet(self.path(output))
+
+    def feed(self, output: str, lines: DataFrame, header: str, single_file: bool = False, least: int = 0, line_sep: str = "\r\n") -> None:
+        """Write a text feed as :func:`write_feed` does; ``least`` counts its lines without the header."""
+        self._observed(output, lines, lambda rows: _write_lines(rows, header, self.path(output), single_file, line_sep), least)
+
+    def __enter__(self) -> Run:
+        return self
+
+    def __exit__(self, failure, *_) -> None:
+        if failure is None:
+            fs, facts = _fs(self.spark, f"{self.root}/{RUN_FACTS}/{self.name}")
+            out = fs.create(facts, True)
+            out.writeBytes(json.dumps(self.facts))
+            out.close()
+            fs.create(_fs(self.spark, f"{self.root}/{RUN_MARKERS}/{self.name}")[1], True).close()
+
+
+def run_facts(spark: SparkSession, root: str, name: str) -> dict:
+    """Labels and row counts of a run."""
+    fs, path = _fs(spark, f"{root.rstrip('/')}/{RUN_FACTS}/{name}")
+    stream = fs.open(path)
+    try:
+        return json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
+def find_run(spark: SparkSession, root: str, labels: dict[str, str] | None = None) -> str | None:
+    """Name of the newest complete run under ``root`` (with these ``labels``, if given)."""
+    fs, path = _fs(spark, f"{root.rstrip('/')}/{RUN_MARKERS}")
+    names = sorted((status.getPath().getName() for status in fs.listStatus(path)), reverse=True) if fs.exists(path) else []
+    return next((name for name in names if labels is None or run_facts(spark, root, name)["labels"] == labels), None)
+
+
+def read_output(spark: SparkSession, root: str, output: str, name: str) -> DataFrame:
+    """A table of the run ``name``; several tables read by one name belong together."""
+    return spark.read.parquet(f"{root.rstrip('/')}/{output}/{name}")
+
+
+def stored_start(spark: SparkSession, root: str, labels: dict[str, str], build) -> tuple[str, str]:
+    """Where the outputs labelled ``labels`` are stored (root and run name), for a job that carries them on.
+
+    The job's own earlier runs are looked through first.  If none has these
+    labels, ``build(run)`` writes them once, to a folder beside the published
+    outputs, so a start never takes the place of what is current.
+    """
+    start = f"{root.rstrip('/')}/start"
+    for place in (root.rstrip("/"), start):
+        if name := find_run(spark, place, labels):
+            return place, name
+    with Run(spark, start, labels) as run:
+        build(run)
+    return start, run.name

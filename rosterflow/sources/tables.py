@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rosterflow.sources.schemas import SCHEMAS
+from rosterflow.sources.schemas import SCHEMAS, SOURCE_TABLES
 
 
 class SchemaMismatch(ValueError):
@@ -33,16 +35,45 @@ def table_path(root: str, name: str) -> str:
 def scan_table(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None) -> DataFrame:
     """Read ``name`` under ``root`` with its fixed schema.
 
-    The file's own schema is checked against the documented one first (a
-    footer read, no data scan), then the data is read with the fixed schema
-    so column pruning and filter pushdown reach the Parquet scan.
+    The schemas of all part files are merged first (Spark reads their footers
+    in a distributed job, no data), so one part with another type or a further
+    column is found.  The data is then read with the fixed schema, so column
+    pruning and filter pushdown reach the Parquet scan.
     """
     wanted = schema or SCHEMAS[name]
-    df = spark.read.parquet(table_path(root, name))
+    try:
+        df = spark.read.option("mergeSchema", True).parquet(table_path(root, name))
+    except (PySparkException, Py4JJavaError) as exc:
+        if "CANNOT_MERGE_SCHEMAS" not in str(exc):
+            raise
+        raise SchemaMismatch(f"{name}: part files differ in their types") from exc
     check_schema(name, df.schema, wanted)
     return df
 
 
+# A value per type that no record holds, as SQL text: the last character, and the least number and time.
+_ABSENT = {T.StringType(): "'\U0010ffff'", T.LongType(): "-9223372036854775807L", T.IntegerType(): "-2147483647", T.DoubleType(): "-1.7E308D",
+           T.TimestampNTZType(): "TIMESTAMP_NTZ '0001-01-01 00:00:00'", T.DateType(): "DATE '0001-01-01'"}
+
+
+def check_every_part(spark: SparkSession, root: str, names: Iterable[str]) -> None:
+    """Raise :class:`SchemaMismatch` if any part file of the tables lacks a documented column.
+
+    A merged schema does not tell, and a scan reads such a column as NULL.
+    So the columns are given a default for parts written before they existed,
+    and rows that hold it are looked for.  Parts that have their columns are skipped by
+    their statistics, so one small distributed job serves all tables.
+    """
+    found = None
+    for name in names:
+        schema = T.StructType([T.StructField(f.name, f.dataType, True, {"EXISTS_DEFAULT": _ABSENT[f.dataType]}) for f in SCHEMAS[name]])
+        absent = F.expr(" OR ".join(f"{f.name} = {_ABSENT[f.dataType]}" for f in SCHEMAS[name]))
+        lacking = spark.read.schema(schema).parquet(table_path(root, name)).where(absent).select(F.lit(name).alias("name"))
+        found = lacking if found is None else found.unionByName(lacking)
+    if found is not None and (bad := sorted(r.name for r in found.distinct().collect())):
+        raise SchemaMismatch(f"part files of {', '.join(bad)} lack a documented column")
+
+
 def blank_to_null(df: DataFrame, cols: Iterable[str] | None = None) -> DataFrame:
     """Turn empty strings into NULL in the given (default: all string) columns.
 
@@ -72,6 +103,10 @@ class Sources:
             self._frames[name] = scan_table(self.spark, self.root, name)
         return self._frames[name]
 
+    def check_every_part(self) -> None:
+        """Fail if a part file of any table under the root lacks a column; given frames are not looked at."""
+        check_every_part(self.spark, self.root, SOURCE_TABLES if self.root else ())
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)

@@ -13,9 +13,9 @@ from rosterflow.reference_sql import REFERENCE_SQL
 APPROXIMATE = {"approx_department_headcount", "approx_registrants_by_term"}
 # Jobs built on the strictly enriched staff roster.
 CONFLICT_GUARDED = {"staff_extract_table", "staff_extract_file", "staff_extract_run", "staff_feed_delta",
-                    "staff_contact_gaps", "staff_multi_row_people"}
+                    "staff_contact_gaps", "staff_multi_row_people", "staff_extract_refresh", "nightly_exports_run"}
 # Jobs that resolve the current term themselves.
-TERM_RESOLVING = {"current_term_at", "student_tables_current_term", "student_extract_run"}
+TERM_RESOLVING = {"current_term_at", "student_tables_current_term", "student_extract_run", "nightly_exports_run"}
 
 
 @pytest.fixture(scope="module")
