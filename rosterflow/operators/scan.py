@@ -17,10 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rosterflow.functions.columns import ts_micros
+from rosterflow.session import materialize
 
 HOUR = 3_600_000_000
 DAY = 24 * HOUR
 YEAR = 365 * DAY
+# Steps for spans of up to some days; what begins and ends within one is taken up by the next.
+SPAN_STEPS = (HOUR, 60_000_000, 1_000_000, 1_000, 1)
 
 
 def _coord(df: DataFrame, col: str) -> Column:
@@ -56,3 +59,50 @@ def running_max(df: DataFrame, keys: Sequence[str], order: Sequence[str], step:
 
     return (within.join(carry, [*ks, "_step"], "left")
             .select(*df.columns, *[later(F.col(f"_in_{out}"), F.col(f"_carry_{col}")).alias(out) for out, col, _ in wanted]))
+
+
+def _greater(a: Column, b: Column) -> Column:
+    """The greater of two structs; NULLs are ignored."""
+    return F.when(a.isNull() | (b > a), b).otherwise(a)
+
+
+def greatest_in_force(points: DataFrame, spans: DataFrame) -> DataFrame:
+    """For each point the greatest ``value`` of the spans in force: ``from`` before ``at``, ``to`` after it.
+
+    ``points`` has ``at`` and ``spans`` has ``from``, ``to`` and ``value``; all but the last
+    are structs of a time ``ts`` and a number ``id`` that orders what shares a time.
+    Returns ``at`` and ``greatest`` (NULL where nothing is in force).
+
+    Time is cut into hours.  A span that outlasts its first hour counts there from
+    its beginning on, in its last hour up to its end, and in whole hours between.  So
+    a running maximum from each end of an hour and one value per whole hour
+    answer every point, without pairing points with spans.  Spans within one
+    hour are rare; they are answered alike by the minute, then in finer steps,
+    as long as there are any.
+    """
+    spans = materialize(spans.where(F.col("from") < F.col("to")))
+    found = points.select("at").withColumn("greatest", F.lit(None).cast(spans.schema["value"].dataType))
+
+    def part(time: str, step: int) -> Column:
+        return F.floor(ts_micros(time) / F.lit(step))
+
+    for step in SPAN_STEPS:
+        first, last = part("from.ts", step), part("to.ts", step)
+        crossing = spans.where(first < last)
+        rows = (found.withColumn("part", part("at.ts", step)).withColumn("is_point", F.lit(True))
+                .unionByName(crossing.select(F.col("from").alias("at"), first.alias("part"), F.col("value").alias("begun")), allowMissingColumns=True)
+                .unionByName(crossing.select(F.col("to").alias("at"), last.alias("part"), F.col("value").alias("ending")), allowMissingColumns=True))
+        earlier = Window.partitionBy("part").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+        later = Window.partitionBy("part").orderBy(F.desc("at")).rowsBetween(Window.unboundedPreceding, -1)
+        whole = (crossing.where(last - first > 1).select(F.explode(F.sequence(first + 1, last - 1)).alias("part"), "value")
+                 .groupBy("part").agg(F.max("value").alias("throughout")))
+        found = (rows.withColumns({"begun": F.max("begun").over(earlier), "ending": F.max("ending").over(later)}).where("is_point")
+                 .join(whole, "part", "left")
+                 .select("at", _greater(_greater(F.col("greatest"), F.col("throughout")), _greater(F.col("begun"), F.col("ending"))).alias("greatest")))
+        spans = spans.where(first == last)
+        if spans.isEmpty():
+            return found
+    # what begins and ends in one microsecond meets only the points of that microsecond
+    time = F.col("at.ts") == F.col("from.ts")
+    instant = (points.join(spans, time & (F.col("from") < F.col("at")) & (F.col("at") < F.col("to"))).groupBy("at").agg(F.max("value").alias("value")))
+    return found.join(instant, "at", "left").select("at", _greater(F.col("greatest"), F.col("value")).alias("greatest"))

@@ -20,8 +20,8 @@ token exactly when the recurrence ``A_k = X_k or (Y_k and A_{k-1})``
 holds, where ``Y_k`` says the first valid token call after row ``k``
 (before row ``k+1``) finds it alive and ``X_k`` says some such call also
 finds row ``k-1`` purged.  That recurrence is solved with two running
-maxima per code.  Which token is active at a read is looked up with
-:mod:`rosterflow.operators.intervals`.
+maxima per code.  Which token is active at a read is looked up
+with :func:`rosterflow.operators.scan.greatest_in_force`.
 """
 
 from __future__ import annotations
@@ -30,8 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.functions.columns import shift_seconds, ts_micros
-from rosterflow.operators.intervals import stab
-from rosterflow.operators.scan import DAY, HOUR, running_max
+from rosterflow.operators.scan import DAY, HOUR, greatest_in_force, running_max
 from rosterflow.plans.common import DEFAULT_AS_OF, ts_lit
 from rosterflow.session import materialize
 from rosterflow.sources.sinks import Run, read_output, stored_start
@@ -69,8 +68,8 @@ def _retained(entered: Column, token_ts: Column) -> Column:
 
 def drop_purged(rows: DataFrame, calls: DataFrame) -> DataFrame:
     """The rows that the token calls among ``calls`` leave: the latest of these calls decides."""
-    latest = calls.where(F.col("call_kind") == "TOKEN").agg(F.max("call_ts").alias("ts")).first()["ts"]
-    return rows if latest is None else rows.where(_retained(F.col("entered_ts"), ts_lit(latest)))
+    latest = calls.where(F.col("call_kind") == "TOKEN").agg(F.max("call_ts")).scalar()
+    return rows.where(_retained(F.col("entered_ts"), latest))
 
 
 class LedgerModel:
@@ -195,33 +194,16 @@ class LedgerModel:
         """Per active-token read: the visible token with the latest expiry (then greatest token), else NoActive.
 
         A token is visible from just after the call that attached it until
-        it expires or the first call that purges its row, whichever comes
-        first.  Reads strictly inside that span are found with an interval
-        stab on microsecond coordinates; reads in the very microsecond of
-        the attaching or purging call are settled by call id.
+        it expires or the first call that purges its row, whichever comes first.
         """
-        reads = self.calls.where(F.col("call_kind") == "ACTIVE").select(
-            F.col("call_id").alias("rid"), F.col("call_ts").alias("rts")).withColumn("rx", ts_micros("rts"))
-        a = (self.assigned_rows()
-             .select("assigned_by", "assigned_ts", "purged_at", "expires_ts", "access_token")
-             .withColumn("ax", ts_micros("assigned_ts"))
-             .withColumn("ex", ts_micros("expires_ts"))
-             .withColumn("dx", ts_micros(F.col("purged_at.ts")))
-             .withColumn("endx", F.least(F.col("ex"), F.coalesce(F.col("dx"), F.col("ex"))))
-             .withColumn("val", F.struct(F.col("expires_ts").alias("e"), F.col("access_token").alias("t"))))
-        inner = stab(reads, ["rid"], "rx", a.select((F.col("ax") + 1).alias("lo"), (F.col("endx") - 1).alias("hi"),
-                                                    "val"), "lo", "hi", "val", agg="max", out="best")
-        at_start = (reads.join(a.select(F.col("ax").alias("rx"), "assigned_by", "val"), "rx", "inner")
-                    .where(F.col("assigned_by") < F.col("rid"))
-                    .groupBy("rid").agg(F.max("val").alias("best")))
-        at_purge = (reads.join(a.where(F.col("dx") < F.col("ex"))
-                               .select(F.col("dx").alias("rx"), F.col("purged_at.id").alias("pid"), "val"),
-                               "rx", "inner")
-                    .where(F.col("rid") < F.col("pid"))
-                    .groupBy("rid").agg(F.max("val").alias("best")))
-        best = inner.unionByName(at_start).unionByName(at_purge).groupBy("rid").agg(F.max("best").alias("best"))
-        return (reads.join(best, "rid", "left")
-                .select(F.col("rid").alias("call_id"), F.coalesce(F.col("best.t"), F.lit(NO_ACTIVE)).alias("token")))
+        reads = self.calls.where(F.col("call_kind") == "ACTIVE").select(F.struct(F.col("call_ts").alias("ts"), F.col("call_id").alias("id")).alias("at"))
+        expiry = F.struct(F.col("expires_ts").alias("ts"), F.lit(-2 ** 63).alias("id"))
+        purge = F.struct(F.col("purged_at.ts").alias("ts"), F.col("purged_at.id").alias("id"))
+        spans = self.assigned_rows().select(
+            F.struct(F.col("assigned_ts").alias("ts"), F.col("assigned_by").alias("id")).alias("from"),
+            F.when(F.col("purged_at").isNotNull() & (purge < expiry), purge).otherwise(expiry).alias("to"),
+            F.struct(F.col("expires_ts").alias("expires"), F.col("access_token").alias("token")).alias("value"))
+        return greatest_in_force(reads, spans).select(F.col("at.id").alias("call_id"), F.coalesce("greatest.token", F.lit(NO_ACTIVE)).alias("token"))
 
 
 # ---------------------------------------------------------------- operations on a ledger snapshot

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from rosterflow.functions import columns as C
-from rosterflow.operators import combine, filters, temporal
+from rosterflow.operators import combine, filters, scan, temporal
 
 
 def test_guard_unique_fails_on_several(spark):
@@ -82,3 +83,18 @@ def test_validity_and_term_filters(spark):
 def test_latest_from_floor(spark):
     df = spark.createDataFrame([(1, "202610"), (1, "202710"), (2, "202510")], "k long, t string")
     assert [(r.k, r.t) for r in temporal.latest_from(df, "k", "t", "202630").collect()] == [(1, "202710")]
+
+
+def test_greatest_value_in_force_at_every_scale(spark):
+    """Spans from microseconds to a day, many sharing a time, against a search over all pairs."""
+    draw, start = random.Random(11), dt.datetime(2026, 5, 1, 23, 30)
+    spans, points = [], [(start + dt.timedelta(microseconds=draw.choice([draw.randrange(9 * 10 ** 10), draw.randrange(9)])), 1000 + i) for i in range(400)]
+    for i in range(300):
+        begin = draw.choice(points)[0] - dt.timedelta(microseconds=draw.choice([0, 1, 900, 10 ** 6, 10 ** 9]))
+        end = begin + dt.timedelta(microseconds=draw.choice([0, 1, 50, 5_000, 3 * 10 ** 6, 5 * 10 ** 8, 8 * 10 ** 10]))
+        spans.append(((begin, draw.randrange(2000)), (end, draw.randrange(2000)), (draw.randrange(50), f"t{i}")))
+    position = "struct<ts: timestamp_ntz, id: long>"
+    got = scan.greatest_in_force(spark.createDataFrame([(p,) for p in points], f"at {position}"),
+                                 spark.createDataFrame(spans, f"from {position}, to {position}, value struct<a: int, b: string>"))
+    want = {p: max((v for a, b, v in spans if a < p < b), default=None) for p in points}
+    assert {tuple(r["at"]): r.greatest and tuple(r.greatest) for r in got.collect()} == want

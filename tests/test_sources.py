@@ -9,7 +9,8 @@ import pytest
 
 from conftest import data_dir
 from rosterflow.session import shared_dir
-from rosterflow.sources.tables import SchemaMismatch, Sources, scan_table
+from rosterflow.sources.schemas import SOURCE_TABLES
+from rosterflow.sources.tables import SchemaMismatch, Sources, check_every_part, scan_table
 
 
 def test_schema_mismatch_fails(spark, scratch_dir):
@@ -33,3 +34,25 @@ def test_only_a_single_machine_may_lack_a_shared_folder():
         shared_dir(session)
     context.master = "local[8]"
     assert shared_dir(session) == "/warehouse"
+
+
+def _with_second_part(spark, folder, change):
+    table = spark.read.parquet(data_dir("sf0.001") + "/person_details.parquet")
+    table.write.parquet(f"{folder}/person_details.parquet")
+    change(table).write.mode("append").parquet(f"{folder}/person_details.parquet")
+
+
+@pytest.mark.parametrize("change", [lambda t: t.withColumn("person_id", t.person_id.cast("int")), lambda t: t.withColumn("more", t.sex)])
+def test_every_part_file_has_the_schema(spark, scratch_dir, change):
+    _with_second_part(spark, scratch_dir, change)
+    with pytest.raises(SchemaMismatch):
+        scan_table(spark, scratch_dir, "person_details")
+
+
+@pytest.mark.parametrize("column", ["person_id", "sex", "birth_date", "employee_status"])
+def test_a_part_without_a_column_is_found(spark, scratch_dir, column):
+    _with_second_part(spark, scratch_dir, lambda table: table.drop(column))
+    with pytest.raises(SchemaMismatch, match="person_details"):
+        check_every_part(spark, scratch_dir, ["person_details"])
+    check_every_part(spark, data_dir("sf0.001"), SOURCE_TABLES)
+    check_every_part(spark, data_dir("odd"), SOURCE_TABLES)
