@@ -230,3 +230,10 @@ def test_student_feed_escape(spark):
     (plain,) = student.student_extract_file(table).collect()
     (escaped,) = student.student_extract_file(table, escape=True).collect()
     assert '"A"B C"' in plain.line and '"A""B C"' in escaped.line
+
+
+def test_escaped_feed_lines_are_these(spark):
+    values = {"last_name": "Back\\slash", "first_name": "Tab\there", "title": "Line\nfeed\r", "email": "plain"}
+    row = spark.createDataFrame([tuple(values.get(c) for c in staff.EXTRACT_COLUMNS)], ", ".join(f"{c} string" for c in staff.EXTRACT_COLUMNS))
+    [line] = staff.staff_extract_file(row, escape=True).collect()
+    assert line.line == "\tBack\\\\slash\tTab\\there\t\tplain\tLine\\nfeed\\r" + "\t" * 16
