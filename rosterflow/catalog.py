@@ -6,12 +6,13 @@ Jobs that publish tables or feeds write under :func:`rosterflow.session.output_r
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterflow.plans import addresses, audit, common, exports, history, ledger, registrations, staff, staff_refresh, student
+from rosterflow.plans import addresses, audit, common, exports, history, ledger, masking, people, registrations, staff, staff_refresh, student
 from rosterflow.session import output_root
 from rosterflow.sources.sinks import publish_table
 from rosterflow.sources.tables import Sources
@@ -199,3 +200,18 @@ def nightly_exports_run(spark, root) -> DataFrame:
 
 def staff_extract_refresh(spark, root) -> DataFrame:
     return staff_refresh.staff_extract_refresh(Sources(spark, root), output_root(spark, "staff_extract_refresh", root))
+
+
+emergency_notification_list = over_tables(people.emergency_notification_list)
+person_lookalikes = over_tables(people.person_lookalikes)
+broken_references = over_tables(audit.broken_references)
+
+
+def person_master_records(spark, root) -> DataFrame:
+    return people.person_master_records(Sources(spark, root), output_root(spark, "person_master_records", root))
+
+
+def masked_source_tables(spark, root) -> DataFrame:
+    """The secret is the setting ``spark.rosterflow.maskSecret``; without it, one is made for this run and forgotten."""
+    secret = spark.conf.get("spark.rosterflow.maskSecret", None) or secrets.token_hex(32)
+    return masking.masked_source_tables(Sources(spark, root), output_root(spark, "masked_source_tables", root), secret)

@@ -37,6 +37,37 @@ def _slot_of(dtype: T.DataType) -> str:
     raise TypeError(f"no profile slot for {dtype}")
 
 
+VALUE_SLOTS = list(_SLOTS)
+
+
+def table_cells(df: DataFrame, name: str) -> DataFrame:
+    """The rows of the source table ``name``, one row per column: ``table_name, column_name`` and the value in its slot."""
+    cells = []
+    for f in SCHEMAS[name].fields:
+        slot = _slot_of(f.dataType)
+        cells.append(F.struct(F.lit(f.name).alias("column_name"),
+                              *[(F.col(f.name).cast(t) if k == slot else F.lit(None).cast(t)).alias(k) for k, t in _SLOTS.items()]))
+    return df.select(F.lit(name).alias("table_name"), F.explode(F.array(*cells)).alias("c")).select("table_name", "c.*")
+
+
+def missing_value() -> Column:
+    """Whether a cell is NULL, whatever its slot."""
+    return reduce(lambda a, b: a & b, [F.col(v).isNull() for v in VALUE_SLOTS])
+
+
+def blank_value() -> Column:
+    """Whether a cell is text that is empty or only spaces."""
+    return F.col("s").isNotNull() & (F.btrim(F.col("s"), F.lit(" ")) == "")
+
+
+def for_every_column(stats: DataFrame, counts: list[str]) -> DataFrame:
+    """``stats`` with a row for every documented column, also of an empty table; missing counts are 0."""
+    spine = stats.sparkSession.createDataFrame([(n, f.name) for n in SOURCE_TABLES for f in SCHEMAS[n].fields],
+                                               "table_name string, column_name string")
+    return (spine.join(stats, ["table_name", "column_name"], "left")
+            .select("table_name", "column_name", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts]))
+
+
 def source_profile(src: Sources) -> DataFrame:
     """Per table and column: rows, NULLs, blank strings and distinct non-NULL values.
 
@@ -46,35 +77,14 @@ def source_profile(src: Sources) -> DataFrame:
     and one small roll-up per column.
     """
     src.check_every_part()
-    longs = []
-    for name in SOURCE_TABLES:
-        fields = SCHEMAS[name].fields
-        cells = []
-        for f in fields:
-            slot = _slot_of(f.dataType)
-            cells.append(F.struct(F.lit(f.name).alias("column_name"),
-                                  *[(F.col(f.name).cast(t) if k == slot else F.lit(None).cast(t)).alias(k)
-                                    for k, t in _SLOTS.items()]))
-        longs.append(src.table(name).select(F.lit(name).alias("table_name"), F.explode(F.array(*cells)).alias("c"))
-                     .select("table_name", "c.*"))
-    cells = _union_all(longs)
-    values = list(_SLOTS)
-    per_value = cells.groupBy("table_name", "column_name", *values).agg(F.count(F.lit(1)).alias("_c"))
-    all_null = F.lit(True)
-    for v in values:
-        all_null = all_null & F.col(v).isNull()
-    blank = F.col("s").isNotNull() & (F.btrim(F.col("s"), F.lit(" ")) == "")
+    cells = _union_all([table_cells(src.table(name), name) for name in SOURCE_TABLES])
+    per_value = cells.groupBy("table_name", "column_name", *VALUE_SLOTS).agg(F.count(F.lit(1)).alias("_c"))
+    all_null, blank = missing_value(), blank_value()
     stats = (per_value.groupBy("table_name", "column_name")
              .agg(F.sum("_c").alias("n_rows"), F.sum(F.when(all_null, F.col("_c")).otherwise(0)).alias("nulls"),
                   F.sum(F.when(blank, F.col("_c")).otherwise(0)).alias("blanks"),
                   F.count(F.when(~all_null, 1)).alias("n_distinct")))
-    # Every documented column gets a row, also for an empty table (the spine is schema metadata).
-    spine = src.spark.createDataFrame([(n, f.name) for n in SOURCE_TABLES for f in SCHEMAS[n].fields],
-                                      "table_name string, column_name string")
-    return (spine.join(stats, ["table_name", "column_name"], "left")
-            .select("table_name", "column_name",
-                    *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
-                      for c in ("n_rows", "nulls", "blanks", "n_distinct")]))
+    return for_every_column(stats, ["n_rows", "nulls", "blanks", "n_distinct"])
 
 
 ID_COLUMNS = ("person_id", "call_id")
@@ -194,3 +204,52 @@ def person_duplicate_groups(src: Sources) -> DataFrame:
     members = found.unionByName(found.select(F.col("smallest").alias("node"), "smallest").distinct())
     sizes = found.groupBy("smallest").agg((F.count(F.lit(1)) + 1).alias("group_size"))
     return members.join(sizes, "smallest").select(F.col("node").alias("person_id"), F.col("smallest").alias("group_id"), "group_size")
+
+
+# What refers to what: (table, its columns, target table, the target's columns, type of code).
+_PERSON_TABLES = ("person_details", "job_records", "job_contracts", "student_records", "registrations", "curricula", "contact_points",
+                  "postal_addresses", "emergency_contacts")
+REFERENCES = (
+    *[(table, ("person_id",), "person_names", ("person_id",), None) for table in _PERSON_TABLES],
+    ("job_contracts", ("person_id", "position", "suffix"), "job_records", ("person_id", "position", "suffix"), None),
+    ("contact_points", ("person_id", "address_type", "address_seq"), "postal_addresses", ("person_id", "address_type", "seq"), None),
+    ("job_records", ("org_code",), "code_values", ("code",), "ORG"),
+    ("person_details", ("ethnicity_code",), "code_values", ("code",), "ETHN"),
+    ("curricula", ("program",), "code_values", ("code",), "PROGRAM"),
+    ("student_records", ("term_eff",), "code_values", ("code",), "TERM"),
+    ("registrations", ("term",), "code_values", ("code",), "TERM"),
+)
+
+
+def broken_references(src: Sources) -> DataFrame:
+    """Ids and codes without a target row, with the number of rows that hold them.
+
+    Every table is scanned once.  References and targets meet in one
+    aggregation by value, combined map-side, which counts the rows of each
+    reference and notes whether a target holds the value.  So neither a join
+    nor a person with very many rows is a bottleneck.
+    """
+    cells: dict[str, list[Column]] = {}
+
+    def add(table: str, columns: tuple[str, ...], target: str, code_type: str | None, reference: int | None) -> None:
+        """Note that ``columns`` of ``table`` hold values of ``target``; a target's own cells have no ``reference``."""
+        parts = F.array(*[F.col(c).cast("string") for c in columns])
+        cell = F.struct(F.lit(f"{target} {code_type or len(columns)}").alias("target"), parts.alias("parts"), F.lit(reference).cast("int").alias("reference"))
+        if reference is None and code_type:
+            cell = F.when(F.col("code_type") == code_type, cell)
+        cells.setdefault(table, []).append(cell)
+
+    for i, (table, columns, target, _, code_type) in enumerate(REFERENCES):
+        add(table, columns, target, code_type, i)
+    for target, columns, code_type in dict.fromkeys(r[2:] for r in REFERENCES):
+        add(target, columns, target, code_type, None)
+
+    rows = _union_all([src.table(table).select(F.explode(F.array(*found)).alias("c")).where("c IS NOT NULL").select("c.*")
+                       for table, found in cells.items()])
+    whole = F.forall("parts", lambda part: part.isNotNull() & (part != ""))
+    counts = [F.count_if(F.col("reference") == i).alias(f"n{i}") for i in range(len(REFERENCES))]
+    per_value = rows.where(whole).groupBy("target", "parts").agg(F.bool_or(F.col("reference").isNull()).alias("held"), *counts)
+    named = F.array(*[F.struct(F.lit(table).alias("table_name"), F.lit(",".join(columns)).alias("reference"), F.col(f"n{i}").alias("n_rows"))
+                      for i, (table, columns, *_) in enumerate(REFERENCES)])
+    return (per_value.where("NOT held").select("parts", F.explode(named).alias("r")).where("r.n_rows > 0")
+            .select("r.table_name", "r.reference", F.array_join("parts", "/").alias("missing_value"), "r.n_rows"))

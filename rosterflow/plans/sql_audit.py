@@ -47,7 +47,32 @@ SELECT person_id, bad_numbers, padded_emails, upper_case_emails FROM (
   FROM contact_points GROUP BY person_id) q
 WHERE bad_numbers + padded_emails + upper_case_emails > 0"""
 
+
+
+def _broken(table: str, columns: str, match: str) -> str:
+    """Values of ``columns`` in ``table`` t for which no target row satisfies ``match``."""
+    names = columns.split(",")
+    value = " || '/' || ".join(f"CAST({c} AS VARCHAR)" for c in names)
+    whole = " AND ".join(f"CAST({c} AS VARCHAR) <> ''" for c in names)
+    return (f"SELECT '{table}' AS table_name, '{columns}' AS reference, {value} AS missing_value, count(*) AS n_rows "
+            f"FROM {table} t WHERE {whole} AND NOT EXISTS (FROM {match}) GROUP BY ALL")
+
+
+BROKEN_REFERENCES_SQL = "\nUNION ALL\n".join([
+    *[_broken(table, "person_id", "person_names x WHERE x.person_id = t.person_id")
+      for table in ("person_details", "job_records", "job_contracts", "student_records", "registrations", "curricula", "contact_points",
+                    "postal_addresses", "emergency_contacts")],
+    _broken("job_contracts", "person_id,position,suffix",
+            "job_records x WHERE x.person_id = t.person_id AND x.position = t.position AND x.suffix = t.suffix"),
+    _broken("contact_points", "person_id,address_type,address_seq",
+            "postal_addresses x WHERE x.person_id = t.person_id AND x.address_type = t.address_type AND x.seq = t.address_seq"),
+    *[_broken(table, column, f"code_values x WHERE x.code_type = '{kind}' AND x.code = t.{column}")
+      for table, column, kind in (("job_records", "org_code", "ORG"), ("person_details", "ethnicity_code", "ETHN"),
+                                  ("curricula", "program", "PROGRAM"), ("student_records", "term_eff", "TERM"), ("registrations", "term", "TERM"))],
+])
+
 AUDIT_SQL: dict[str, str] = {
+    "broken_references": BROKEN_REFERENCES_SQL,
     "contact_point_quality": CONTACT_POINT_QUALITY_SQL,
     "approx_registrants_by_term": APPROX_REGISTRANTS_BY_TERM_SQL,
     "source_profile": SOURCE_PROFILE_SQL,

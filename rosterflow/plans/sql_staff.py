@@ -357,6 +357,24 @@ APPROX_DEPARTMENT_HEADCOUNT_SQL = f"""
 WITH {_eligible(AS_OF)}
 SELECT department, CAST(count(DISTINCT person_id) AS DOUBLE) AS headcount_estimate FROM elig GROUP BY department"""
 
+EMERGENCY_NOTIFICATION_LIST_SQL = f"""
+WITH {_eligible(AS_OF)},
+staff AS (SELECT DISTINCT person_id FROM elig),
+students AS (SELECT DISTINCT person_id FROM registrations WHERE term >= '{TERM}' AND status IN ('AU', 'FL', 'RE', 'RW')),
+mails AS (SELECT person_id, list_sort(list(DISTINCT trim(lower(email_address), ' '))) AS emails FROM contact_points
+          WHERE channel = 'EMAIL' AND status = 'A' AND trim(email_address, ' ') <> '' GROUP BY person_id),
+numbers AS (SELECT person_id, regexp_replace(coalesce(area, '') || coalesce(number, ''), '[^0-9]', '', 'g') AS digits FROM contact_points
+            WHERE channel = 'PHONE' AND coalesce(status, '') = '' AND type_code <> 'FAX'),
+phones AS (SELECT person_id, list_sort(list(DISTINCT digits)) AS phones FROM numbers WHERE length(digits) = 10 GROUP BY person_id),
+first_contact AS (SELECT DISTINCT person_id, nullif(last_name, '') AS l, nullif(first_name, '') AS f, coalesce(area, '') || coalesce(number, '') AS p
+                  FROM emergency_contacts e
+                  WHERE priority = (SELECT max(priority) FROM emergency_contacts x WHERE x.person_id = e.person_id))
+SELECT person_id, person_id IN (FROM staff) AS is_staff, person_id IN (FROM students) AS is_student,
+       coalesce(emails, []) AS emails, coalesce(phones, []) AS phones,
+       CASE WHEN p IS NOT NULL THEN coalesce(l, '') || ', ' || coalesce(f, '') END AS emergency_name, nullif(p, '') AS emergency_phone
+FROM (FROM staff UNION FROM students) LEFT JOIN mails USING (person_id) LEFT JOIN phones USING (person_id)
+LEFT JOIN first_contact USING (person_id)"""
+
 # The staff roster over the rows known at the cut-off: each table is shadowed by its known rows.
 STAFF_EXTRACT_REFRESH_SQL = "WITH " + ", ".join(
     f"{table} AS (SELECT * FROM main.{table} WHERE {entered} IS NULL OR {entered} <= TIMESTAMP '{AS_OF}')"
@@ -395,5 +413,6 @@ STAFF_SQL: dict[str, str] = {
     "duplicate_net_ids": DUPLICATE_NET_IDS_SQL,
     "org_titles_as_of": ORG_TITLES_AS_OF_SQL,
     "org_version_overlaps": ORG_VERSION_OVERLAPS_SQL,
+    "emergency_notification_list": EMERGENCY_NOTIFICATION_LIST_SQL,
     "approx_department_headcount": APPROX_DEPARTMENT_HEADCOUNT_SQL,
 }

@@ -105,15 +105,20 @@ def eligible_jobs(src: Sources, as_of: str, types: Sequence[str] = (PRIMARY, SEC
 
 # ---------------------------------------------------------------- person attributes
 
-def staff_college(src: Sources, term: str = DEFAULT_TERM) -> DataFrame:
-    """College of the latest student record of people registered in ``term`` or later.
+def registered_people(src: Sources, term: str = DEFAULT_TERM) -> DataFrame:
+    """Distinct ``person_id`` of people registered in ``term`` or later.
 
-    Registrations are reduced to distinct persons before the semi join, so
-    a person holding a large share of all registrations costs one row.
+    Registrations are reduced to distinct persons map-side, so a person
+    holding a large share of all registrations costs one row.
     """
     regs = from_term(src.registrations, "term", term).where(F.col("status").isin(*REGISTERED_STATUSES))
+    return regs.select("person_id").distinct()
+
+
+def staff_college(src: Sources, term: str = DEFAULT_TERM) -> DataFrame:
+    """College of the latest student record of people registered in ``term`` or later."""
     records = blank_to_null(src.student_records.select("person_id", "term_eff", "college"))
-    qualified = keep_matched(records, regs, "person_id")
+    qualified = records.join(registered_people(src, term), "person_id", "left_semi")
     latest = latest_with_default(qualified, "person_id", "term_eff", MISSING_TERM,
                                  tiebreak=[F.col("college").asc_nulls_last()])
     return latest.select("person_id", "college")
