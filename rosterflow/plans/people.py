@@ -138,7 +138,7 @@ def similar_names(names: DataFrame, max_edits: int) -> DataFrame:
     square of its length (for two edits), so names are dealt out to all tasks first.
     """
     tasks = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    names = names.repartition(tasks, "birth_date", "name")
+    names = names.repartition(tasks, F.xxhash64("birth_date", "name"))
     keys = F.explode(_shortened(F.substring("name", 1, KEYED_LENGTH), max_edits))
     keyed = names.select("birth_date", "name", keys.alias("text")).select("birth_date", "name", F.xxhash64("birth_date", "text").alias("key"))
     a = keyed.withColumnRenamed("name", "name_1")
