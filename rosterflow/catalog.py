@@ -162,14 +162,14 @@ def _table_pattern(root: str, name: str) -> str:
 def current_addresses_stream(spark, root) -> DataFrame:
     """Maintain the current-address table from the address table read as a stream."""
     from rosterflow.streaming.addresses import current_addresses_stream as run
-    out = output_root(spark, "current_addresses_stream", root)
+    out = output_root(spark, "current_addresses_upkeep", root)
     return run(spark, _table_pattern(root, "postal_addresses"), f"{out}/table", f"{out}/checkpoint")
 
 
 def auth_ledger_stream(spark, root) -> DataFrame:
     """Maintain the token ledger from the call log read as a stream."""
     from rosterflow.streaming.ledger import auth_ledger_stream as run
-    out = output_root(spark, "auth_ledger_stream", root)
+    out = output_root(spark, "auth_ledger_upkeep", root)
     return run(spark, _table_pattern(root, "auth_calls"), out, f"{out}/checkpoint")
 
 

@@ -61,7 +61,7 @@ def ledger_calls(src: Sources, until: str | None = None) -> DataFrame:
                         F.nullif("access_token", F.lit("")).alias("token"))
 
 
-def _retained(entered: Column, token_ts: Column) -> Column:
+def retained(entered: Column, token_ts: Column) -> Column:
     """Whether a row entered at ``entered`` outlives a token call at ``token_ts`` (NULL: there was none)."""
     return token_ts.isNull() | (token_ts <= shift_seconds(entered, RETENTION_SECONDS))
 
@@ -69,7 +69,7 @@ def _retained(entered: Column, token_ts: Column) -> Column:
 def drop_purged(rows: DataFrame, calls: DataFrame) -> DataFrame:
     """The rows that the token calls among ``calls`` leave: the latest of these calls decides."""
     latest = calls.where(F.col("call_kind") == "TOKEN").agg(F.max("call_ts")).scalar()
-    return rows.where(_retained(F.col("entered_ts"), latest))
+    return rows.where(retained(F.col("entered_ts"), latest))
 
 
 class LedgerModel:
@@ -102,12 +102,12 @@ class LedgerModel:
 
         # Valid token calls grouped by the row whose segment they fall in.
         call = F.struct("ts", "id", "token")
-        prev_gone = F.col("_in.prev").isNull() | ~_retained(F.col("_in.prev.ts"), F.col("ts"))
+        prev_gone = F.col("_in.prev").isNull() | ~retained(F.col("_in.prev.ts"), F.col("ts"))
         witnesses = placed.groupBy("code", F.col("_in.pos").alias("pos")).agg(
             F.min(call).alias("first_call"), F.min(F.when(prev_gone, call)).alias("first_clear_call"))
 
         def in_time(witness: str) -> Column:
-            return F.col(witness).isNotNull() & _retained(F.col("ts"), F.col(f"{witness}.ts"))
+            return F.col(witness).isNotNull() & retained(F.col("ts"), F.col(f"{witness}.ts"))
 
         # A_k = X_k or (Y_k and A_{k-1}): row k is assigned when the latest X at or before it comes
         # after the latest failed Y at or before it; the same over earlier rows gives A_{k-1}.
@@ -166,8 +166,8 @@ class LedgerModel:
         row = F.col("_in")
         taken = row["assigned_ts"].isNotNull() & _before(row["assigned_ts"], row["assigned_by"], F.col("ts"), F.col("id"))
         alone = (row["prev_entered"].isNull() | row["prev_assigned"]
-                 | ~_retained(row["prev_entered"], F.col("purge_ts")))
-        valid = row.isNotNull() & _retained(row["pos"]["ts"], F.col("purge_ts")) & ~taken & alone
+                 | ~retained(row["prev_entered"], F.col("purge_ts")))
+        valid = row.isNotNull() & retained(row["pos"]["ts"], F.col("purge_ts")) & ~taken & alone
         answers = placed.select(F.col("id").alias("call_id"), "state_code",
                                 F.when(valid, F.lit("Valid")).otherwise(F.lit("Invalid")).alias("result"))
         return answers.unionByName(checks.where(F.col("code").isNull())

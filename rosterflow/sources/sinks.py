@@ -33,15 +33,44 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the entries of a folder; none if it does not exist."""
+    fs, path = _fs(spark, folder)
+    return [status.getPath().getName() for status in fs.listStatus(path)] if fs.exists(path) else []
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    fs, marker = _fs(spark, path)
+    fs.create(marker, True).close()
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    fs, folder = _fs(spark, path)
+    fs.delete(folder, True)
+
+
+def write_json(spark: SparkSession, path: str, value: dict) -> None:
+    fs, file = _fs(spark, path)
+    out = fs.create(file, True)
+    out.writeBytes(json.dumps(value))
+    out.close()
+
+
+def read_json(spark: SparkSession, path: str) -> dict:
+    fs, file = _fs(spark, path)
+    stream = fs.open(file)
+    try:
+        return json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
 def _new_version_name() -> str:
     return f"{VERSION_PREFIX}{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
 
 
 def _mark_committed(spark: SparkSession, version_path: str) -> None:
-    fs, jpath = _fs(spark, version_path)
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(jpath, COMMIT_MARKER)
-    fs.create(marker, True).close()
+    create_marker(spark, f"{version_path}/{COMMIT_MARKER}")
 
 
 def _versions(spark: SparkSession, root: str) -> list[str]:
@@ -56,10 +85,9 @@ def committed_versions(spark: SparkSession, root: str) -> list[str]:
     return [v for v in reversed(_versions(spark, root)) if is_committed(spark, v)]
 
 
-def current_version(spark: SparkSession, root: str, before: str | None = None) -> str | None:
-    """The newest committed version folder under ``root``; with ``before``, the newest one older than that version name."""
-    older = (v for v in _versions(spark, root) if before is None or v.rsplit("/", 1)[-1] < VERSION_PREFIX + before)
-    return next((v for v in older if is_committed(spark, v)), None)
+def current_version(spark: SparkSession, root: str) -> str | None:
+    """The newest committed version folder under ``root``."""
+    return next((v for v in _versions(spark, root) if is_committed(spark, v)), None)
 
 
 def is_committed(spark: SparkSession, version: str) -> bool:
@@ -70,52 +98,19 @@ def is_committed(spark: SparkSession, version: str) -> bool:
                 or fs.exists(path(jpath.getParent().getParent(), f"{RUN_MARKERS}/{jpath.getName()}")))
 
 
-def publish_table(df: DataFrame, root: str, version_name: str | None = None) -> str:
+def publish_table(df: DataFrame, root: str) -> str:
     """Write ``df`` as a new Parquet snapshot under ``root`` and make it current.
 
     Returns the version folder.  If the write fails (for example because a
     guard expression raised), no marker is written and the previous
-    snapshot stays current.  A caller that replays work (a streaming
-    micro-batch) passes a deterministic ``version_name``: a version that is
-    already committed is kept as it is, and an uncommitted leftover is
-    overwritten.
+    snapshot stays current.
     """
-    spark = df.sparkSession
-    name = version_name or _new_version_name()
-    version = f"{root.rstrip('/')}/{name if name.startswith(VERSION_PREFIX) else VERSION_PREFIX + name}"
-    if version_name is not None and is_committed(spark, version):
-        return version
-    df.write.mode("overwrite" if version_name is not None else "errorifexists").parquet(version)
-    _mark_committed(spark, version)
+    version = f"{root.rstrip('/')}/{_new_version_name()}"
+    df.write.mode("errorifexists").parquet(version)
+    _mark_committed(df.sparkSession, version)
     return version
 
 
-class RollingTable:
-    """A table that one long-running job publishes again and again.
-
-    Of the versions that this object wrote, the newest ``keep`` stay, so a
-    reader that has just opened one can finish.  Versions of other runs are
-    never touched.
-    """
-
-    def __init__(self, root: str, keep: int = 3):
-        self.root, self.keep = root.rstrip("/"), keep
-        self.written: list[str] = []
-
-    def publish(self, df: DataFrame, version_name: str) -> str:
-        """As :func:`publish_table` with a ``version_name``; then remove what is superseded."""
-        spark = df.sparkSession
-        if is_committed(spark, version := f"{self.root}/{VERSION_PREFIX}{version_name}"):
-            return version
-        self.written.append(publish_table(df, self.root, version_name))
-        while len(self.written) > self.keep:
-            fs, old = _fs(spark, self.written.pop(0))
-            # without its marker, no new reader takes a version that is half removed
-            fs.delete(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(old, COMMIT_MARKER), False)
-            fs.delete(old, True)
-        return version
-
-
 def read_table(spark: SparkSession, root: str) -> DataFrame:
     """Read the current committed snapshot under ``root``."""
     version = current_version(spark, root)
@@ -195,27 +190,18 @@ class Run:
 
     def __exit__(self, failure, *_) -> None:
         if failure is None:
-            fs, facts = _fs(self.spark, f"{self.root}/{RUN_FACTS}/{self.name}")
-            out = fs.create(facts, True)
-            out.writeBytes(json.dumps(self.facts))
-            out.close()
-            fs.create(_fs(self.spark, f"{self.root}/{RUN_MARKERS}/{self.name}")[1], True).close()
+            write_json(self.spark, f"{self.root}/{RUN_FACTS}/{self.name}", self.facts)
+            create_marker(self.spark, f"{self.root}/{RUN_MARKERS}/{self.name}")
 
 
 def run_facts(spark: SparkSession, root: str, name: str) -> dict:
     """Labels and row counts of a run."""
-    fs, path = _fs(spark, f"{root.rstrip('/')}/{RUN_FACTS}/{name}")
-    stream = fs.open(path)
-    try:
-        return json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
-    finally:
-        stream.close()
+    return read_json(spark, f"{root.rstrip('/')}/{RUN_FACTS}/{name}")
 
 
 def find_run(spark: SparkSession, root: str, labels: dict[str, str] | None = None) -> str | None:
     """Name of the newest complete run under ``root`` (with these ``labels``, if given)."""
-    fs, path = _fs(spark, f"{root.rstrip('/')}/{RUN_MARKERS}")
-    names = sorted((status.getPath().getName() for status in fs.listStatus(path)), reverse=True) if fs.exists(path) else []
+    names = sorted(list_names(spark, f"{root.rstrip('/')}/{RUN_MARKERS}"), reverse=True)
     return next((name for name in names if labels is None or run_facts(spark, root, name)["labels"] == labels), None)
 
 

@@ -5,19 +5,16 @@ late call can change what earlier calls did, so the ledger is not folded
 forward call by call.  Two facts keep each micro-batch small:
 
 * whether a registered row gets a token depends only on the calls of its
-  own state code, so a batch recomputes just the codes it mentions, from
-  their whole history in the call log, and merges them into a stored
-  per-row table (every other code's rows are carried over unchanged);
+  own state code.  Calls and rows are therefore kept in hash buckets by
+  code, and a batch replays just the buckets whose codes it mentions;
 * whether a row is still in the ledger depends only on the latest token
   call of all: a row survives while it was entered at most 30 days before
-  that call.
-
-Each batch appends its calls to a durable call log (one folder per batch
-id, rewritten as a whole if the batch is replayed) and publishes the row
-table and the ledger as the versions of that batch id (a committed version
-is kept as it is on replay).  A restart from the checkpoint therefore
-neither loses nor doubles a call (a run keeps only the newest of the versions it wrote), and the ledger always equals the replay
-of everything received.
+  that call.  Its time is noted with each update, and readers apply it.
+
+A batch id names the update that a batch makes to each table, and a complete
+update is kept when the batch is replayed.  A restart from the checkpoint
+therefore neither loses nor doubles a call, and the ledger always equals
+the replay of everything received.
 """
 
 from __future__ import annotations
@@ -25,53 +22,62 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from rosterflow.plans.ledger import LEDGER_COLUMNS, LedgerModel, drop_purged, ledger_calls
+from rosterflow.plans.ledger import LedgerModel, ledger_calls, retained
+from rosterflow.session import materialize
+from rosterflow.sources.buckets import BUCKETS, BucketedTable
 from rosterflow.sources.schemas import SCHEMAS
-from rosterflow.sources.sinks import RollingTable, current_version, read_table
 from rosterflow.sources.tables import Sources
 
+ROWS = (StructType().add("call_id", "long").add("state_code", "string").add("entered_ts", "timestamp_ntz")
+        .add("access_token", "string").add("expires_ts", "timestamp_ntz"))
 
-def _version(batch_id: int) -> str:
-    return f"b{batch_id:015d}"
 
+def _tables(spark: SparkSession, out_root: str, buckets: int) -> tuple[BucketedTable, BucketedTable]:
+    """The calls that can change the ledger, and the registered rows with their tokens."""
+    root = out_root.rstrip("/")
+    return (BucketedTable(spark, f"{root}/calls", SCHEMAS["auth_calls"], ["state_code"], buckets),
+            BucketedTable(spark, f"{root}/rows", ROWS, ["state_code"], buckets))
 
-def _updater(log_root: str, rows_root: str, ledger_root: str):
-    stored_rows, ledger = RollingTable(rows_root), RollingTable(ledger_root)
 
+def _updater(calls: BucketedTable, rows: BucketedTable):
     def update(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch.dropDuplicates(["call_id"]).write.mode("overwrite").parquet(f"{log_root}/batch={batch_id:015d}")
-        log = spark.read.schema(SCHEMAS["auth_calls"]).parquet(f"{log_root}/batch=*")
-        touched = (batch.select(F.nullif("state_code", F.lit("")).alias("code"))
-                   .where(F.col("code").isNotNull()).distinct())
-        calls = ledger_calls(Sources.from_frames(spark, {"auth_calls": log})).join(touched, "code", "left_semi")
-        fresh = LedgerModel(calls).rows()
-        previous = current_version(spark, rows_root, before=_version(batch_id))
-        rows = fresh if previous is None else (
-            spark.read.parquet(previous).join(touched.withColumnRenamed("code", "state_code"), "state_code", "left_anti")
-            .unionByName(fresh))
-        rows = spark.read.parquet(stored_rows.publish(rows.select(*LEDGER_COLUMNS), _version(batch_id)))
-        ledger.publish(drop_purged(rows, log), _version(batch_id))
+        batch, name = materialize(batch), f"{batch_id:015d}"
+        changing = batch.where(F.col("call_kind").isin("STATE", "TOKEN") & (F.col("state_code") != ""))
+        touched = calls.touched(changing)
+        calls.replace(touched, calls.read(touched).unionByName(changing).dropDuplicates(["call_id"]), name)
+        replayed = LedgerModel(ledger_calls(Sources.from_frames(batch.sparkSession, {"auth_calls": calls.read(touched)}))).rows()
+        newest = batch.where("call_kind = 'TOKEN'").agg(F.max("call_ts").cast("string")).first()[0]
+        known = rows.state()["facts"].get("latest_token_call")
+        rows.replace(touched, replayed, name, {"latest_token_call": max(filter(None, [newest, known]), default=None)})
     return update
 
 
+def read_ledger(spark: SparkSession, out_root: str, buckets: int = BUCKETS) -> DataFrame:
+    """The ledger after all batches so far: the rows that the latest token call leaves."""
+    rows = _tables(spark, out_root, buckets)[1]
+    state = rows.state()
+    latest = F.lit(state["facts"].get("latest_token_call")).cast("timestamp_ntz")
+    return rows.read(state=state).where(retained(F.col("entered_ts"), latest))
+
+
 def start_ledger_stream(spark: SparkSession, source: str, out_root: str, checkpoint: str,
-                        available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start the upkeep of ``<out_root>/token_ledger`` from call files arriving under ``source``."""
+                        available_now: bool = True, max_files_per_trigger: int | None = None,
+                        buckets: int = BUCKETS) -> StreamingQuery:
+    """Start the upkeep of the ledger under ``out_root`` from call files arriving under ``source``."""
     reader = spark.readStream.schema(SCHEMAS["auth_calls"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    root = out_root.rstrip("/")
-    update = _updater(f"{root}/call_log", f"{root}/ledger_rows", f"{root}/token_ledger")
-    writer = reader.parquet(source).writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
+    writer = (reader.parquet(source).writeStream.foreachBatch(_updater(*_tables(spark, out_root, buckets)))
+              .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def auth_ledger_stream(spark: SparkSession, source: str, out_root: str, checkpoint: str,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None, buckets: int = BUCKETS) -> DataFrame:
     """Consume everything available under ``source``, then return the maintained ledger."""
     start_ledger_stream(spark, source, out_root, checkpoint,
-                        max_files_per_trigger=max_files_per_trigger).awaitTermination()
-    return read_table(spark, f"{out_root.rstrip('/')}/token_ledger")
+                        max_files_per_trigger=max_files_per_trigger, buckets=buckets).awaitTermination()
+    return read_ledger(spark, out_root, buckets)
