@@ -10,9 +10,14 @@ from pyspark.sql import functions as F
 
 def line_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Lines that only one of two sets has, with ``change`` telling whether they were added or removed."""
-    lines = before.select("line", F.lit("removed").alias("change")).unionByName(after.select("line", F.lit("added").alias("change")))
-    return (lines.groupBy("line").agg(F.min("change").alias("change"), F.max("change").alias("_other"))
-            .where("change = _other").drop("_other"))
+    return changed_lines(before.select("line", F.lit(False).alias("is_after")).unionByName(after.select("line", F.lit(True).alias("is_after"))))
+
+
+def changed_lines(lines: DataFrame) -> DataFrame:
+    """As :func:`line_changes`, for both sets in one table whose column ``is_after`` tells them apart."""
+    only_one = F.min("is_after") == F.max("is_after")
+    return (lines.groupBy("line").agg(F.when(F.min("is_after"), "added").otherwise("removed").alias("change"), only_one.alias("_one"))
+            .where("_one").drop("_one"))
 
 
 def value_set_changes(left: DataFrame, right: DataFrame, key: str, fields: Sequence[str], left_values: str,
@@ -22,16 +27,21 @@ def value_set_changes(left: DataFrame, right: DataFrame, key: str, fields: Seque
     Rows without a key are left out.  ``in_both`` keeps only keys that both
     tables have; otherwise a key missing from one has empty sets there.
     """
-    def long(df: DataFrame, is_left: bool) -> DataFrame:
-        values = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("value")) for f in fields])
-        return (df.where(F.col(key).isNotNull()).select(key, F.explode(values).alias("_f"))
-                .select(key, "_f.*", F.lit(is_left).alias("_left")).distinct())
+    both = (left.select(key, *fields, F.lit(True).alias("is_left"))
+            .unionByName(right.select(key, *fields, F.lit(False).alias("is_left"))))
+    return changed_value_sets(both, "is_left", key, fields, left_values, right_values, in_both)
+
 
+def changed_value_sets(rows: DataFrame, is_left: str, key: str, fields: Sequence[str], left_values: str,
+                       right_values: str, in_both: bool = False) -> DataFrame:
+    """As :func:`value_set_changes`, for both sides in one table whose column ``is_left`` tells them apart."""
     def values(side: Column) -> Column:
         return F.array_sort(F.collect_set(F.when(side, F.col("value"))))
 
-    sets = (long(left, True).unionByName(long(right, False)).groupBy(key, "field")
-            .agg(values(F.col("_left")).alias(left_values), values(~F.col("_left")).alias(right_values),
-                 (F.max("_left") & ~F.min("_left")).alias("_both")))
+    pairs = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("value")) for f in fields])
+    left = F.col("_left")
+    sets = (rows.where(F.col(key).isNotNull()).select(key, F.explode(pairs).alias("_f"), F.col(is_left).alias("_left"))
+            .select(key, "_f.*", "_left").distinct().groupBy(key, "field")
+            .agg(values(left).alias(left_values), values(~left).alias(right_values), (F.max(left) & ~F.min(left)).alias("_both")))
     wanted = F.col(left_values) != F.col(right_values)
     return sets.where(wanted & F.col("_both") if in_both else wanted).drop("_both")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,3 +50,12 @@ def valid_at(start: str | Column, end: str | Column, as_of: Column) -> Column:
 def from_term(df: DataFrame, col: str, term: str) -> DataFrame:
     """Rows at or after ``term``, compared as text; a NULL term never qualifies."""
     return df.where(F.col(col) >= F.lit(term))
+
+
+def rows_per_case(df: DataFrame, name: str, cases: Mapping[str, Column]) -> DataFrame:
+    """Each row once for every case whose condition it meets, with the case's key in column ``name``.
+
+    So one scan serves several cut-offs: what follows adds ``name`` to its keys.
+    """
+    met = F.array_compact(F.array(*[F.when(condition, F.lit(case)) for case, condition in cases.items()]))
+    return df.withColumn(name, F.explode(met))

@@ -12,15 +12,15 @@ Everything is one lazy plan per job; only the sinks trigger execution.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterflow.functions.columns import concat_present, concat_text, default_if_missing, recode_foreign_state
-from rosterflow.operators.changes import line_changes, value_set_changes
+from rosterflow.operators.changes import changed_lines, changed_value_sets
 from rosterflow.operators.combine import flag_exists, guard_unique, keep_matched
-from rosterflow.operators.filters import from_term, not_among, still_open, valid_at
+from rosterflow.operators.filters import from_term, not_among, rows_per_case, still_open, valid_at
 from rosterflow.operators.temporal import keep_max, latest_with_default, snapshot_as_of
 from rosterflow.plans.common import (DEFAULT_AS_OF, DEFAULT_TERM, current_name_rows, org_versions,
                                      public_id_links, ts_lit)
@@ -72,11 +72,17 @@ def job_snapshot_as_of(src: Sources, as_of: str = DEFAULT_AS_OF) -> DataFrame:
 
 def active_job_rows(src: Sources, as_of: str) -> DataFrame:
     """As-of job rows that are active and of an allowed employee class (empty strings as NULL)."""
+    return snapshot_as_of(_distinct_jobs(src), JOB_KEY, "effective_ts", ts_lit(as_of), then=_allowed_job())
+
+
+def _distinct_jobs(src: Sources) -> DataFrame:
     # Exact copies are collapsed (map-side) before ranking; the roster is distinct anyway.
-    jobs = blank_to_null(src.job_records.select(*JOB_KEY, "effective_ts", "status", "title", "org_code",
+    return blank_to_null(src.job_records.select(*JOB_KEY, "effective_ts", "status", "title", "org_code",
                                                 "employee_class")).distinct()
-    allowed = F.col("status").isin(*ACTIVE_JOB_STATUSES) & not_among("employee_class", EXCLUDED_EMPLOYEE_CLASSES)
-    return snapshot_as_of(jobs, JOB_KEY, "effective_ts", ts_lit(as_of), then=allowed)
+
+
+def _allowed_job() -> Column:
+    return F.col("status").isin(*ACTIVE_JOB_STATUSES) & not_among("employee_class", EXCLUDED_EMPLOYEE_CLASSES)
 
 
 def open_contracts(src: Sources, as_of: str, types: Sequence[str]) -> DataFrame:
@@ -119,7 +125,11 @@ def staff_college(src: Sources, term: str = DEFAULT_TERM) -> DataFrame:
     """College of the latest student record of people registered in ``term`` or later."""
     records = blank_to_null(src.student_records.select("person_id", "term_eff", "college"))
     qualified = records.join(registered_people(src, term), "person_id", "left_semi")
-    latest = latest_with_default(qualified, "person_id", "term_eff", MISSING_TERM,
+    return _latest_colleges(qualified)
+
+
+def _latest_colleges(records: DataFrame) -> DataFrame:
+    latest = latest_with_default(records, "person_id", "term_eff", MISSING_TERM,
                                  tiebreak=[F.col("college").asc_nulls_last()])
     return latest.select("person_id", "college")
 
@@ -131,16 +141,16 @@ def staff_hr_flag(src: Sources) -> DataFrame:
     return flag_exists(holders, keep_matched(current_name_rows(src), active, "person_id"), "person_id", "hr_flag")
 
 
-def _with_person(jobs: DataFrame, src: Sources, term: str) -> DataFrame:
-    """Add name, ids, college and HR flag to job rows (all keyed by person_id)."""
+def _with_person(jobs: DataFrame, src: Sources, colleges: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """Add name, ids, college and HR flag to job rows (all keyed by person_id; colleges by the columns ``also``, too)."""
     names = (current_name_rows(src).select("person_id", "public_id", "last_name", "first_name", "middle_name")
              .withColumn("_named", F.lit(True)))
     details = blank_to_null(src.person_details.select("person_id", "net_id", "employee_status"))
     return (jobs.join(names, "person_id", "left")
             .join(details, "person_id", "left")
-            .join(staff_college(src, term), "person_id", "left")
+            .join(colleges, ["person_id", *also], "left")
             .select(
-                "person_id", F.when(F.col("_named"), F.col("net_id")).alias("net_id"),
+                *also, "person_id", F.when(F.col("_named"), F.col("net_id")).alias("net_id"),
                 "last_name", "first_name",
                 default_if_missing("middle_name", " ").alias("middle_name"),
                 "title", "department", "public_id", "college",
@@ -152,20 +162,19 @@ def _with_person(jobs: DataFrame, src: Sources, term: str) -> DataFrame:
 def _tiers(src: Sources, as_of: str, term: str) -> DataFrame:
     """Both tiers in one plan: distinct roster rows per person, with their contract type."""
     jobs = tier_jobs(src, as_of, (PRIMARY, SECONDARY)).select("person_id", "title", "department", "contract_type")
-    return _with_person(jobs, src, term).distinct()
+    return _with_person(jobs, src, staff_college(src, term)).distinct()
 
 
-def _tiers_marked(src: Sources, as_of: str, term: str) -> DataFrame:
-    """Tier rows flagged with whether their net id also holds a primary-tier row.
+def _tiers_marked(both: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """Rows of both tiers flagged with whether their net id also holds a primary-tier row.
 
     One window over net id answers that for every row, so the roster needs
     no second pass over the tiers and no anti join.  Rows without a net id
     never match anything; they get a per-row salt in the window key so
     they spread over partitions instead of forming one large group.
     """
-    both = _tiers(src, as_of, term)
     salt = F.when(F.col("net_id").isNull(), F.xxhash64(*ROSTER_COLUMNS, "contract_type"))
-    w = Window.partitionBy("net_id", salt)
+    w = Window.partitionBy(*also, "net_id", salt)
     return both.withColumn("_net_id_in_primary",
                            F.max((F.col("contract_type") == PRIMARY).cast("int")).over(w) == 1)
 
@@ -178,17 +187,17 @@ def staff_primary_jobs(src: Sources, as_of: str = DEFAULT_AS_OF, term: str = DEF
                        contract_type: str = PRIMARY) -> DataFrame:
     """Nine-column roster rows of jobs under an open contract of ``contract_type``."""
     jobs = tier_jobs(src, as_of, (contract_type,)).select("person_id", "title", "department", "contract_type")
-    return _with_person(jobs, src, term).select(*ROSTER_COLUMNS).distinct()
+    return _with_person(jobs, src, staff_college(src, term)).select(*ROSTER_COLUMNS).distinct()
 
 
 def staff_secondary_additions(src: Sources, as_of: str = DEFAULT_AS_OF, term: str = DEFAULT_TERM) -> DataFrame:
     """Secondary-tier rows whose net id is NULL or absent from the primary tier."""
-    return _tiers_marked(src, as_of, term).where(_is_addition()).select(*ROSTER_COLUMNS).distinct()
+    return _tiers_marked(_tiers(src, as_of, term)).where(_is_addition()).select(*ROSTER_COLUMNS).distinct()
 
 
 def staff_roster_base(src: Sources, as_of: str = DEFAULT_AS_OF, term: str = DEFAULT_TERM, by_person: bool = False) -> DataFrame:
     """Distinct union of the primary tier and the secondary additions; ``by_person`` keeps the rows of each ``person_id`` apart."""
-    marked = _tiers_marked(src, as_of, term)
+    marked = _tiers_marked(_tiers(src, as_of, term))
     columns = ["person_id", *ROSTER_COLUMNS] if by_person else ROSTER_COLUMNS
     return marked.where((F.col("contract_type") == PRIMARY) | _is_addition()).select(*columns).distinct()
 
@@ -346,11 +355,44 @@ def staff_extract_table(src: Sources, as_of: str = DEFAULT_AS_OF, term: str = DE
         raise ValueError(f"on_conflict must be 'fail' or 'first', not {on_conflict!r}")
     joined = staff_roster_base(src, as_of, term, by_person).join(_wide_lookups(src), "public_id", "left")
     if on_conflict == "fail":
-        counts = [f"_n_{name}" for name in _LOOKUP_COLUMNS]
-        joined = guard_unique(joined.fillna(0, counts), counts, CONFLICT_MESSAGE)
+        joined = _without_conflicts(joined)
     return joined.select(*["person_id"] * by_person, *EXTRACT_COLUMNS)
 
 
+def _without_conflicts(joined: DataFrame) -> DataFrame:
+    counts = [f"_n_{name}" for name in _LOOKUP_COLUMNS]
+    return guard_unique(joined.fillna(0, counts), counts, CONFLICT_MESSAGE)
+
+
+def staff_extract_tables(src: Sources, exports: Mapping[str, tuple[str, str]]) -> DataFrame:
+    """The staff rosters of several exports at once; column ``export`` names the one that a row belongs to.
+
+    ``exports`` gives each one's cut-off and term.  Its rows are those of
+    :func:`staff_extract_table`, conflicts included, yet each source table is
+    read as often as for a single roster.
+    """
+    cuts = {name: ts_lit(as_of) for name, (as_of, _) in exports.items()}
+    label = ["export"]
+
+    dated = rows_per_case(_distinct_jobs(src), "export", {name: F.col("effective_ts") <= cut for name, cut in cuts.items()})
+    jobs = keep_max(dated, JOB_KEY + label, "effective_ts", then=_allowed_job())
+    contracts = blank_to_null(src.job_contracts.select(*JOB_KEY, "contract_type", "end_ts")).where(F.col("contract_type").isin(PRIMARY, SECONDARY))
+    contracts = rows_per_case(contracts, "export", {name: still_open("end_ts", cut) for name, cut in cuts.items()})
+    orgs = rows_per_case(org_versions(src), "export", {name: valid_at("valid_from", "valid_to", cut) for name, cut in cuts.items()})
+    jobs = (jobs.join(contracts.select(*JOB_KEY, "contract_type", "export").distinct(), JOB_KEY + label)
+            .join(orgs.select("org_code", "department", "export").distinct(), ["org_code", "export"])
+            .select("export", "person_id", "title", "department", "contract_type"))
+
+    # Who counts as registered depends on the term, the latest student record does not.
+    registered = rows_per_case(src.registrations.where(F.col("status").isin(*REGISTERED_STATUSES)), "export",
+                               {name: F.col("term") >= term for name, (_, term) in exports.items()}).select("person_id", "export").distinct()
+    colleges = registered.join(_latest_colleges(blank_to_null(src.student_records.select("person_id", "term_eff", "college"))), "person_id")
+
+    marked = _tiers_marked(_with_person(jobs, src, colleges, label).distinct(), label)
+    rosters = marked.where((F.col("contract_type") == PRIMARY) | _is_addition()).select("export", *ROSTER_COLUMNS).distinct()
+    return _without_conflicts(rosters.join(_wide_lookups(src), "public_id", "left")).select("export", *EXTRACT_COLUMNS)
+
+
 def staff_lookup_conflicts(src: Sources, as_of: str = DEFAULT_AS_OF, term: str = DEFAULT_TERM) -> DataFrame:
     """Roster public ids for which a strict lookup has two or more rows."""
     ids = staff_roster_base(src, as_of, term).where(F.col("public_id").isNotNull()).select("public_id").distinct()
@@ -423,16 +465,16 @@ def read_staff_roster(spark, out_root: str) -> DataFrame:
 def staff_feed_delta(src: Sources, as_of_1: str = "2026-07-01 00:00:00", term_1: str = "202620",
                      as_of_2: str = DEFAULT_AS_OF, term_2: str = "202630") -> DataFrame:
     """Feed lines added and removed between the exports at two cut-offs (exact text)."""
-    l1 = staff_extract_file(staff_extract_table(src, as_of_1, term_1))
-    l2 = staff_extract_file(staff_extract_table(src, as_of_2, term_2))
-    return line_changes(l1, l2)
+    rosters = staff_extract_tables(src, {"before": (as_of_1, term_1), "after": (as_of_2, term_2)})
+    return changed_lines(rosters.select(staff_feed_line().alias("line"), (F.col("export") == "after").alias("is_after")))
 
 
 def staff_roster_snapshot_diff(src: Sources, as_of_1: str = "2026-07-01 00:00:00", term_1: str = "202620",
                                as_of_2: str = DEFAULT_AS_OF, term_2: str = "202630") -> DataFrame:
     """Per public id, the feed fields whose values differ between the rosters at two cut-offs, with both value sets."""
-    return value_set_changes(staff_extract_table(src, as_of_1, term_1), staff_extract_table(src, as_of_2, term_2),
-                             "public_id", EXTRACT_COLUMNS, "values_before", "values_after")
+    rosters = staff_extract_tables(src, {"before": (as_of_1, term_1), "after": (as_of_2, term_2)})
+    return changed_value_sets(rosters.withColumn("is_before", F.col("export") == "before"), "is_before",
+                              "public_id", EXTRACT_COLUMNS, "values_before", "values_after")
 
 
 def staff_contact_gaps(src: Sources, as_of: str = DEFAULT_AS_OF, term: str = DEFAULT_TERM) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -95,6 +95,21 @@ def _value_sets(rows, fields):
     return sets
 
 
+def _scans(df):
+    return df._jdf.queryExecution().optimizedPlan().collectLeaves().size()
+
+
+def test_several_rosters_from_one_scan(spark):
+    src = Sources(spark, data_dir("sf0.001"))
+    exports = {"spring": ("2026-03-01 00:00:00", "202610"), "summer": ("2026-07-01 00:00:00", "202620"), "fall": ("2026-10-01 00:00:00", "202630")}
+    together = staff.staff_extract_tables(src, exports)
+    rows = Counter(tuple(r) for r in together.collect())
+    assert rows == Counter((name, *r) for name, (as_of, term) in exports.items() for r in staff.staff_extract_table(src, as_of, term).collect())
+    assert len({r[0] for r in rows}) == 3
+    single = _scans(staff.staff_extract_table(src))
+    assert _scans(together) <= single and _scans(staff.staff_feed_delta(src)) <= single and _scans(staff.staff_roster_snapshot_diff(src)) <= single
+
+
 def test_roster_diff_and_mismatches(spark):
     src = Sources(spark, data_dir("sf0.001"))
     before = staff.staff_extract_table(src, "2026-07-01 00:00:00", "202620").collect()
