@@ -5,7 +5,8 @@ other.  So of each set only a prefix is indexed: its rarest shingles, in an orde
 all documents share, just enough that one of them must be common.  A shingle that many
 documents have says little by itself; such frequent ones are indexed in pairs, and the
 prefix is extended until a common pair is certain, too.  What shares an entry of the
-index is then compared shingle by shingle.
+index, and neither its size nor its shingles of smallest hash rule out, is then
+compared shingle by shingle.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from rosterflow.llm.words import hashed_words, mix, slices, text_bytes
 
 #: A shingle that more different sets than this have is frequent.
 FREQUENT = 32
+#: Sets that share an entry with up to so many are paired one by one; in larger entries, mostly near copies, all hang together.
+PAIRED = 8
 #: Shingles that one task compares.
 SHINGLES_IN_TASK = 4_000_000
 #: Up to so many candidates, their ids (8 bytes each) are sent to all executors to leave other texts out of the shuffle.
@@ -164,13 +167,36 @@ def _common_order(shingle: tuple[int, int, int]) -> tuple[int, int, int]:
 def _entries(percent: int):
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(row["rep"], e) for row in batch.to_pylist()
+            found = [(row["rep"], row["n_shingles"], e) for row in batch.to_pylist()
                      for e in index_entries(row["n_shingles"], row["rare"], sorted(map(tuple, map(dict.values, row["shared"])), key=_common_order), percent)]
-            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], names=["rep", "entry"])
+            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in range(3)], names=["rep", "n_shingles", "entry"])
 
     return entries
 
 
+def candidates(index: DataFrame, early: DataFrame, scratch: Scratch, percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` that connect all sets which can be linked.
+
+    ``index`` has ``rep``, ``n_shingles`` and ``entry``; ``early`` has ``rep`` and
+    the shingles of its set below a hash that is the same for all.  Unlike texts
+    share an entry by chance, the more often the more texts there are, and would
+    soon chain most of them into one group.  So a pair is left out if the sizes
+    are too far apart, or one set has more early shingles that the other lacks
+    than it may miss in all.
+    """
+    heads = index.groupBy("entry").agg(F.min("rep").alias("head"), F.count("*").alias("sets")).where("sets > 1")
+    met = scratch.save(index.join(heads, "entry"), "met")
+    few = met.where(F.col("sets") <= PAIRED)
+    one, other = (few.select("entry", F.col("rep").alias(x), F.col("n_shingles").alias(f"n_{x}")) for x in "ab")
+    near = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
+    pairs = one.join(other, "entry").where((F.col("a") > F.col("b")) & near).select("a", "b", "n_a", "n_b").distinct()
+    for x in "ab":
+        pairs = pairs.join(early.select(F.col("rep").alias(x), F.col("early").alias(f"early_{x}")), x)
+    for x, y in ("ab", "ba"):
+        pairs = pairs.where(F.size(F.array_except(f"early_{x}", f"early_{y}")) <= F.floor(F.col(f"n_{x}") * (100 - percent) / 100))
+    return pairs.select("a", "b").unionAll(met.where(F.col("sets") > PAIRED).select("rep", "head"))
+
+
 def near_copies(documents: DataFrame, scratch: Scratch, words: int = 5, percent: int = 80) -> DataFrame:
     """Components of documents linked by the Jaccard similarity of their word shingles.
 
@@ -198,9 +224,9 @@ def near_copies(documents: DataFrame, scratch: Scratch, words: int = 5, percent:
     misses = F.floor(F.col("n_shingles") * (100 - percent) / 100)
     open_sets = (by_set.join(different.select("rep", "n_shingles", "n_early"), "rep").withColumn("rare", F.col("n_early") - F.col("shared_early"))
                  .where(F.col("rare") <= misses).select("rep", "n_shingles", "rare", "shared"))
-    index = scratch.save(open_sets.mapInArrow(_entries(percent), "rep long, entry long"), "index")
-    heads = index.groupBy("entry").agg(F.min("rep").alias("head"), F.count("*").alias("sets")).where("sets > 1")
-    groups = connected(index.join(heads, "entry").select(F.col("rep").alias("a"), F.col("head").alias("b")), scratch, "candidates")
+    index = scratch.save(open_sets.mapInArrow(_entries(percent), "rep long, n_shingles long, entry long"), "index")
+    early_shingles = different.select("rep", F.slice("shingles", F.lit(1), F.col("n_early").cast("int")).alias("early"))
+    groups = connected(candidates(index, early_shingles, scratch, percent), scratch, "candidates")
 
     links = _compared(texts, different.select("rep", "n_shingles"), groups, scratch, words, percent)
     components = connected(links, scratch, "links")

@@ -81,6 +81,18 @@ def test_frequent_shingles_are_indexed_in_pairs(spark):
     assert {r.component_id for r in got} == {0}
 
 
+def test_unlike_texts_that_share_passages_form_no_group(spark, monkeypatch):
+    """Each text shares a passage with each of ten others; together they would otherwise be compared as one group."""
+    seen, compared = [], ngram_join._compared
+    monkeypatch.setattr(ngram_join, "_compared", lambda texts, sizes, groups, *a: seen.extend(groups.collect()) or compared(texts, sizes, groups, *a))
+    passages = [[(i - k) % 40 * 40 + i for k in range(1, 6)] + [i * 40 + (i + k) % 40 for k in range(1, 6)] for i in range(40)]
+    rows = [(i, " ".join(f"p{p}-{j}" for p in own for j in range(20))) for i, own in enumerate(passages)]
+    rows += [(40, rows[7][1] + " end")]
+    got = ngram_join.near_copies(spark.createDataFrame(rows, "doc_id long, text string"), Scratch(spark), 3, 90).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i for i in range(40)} | {40: 7}
+    assert [tuple(r) for r in seen] == [(40, 7)]
+
+
 def test_mix_meets_targets_and_reruns_agree(spark, documents, texts):
     first, second = ({r.doc_id: r for r in mixing.mix(documents, Scratch(spark)).collect()} for _ in range(2))
     assert first == second and len(first) == len(texts)
