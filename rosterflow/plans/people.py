@@ -9,6 +9,7 @@ from rosterflow.functions.columns import concat_present, concat_text, format_pho
 from rosterflow.plans.audit import person_duplicate_groups
 from rosterflow.plans.common import DEFAULT_AS_OF, DEFAULT_TERM
 from rosterflow.plans.staff import eligible_jobs, registered_people
+from rosterflow.session import materialize
 from rosterflow.sources.sinks import Run
 from rosterflow.sources.tables import Sources, blank_to_null
 
@@ -113,9 +114,12 @@ def person_master_records(src: Sources, out_root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- names that nearly agree
 
-#: Characters of a name from which its keys are made.  Longer names may share keys more often, but miss none.
+#: Characters of a name from which its shortened texts are made.  Longer names may share them more often, but miss none.
 KEYED_LENGTH = 64
 
+#: Different names on one birth date up to which comparing them all costs no more than making their shortened texts.
+CROWDED_DATE = 5000
+
 
 def _shortened(text: Column, most: int) -> Column:
     """All texts that arise from ``text`` by leaving out up to ``most`` characters."""
@@ -128,24 +132,54 @@ def _shortened(text: Column, most: int) -> Column:
     return found
 
 
+def _pieces(text: Column, max_edits: int, longer: int = 0, moves: bool = False) -> list[Column]:
+    """Keys of the ``max_edits + 1`` pieces of a text that ``text`` is, or with ``moves`` of one ``longer`` characters shorter.
+
+    Of that many pieces, one is whole after ``max_edits`` edits and has just
+    as many edits before it as pieces.  So piece ``i`` moves by ``i`` places
+    at most, and what follows it by ``max_edits - i`` at most.
+    """
+    length, n = F.length(text) - longer, max_edits + 1
+    keys = []
+    for i in range(n):
+        start, end = (F.floor(length * j / n).cast("int") for j in (i, i + 1))
+        for move in range(-i, i + 1) if moves else (0,):
+            if not moves or abs(longer - move) <= max_edits - i:
+                keys.append(F.xxhash64("birth_date", length, F.lit(i), F.substring(text, start + move + 1, end - start)))
+    return keys
+
+
 def similar_names(names: DataFrame, max_edits: int) -> DataFrame:
     """Pairs of different names on one birth date that are at most ``max_edits`` apart: ``birth_date, name_1, name_2, edits``.
 
-    Two such names become equal when up to ``max_edits`` characters are left
-    out of each, and so do their beginnings of one length.  Names meet on
-    these shortened texts, so a birth date that very many people share is
-    never compared pair by pair.  A name has about as many keys as half the
-    square of its length (for two edits), so names are dealt out to all tasks first.
+    A name is cut into one piece more than there may be edits, so a similar
+    name holds one of the pieces unchanged, near its place.  Each name owns
+    its pieces and seeks those of names that are no longer than itself.
+
+    Where very many people share a birth date, a common surname would bring
+    too many together.  There, names meet on shortened texts: two such names
+    become equal when up to ``max_edits`` characters are left out of each, and
+    so do their beginnings of one length.  A name has about as many of these
+    as half the square of its length (for two edits), so names are dealt out
+    to all tasks first.
     """
+    # There are no more crowded dates than days on which people are born, so they fit into every task.
+    crowded = names.groupBy("birth_date").count().where(F.col("count") > CROWDED_DATE).select("birth_date", F.lit(True).alias("crowded"))
     tasks = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    names = names.repartition(tasks, F.xxhash64("birth_date", "name"))
-    keys = F.explode(_shortened(F.substring("name", 1, KEYED_LENGTH), max_edits))
-    keyed = names.select("birth_date", "name", keys.alias("text")).select("birth_date", "name", F.xxhash64("birth_date", "text").alias("key"))
-    a = keyed.withColumnRenamed("name", "name_1")
-    b = keyed.withColumnRenamed("name", "name_2")
-    return (a.join(b, ["key", "birth_date"]).where("name_1 < name_2")
+    names = names.repartition(tasks, F.xxhash64("birth_date", "name")).join(F.broadcast(crowded), "birth_date", "left")
+
+    name = F.col("name")
+    shortened = F.transform(_shortened(F.substring(name, 1, KEYED_LENGTH), max_edits), lambda text: F.xxhash64("birth_date", text))
+    owned = F.array(*_pieces(name, max_edits))
+    sought = F.array(*[key for longer in range(max_edits + 1) for key in _pieces(name, max_edits, longer, moves=True)])
+
+    def keyed(pieces: Column, i: int) -> DataFrame:
+        return names.select("birth_date", name.alias(f"name_{i}"), F.explode(F.when(F.col("crowded"), shortened).otherwise(pieces)).alias("key"))
+
+    in_order = "length(name_1) < length(name_2) OR (length(name_1) = length(name_2) AND name_1 < name_2)"
+    return (keyed(owned, 1).join(keyed(sought, 2), ["key", "birth_date"]).where(in_order)
             .withColumn("edits", F.levenshtein("name_1", "name_2", max_edits)).where("edits >= 0")
-            .select("birth_date", "name_1", "name_2", "edits").distinct())
+            .select("birth_date", F.least("name_1", "name_2").alias("name_1"), F.greatest("name_1", "name_2").alias("name_2"), "edits").distinct())
 
 
 def person_lookalikes(src: Sources, max_edits: int = 2) -> DataFrame:
@@ -153,14 +187,16 @@ def person_lookalikes(src: Sources, max_edits: int = 2) -> DataFrame:
 
     ``edits`` is the smallest distance between any of their names, former
     ones included.  Known duplicates are set apart group by group before
-    persons are paired, so their pairs are not formed.
+    persons are paired, so their pairs are not formed.  The named persons are
+    stored once, as every later step reads them.
     """
     full = F.concat(_trimmed("last_name"), F.lit(" "), _trimmed("first_name"))
     born = src.person_details.where("birth_date IS NOT NULL").select("person_id", "birth_date").distinct()
     known = person_duplicate_groups(src).select("person_id", "group_id")
-    people = (src.person_names.select("person_id", full.alias("name")).where("name IS NOT NULL").distinct()
-              .join(born, "person_id").join(known, "person_id", "left")
-              .select("person_id", "birth_date", "name", F.coalesce("group_id", "person_id").alias("human")))
+    # By their expected sizes birth dates and groups look small enough to send to every task, through the driver; their rows may be many.
+    people = materialize(src.person_names.select("person_id", full.alias("name")).where("name IS NOT NULL").distinct()
+                         .join(born.hint("merge"), "person_id").join(known.hint("merge"), "person_id", "left")
+                         .select("person_id", "birth_date", "name", F.coalesce("group_id", "person_id").alias("human")))
 
     holders = people.select("birth_date", "name", "human").distinct()
     names = holders.groupBy("birth_date", "name").agg(F.count(F.lit(1)).alias("humans"))

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import random
 from collections import defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import rows_of_spark
 from conftest import data_dir
 from rosterflow.plans import audit, history, masking, people
+from rosterflow.session import materialize
 from rosterflow.sources.schemas import SCHEMAS, SOURCE_TABLES
 from rosterflow.sources.sinks import find_run, read_output
 from rosterflow.sources.tables import Sources
@@ -67,6 +70,36 @@ def test_lookalikes_on_one_shared_birth_date(spark):
     assert (16, 17) not in want and (0, 16) in want
 
 
+@pytest.mark.parametrize("crowded", [0, 5000])
+def test_similar_names_are_all_found(spark, monkeypatch, crowded):
+    # Made-up names of few letters, so that many are alike, on a day that counts as crowded or not.
+    monkeypatch.setattr(people, "CROWDED_DATE", crowded)
+    rng = random.Random(5)
+    texts = sorted({"".join(rng.choices("abö ", k=rng.randint(1, 11))) for _ in range(250)})
+    names = spark.createDataFrame([(day("1900-01-01"), t) for t in texts] + [(day("1900-01-02"), texts[0])], "birth_date date, name string")
+    for max_edits in (0, 1, 2, 3):
+        rows = [(r.name_1, r.name_2, r.edits) for r in people.similar_names(names, max_edits).collect()]
+        want = {(a, b, e) for a, b in combinations(texts, 2) if (e := _edits(a, b)) <= max_edits}
+        assert len(rows) == len(set(rows)) and set(rows) == want
+
+
+def test_lookalikes_send_no_growing_table_through_the_driver(spark, scratch_dir):
+    # Made-up persons whose birth dates take little room in a file: a broadcast would be planned by that size.
+    ids = spark.range(50_000).select(F.col("id").alias("person_id"))
+    filled = {"person_names": {"last_name": F.hex(F.xxhash64("person_id")), "first_name": F.lit("Ann")},
+              "person_details": {"birth_date": F.date_add(F.lit("1950-01-01").cast("date"), (F.col("person_id") % 9000).cast("int"))}, "contact_points": {}}
+    for table, values in filled.items():
+        columns = [F.col("person_id") if f.name == "person_id" else values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in SCHEMAS[table].fields]
+        ids.select(*columns).write.parquet(f"{scratch_dir}/{table}.parquet")
+    stored = []
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(people, "materialize", lambda df: stored.append(df) or materialize(df))
+        assert people.person_lookalikes(Sources(spark, scratch_dir)).count() == 0
+    plan = stored[0]._jdf.queryExecution().sparkPlan().toString().splitlines()
+    joins = [line.strip(" :+-").split()[0] for line in plan if "Join" in line and line.count("[person_id#") == 2]
+    assert joins == ["SortMergeJoin", "SortMergeJoin"]  # with the groups of known duplicates and the birth dates
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_lookalikes(spark, scale):
     src = Sources(spark, data_dir(scale))
